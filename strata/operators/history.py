@@ -54,7 +54,8 @@ def clean_history(history: DataFrame, require_json: bool = False) -> DataFrame:
     if require_json:
         h = h.filter(F.col("resource_json").isNotNull())
     w = _by_key().orderBy(F.col("version").asc(), F.col("valid_from").desc(),
-                          F.col("extraction_timestamp").desc(), F.col("record_hash").desc_nulls_last())
+                          F.col("extraction_timestamp").desc(), F.col("record_hash").desc_nulls_last(),
+                          F.col("resource_json").desc_nulls_last())
     prev = F.lag("version").over(w)
     return h.withColumn("_prev_version", prev).filter(
         F.col("_prev_version").isNull() | (F.col("_prev_version") != F.col("version"))).drop("_prev_version")
@@ -67,7 +68,8 @@ def current_versions(history: DataFrame, require_json: bool = False) -> DataFram
     if require_json:
         h = h.filter(F.col("resource_json").isNotNull())
     w = _by_key().orderBy(F.col("version").desc(), F.col("valid_from").desc(),
-                          F.col("extraction_timestamp").desc(), F.col("record_hash").desc_nulls_last())
+                          F.col("extraction_timestamp").desc(), F.col("record_hash").desc_nulls_last(),
+                          F.col("resource_json").desc_nulls_last())
     return h.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
@@ -191,7 +193,8 @@ def daily_change_counts(history: DataFrame) -> DataFrame:
     """Per type and load day: records first loaded, records given a new version, distinct keys."""
     h = history.filter(F.col("resource_id").isNotNull() & F.col("version").isNotNull()).select(
         "resource_type", "resource_id", "version", "valid_from", "record_hash", "_source_file",
-        "extraction_timestamp", "fhir_last_updated", "api_url_or_params").distinct()
+        "extraction_timestamp", "fhir_last_updated", "api_url_or_params",
+        F.sha2("resource_json", 256).alias("_json_hash")).distinct()
     from strata.functions import utc_date
     return h.groupBy("resource_type", utc_date("valid_from").alias("load_date")).agg(
         F.count_if(F.col("version") == 1).cast("bigint").alias("new_records"),

@@ -247,3 +247,96 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Violations of the data rules per rule and type."""
     history = read_history(spark, root)
     return quality.quality_report(read_landing(spark, root), history, silver.current_records(history))
+
+
+# ---------------------------------------------------------------------------------------
+# DuckDB statements of the same results over the table folder, used as independent checks.
+
+_CLEAN_SQL = """
+WITH h AS (SELECT DISTINCT * FROM resource_history WHERE resource_id IS NOT NULL AND version IS NOT NULL),
+k AS (SELECT * FROM h QUALIFY row_number() OVER (PARTITION BY resource_type, resource_id, version
+      ORDER BY valid_from DESC, extraction_timestamp DESC, record_hash DESC NULLS LAST, resource_json DESC NULLS LAST) = 1),
+v AS (SELECT *, lead(valid_from) OVER (PARTITION BY resource_type, resource_id ORDER BY version) AS valid_to FROM k)
+"""
+
+CURRENT_VERSIONS_SQL = _CLEAN_SQL + """
+SELECT resource_type, resource_id, version, record_hash, fhir_last_updated, extraction_timestamp, valid_from
+FROM v WHERE valid_to IS NULL
+"""
+
+SNAPSHOT_AS_OF_SQL = _CLEAN_SQL + """
+SELECT resource_type, resource_id, version, record_hash, valid_from, valid_to FROM v
+WHERE valid_from <= TIMESTAMPTZ '2023-12-01 00:00:00+00'
+  AND (valid_to IS NULL OR TIMESTAMPTZ '2023-12-01 00:00:00+00' < valid_to)
+"""
+
+HISTORY_CHANGES_BETWEEN_SQL = _CLEAN_SQL + """,
+a AS (SELECT * FROM v WHERE valid_from <= TIMESTAMPTZ '2023-11-01 00:00:00+00'
+      AND (valid_to IS NULL OR TIMESTAMPTZ '2023-11-01 00:00:00+00' < valid_to)),
+b AS (SELECT * FROM v WHERE valid_from <= TIMESTAMPTZ '2023-12-01 00:00:00+00'
+      AND (valid_to IS NULL OR TIMESTAMPTZ '2023-12-01 00:00:00+00' < valid_to))
+SELECT b.resource_type, b.resource_id, a.version AS version_t1, b.version AS version_t2,
+       CASE WHEN a.version IS NULL THEN 'added' ELSE 'changed' END AS change_kind
+FROM b LEFT JOIN a USING (resource_type, resource_id)
+WHERE a.version IS NULL OR a.record_hash IS DISTINCT FROM b.record_hash
+"""
+
+DAILY_CHANGE_COUNTS_SQL = """
+WITH h AS (SELECT DISTINCT * FROM resource_history WHERE resource_id IS NOT NULL AND version IS NOT NULL)
+SELECT resource_type, CAST(timezone('UTC', valid_from) AS DATE) AS load_date,
+       CAST(count(*) FILTER (WHERE version = 1) AS BIGINT) AS new_records,
+       CAST(count(*) FILTER (WHERE version > 1) AS BIGINT) AS new_versions,
+       CAST(count(DISTINCT resource_id) AS BIGINT) AS keys
+FROM h GROUP BY ALL
+"""
+
+PREVIEW_HISTORY_SQL = _CLEAN_SQL + """
+SELECT resource_type, resource_id, version, record_hash, valid_from FROM v
+ORDER BY resource_type, resource_id, version LIMIT 5
+"""
+
+_CURRENT_JSON_SQL = """
+WITH h AS (SELECT DISTINCT * FROM resource_history
+           WHERE resource_id IS NOT NULL AND resource_json IS NOT NULL AND version IS NOT NULL),
+cur AS (SELECT * FROM h QUALIFY row_number() OVER (PARTITION BY resource_type, resource_id
+        ORDER BY version DESC, valid_from DESC, extraction_timestamp DESC, record_hash DESC, resource_json DESC) = 1)
+"""
+
+OBSERVATION_VALUE_SUMMARY_SQL = _CURRENT_JSON_SQL + """,
+o AS (SELECT json_extract_string(resource_json, '$.code.text') AS code_text,
+             json_extract_string(resource_json, '$.valueQuantity.unit') AS value_unit,
+             CAST(json_extract(resource_json, '$.valueQuantity.value') AS DOUBLE) AS x
+      FROM cur WHERE resource_type = 'Observation'
+        AND json_type(json_extract(resource_json, '$.valueQuantity.value')) IN ('UBIGINT', 'BIGINT', 'DOUBLE'))
+SELECT code_text, value_unit, CAST(count(*) AS BIGINT) AS n, min(x) AS min_value, max(x) AS max_value,
+       avg(x) AS mean_value
+FROM o GROUP BY ALL
+"""
+
+RESOURCE_COUNT_BY_REFERENCE_SQL = _CURRENT_JSON_SQL + """
+SELECT resource_type, json_extract_string(resource_json, '$.subject.reference') AS patient_ref,
+       CAST(count(*) AS BIGINT) AS records
+FROM cur WHERE resource_type IN ('Encounter', 'Observation', 'Condition') GROUP BY ALL
+"""
+
+ENCOUNTER_OBSERVATION_COUNTS_SQL = _CURRENT_JSON_SQL + """,
+o AS (SELECT json_extract_string(resource_json, '$.encounter.reference') AS ref,
+             json_extract_string(resource_json, '$.code.text') AS code FROM cur WHERE resource_type = 'Observation')
+SELECT e.resource_id AS encounter_id, CAST(count(o.ref) AS BIGINT) AS observation_count,
+       CAST(count(DISTINCT o.code) AS BIGINT) AS distinct_codes
+FROM cur e LEFT JOIN o ON o.ref = 'Encounter/' || e.resource_id
+WHERE e.resource_type = 'Encounter' GROUP BY ALL
+"""
+
+REFERENCE_INTEGRITY_SQL = _CURRENT_JSON_SQL + """,
+p AS (SELECT DISTINCT 'Patient/' || resource_id AS ref FROM cur WHERE resource_type = 'Patient'),
+c AS (SELECT resource_type, json_extract_string(resource_json, '$.subject.reference') AS ref FROM cur
+      WHERE resource_type IN ('Encounter', 'Observation', 'Condition'))
+SELECT resource_type,
+       CASE WHEN c.ref IS NULL THEN 'missing'
+            WHEN regexp_matches(c.ref, '^Patient/[^/]+$') THEN 'relative'
+            WHEN regexp_matches(c.ref, '^Patient/[^/]+/_history/[^/]+$') THEN 'versioned'
+            WHEN regexp_matches(c.ref, '^https?://') THEN 'absolute' ELSE 'other' END AS ref_form,
+       CAST(count(*) AS BIGINT) AS records, CAST(count(p.ref) AS BIGINT) AS matched
+FROM c LEFT JOIN p ON p.ref = c.ref GROUP BY ALL
+"""

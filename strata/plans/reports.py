@@ -107,7 +107,7 @@ CURRENT_RECORDS_SQL = """
 WITH h AS (SELECT DISTINCT * FROM resource_history
            WHERE resource_id IS NOT NULL AND resource_json IS NOT NULL AND version IS NOT NULL),
 cur AS (SELECT * FROM h QUALIFY row_number() OVER (PARTITION BY resource_type, resource_id
-        ORDER BY version DESC, valid_from DESC, extraction_timestamp DESC, record_hash DESC) = 1)
+        ORDER BY version DESC, valid_from DESC, extraction_timestamp DESC, record_hash DESC, resource_json DESC) = 1)
 """
 
 PATIENT_SUMMARY_SQL = CURRENT_RECORDS_SQL + """,
