@@ -128,8 +128,12 @@ def assign_to_runs(rows: DataFrame, runs: DataFrame, ts: str = "extraction_times
     last_start = intervals.select(F.max("started_at")).scalar()
     last_run = intervals.select(F.max_by("run_id", "started_at")).scalar()
     keyed = rows.withColumn("_day", F.to_date(ts))
-    by_day = keyed.join(F.broadcast(days.select("run_id", "started_at", "_next_start", "_day")), "_day", "inner").filter(
-        (F.col(ts) >= F.col("started_at")) & (F.col("_next_start").isNull() | (F.col(ts) < F.col("_next_start"))))
-    tail = keyed.filter(F.col("_day") > F.to_date(last_start)).withColumn("run_id", last_run)
+    run_cols = days.select("run_id", F.col("started_at").alias("run_started_at"), "_next_start", "_day")
+    by_day = keyed.join(F.broadcast(run_cols), "_day", "inner").filter(
+        (F.col(ts) >= F.col("run_started_at"))
+        & (F.col("_next_start").isNull() | (F.col(ts) < F.col("_next_start"))))
+    tail = (keyed.filter(F.col("_day") > F.to_date(last_start))
+            .withColumn("run_id", last_run).withColumn("run_started_at", last_start))
     cols = list(rows.columns)
-    return by_day.select(*cols, "run_id").unionByName(tail.select(*cols, "run_id"))
+    return (by_day.select(*cols, "run_id", "run_started_at")
+            .unionByName(tail.select(*cols, "run_id", "run_started_at")))

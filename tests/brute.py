@@ -158,7 +158,8 @@ def load(history_rows: list[dict], records: list[dict], as_of: dt.datetime) -> l
             prev = r["record_hash"]
             new.append({"resource_type": key[0], "resource_id": key[1], "version": version,
                         "record_hash": r["record_hash"], "fhir_last_updated": r["fhir_last_updated"],
-                        "valid_from": as_of})
+                        "valid_from": as_of, "extraction_timestamp": r["extraction_timestamp"],
+                        "resource_json": r["resource_json"]})
     return new
 
 
@@ -178,3 +179,23 @@ def version_history(records: list[dict]) -> list[tuple]:
             nxt = kept[n][0] if n < len(kept) else None
             out.append((key[0], key[1], n, h, st, nxt))
     return out
+
+
+def replay(history_rows: list[dict], records: list[dict], runs: list[dict]) -> list[dict]:
+    """Loads applied one at a time: each record joins the latest scheduled run started at or
+    before its extraction, and runs load in start order."""
+    import bisect
+    sched = sorted((r for r in runs if r["run_kind"] == "schedule"), key=lambda r: (_naive(r["started_at"]), r["run_id"]))
+    starts = [_naive(r["started_at"]) for r in sched]
+    by_run: dict[int, list[dict]] = {}
+    for rec in records:
+        i = bisect.bisect_right(starts, rec["extraction_timestamp"]) - 1
+        if i >= 0:
+            by_run.setdefault(i, []).append(rec)
+    rows = list(history_rows)
+    out = []
+    for i in sorted(by_run):
+        new = load(rows, by_run[i], starts[i])
+        rows.extend(new)
+        out.extend(new)
+    return out
