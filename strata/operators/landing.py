@@ -155,3 +155,37 @@ def quarantine_bad_entries(landing: DataFrame) -> DataFrame:
     flagged = bad_pages.unionByName(missing).unionByName(mismatch).distinct()
     return flagged.select("resource_type", "batch_date", "page_number", "extraction_timestamp", "source_file",
                           "entry_pos", "reason")
+
+
+def page_chain_walk(landing: DataFrame) -> DataFrame:
+    """Per fetch of a slice with a page 1: follow first 'next' links from page 1, counting
+    pages reached and not reached, and flag walks that end in a cycle or at a link naming
+    no landed page.  Copies of a page (equal but for the save time) are one page."""
+    from strata.operators.chains import walk_chains
+    rows = _fetches(landing).withColumn("_body_hash", content_hash("body"))
+    ok = is_json_object_text("body")
+    rows = rows.select(*FETCH_KEY, "page_number", "extraction_timestamp", "api_url_or_params", "_body_hash",
+                       ok.alias("_ok"), F.when(ok, next_link(F.try_parse_json("body"))).alias("_next"))
+    keys = [*FETCH_KEY, "api_url_or_params", "page_number", "extraction_timestamp", "_body_hash"]
+    pages = rows.groupBy(*keys).agg(F.first("_ok").alias("_ok"), F.first("_next").alias("_next"))
+    totals = pages.groupBy(*FETCH_KEY).agg(F.count(F.lit(1)).alias("_pages"))
+    nid = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in keys[:-1]],
+                      F.col("_body_hash"))
+    pages = pages.withColumn("nid", nid)
+    # A link leads to the first page (by page number, time, body) carrying that URL.
+    targets = pages.filter(F.col("api_url_or_params").isNotNull()).groupBy(*FETCH_KEY, "api_url_or_params").agg(
+        F.min(F.struct("page_number", "extraction_timestamp", "_body_hash", "nid")).alias("_t")).select(
+        *FETCH_KEY, F.col("api_url_or_params").alias("_next"), F.col("_t.nid").alias("_target"))
+    linked = pages.join(targets, [*FETCH_KEY, "_next"], "left")
+    first = pages.filter(F.col("page_number") == 1).groupBy(*FETCH_KEY).agg(
+        F.min(F.struct("extraction_timestamp", "api_url_or_params", "_body_hash", "nid")).alias("_s"))
+    linked = linked.join(first, FETCH_KEY, "left")
+    graph = linked.select(
+        *FETCH_KEY, "nid",
+        F.when(F.col("_ok"), F.col("_target")).alias("succ"),
+        (F.col("_ok") & F.col("_next").isNotNull() & F.col("_target").isNull()).alias("dangling"),
+        F.coalesce(F.col("_s.nid") == F.col("nid"), F.lit(False)).alias("is_start"))
+    walks = walk_chains(graph, FETCH_KEY)
+    out = walks.join(totals, FETCH_KEY, "inner")
+    return out.select(*FETCH_KEY, F.col("reached").cast("bigint").alias("reached"),
+                      (F.col("_pages") - F.col("reached")).cast("bigint").alias("unreached"), "cycle", "dangling")

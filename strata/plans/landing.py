@@ -86,6 +86,11 @@ def slice_completeness(spark: SparkSession, root: str) -> DataFrame:
     return land.slice_completeness(read_landing(spark, root))
 
 
+def page_chain_walk(spark: SparkSession, root: str) -> DataFrame:
+    """Per slice fetch, how far the next links reach from page 1; cycles and dangling links."""
+    return land.page_chain_walk(read_landing(spark, root))
+
+
 def read_raw_window(spark: SparkSession, root: str, types=RAW_WINDOW_TYPES, start=RAW_WINDOW_START,
                     end=RAW_WINDOW_END) -> DataFrame:
     """Successful pages of the chosen types and days, untransformed."""

@@ -199,3 +199,62 @@ def replay(history_rows: list[dict], records: list[dict], runs: list[dict]) -> l
         rows.extend(new)
         out.extend(new)
     return out
+
+
+_PATH = re.compile(r"^/landing/([^/]+)/([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})/page_([0-9]+)\.json$")
+
+
+def _is_object(text):
+    return isinstance(text, str) and re.match(r"^[ \t\r\n]*\{", text) is not None and parse(text) is not None
+
+
+def _next_url(doc):
+    links = doc.get("link") if isinstance(doc, dict) else None
+    if not isinstance(links, list):
+        return None
+    for link in links:
+        if isinstance(link, dict) and link.get("relation") == "next":
+            return link.get("url")
+    return None
+
+
+def chain_walks(landing_rows: list[dict]) -> list[tuple]:
+    """Walk each fetch from page 1 one link at a time, remembering visited pages."""
+    pages = {}
+    for r in landing_rows:
+        if r["status"] != "SUCCESS" or r["source_file"] is None:
+            continue
+        m = _PATH.match(r["source_file"])
+        if not m:
+            continue
+        fetch = (m.group(1), r["resource_type"], r["batch_date"], _naive(r["extraction_timestamp"]).date())
+        ident = (r["api_url_or_params"], r["page_number"], _naive(r["extraction_timestamp"]), r["body"])
+        pages.setdefault(fetch, {})[ident] = r
+    out = []
+    for fetch, found in pages.items():
+        by_url = {}
+        for ident in sorted(found, key=lambda i: (i[1], i[2], sha(i[3] or ""))):
+            if ident[0] is not None and ident[0] not in by_url:
+                by_url[ident[0]] = ident
+        firsts = sorted((i for i in found if i[1] == 1), key=lambda i: (i[2], i[0] or "", sha(i[3] or "")))
+        if not firsts:
+            continue
+        cur = firsts[0]
+        visited, cycle, dangling = set(), False, False
+        while cur is not None:
+            visited.add(cur)
+            body = cur[3]
+            if not _is_object(body):
+                break
+            nxt = _next_url(parse(body))
+            if nxt is None:
+                break
+            if nxt not in by_url:
+                dangling = True
+                break
+            if by_url[nxt] in visited:
+                cycle = True
+                break
+            cur = by_url[nxt]
+        out.append((*fetch, len(visited), len(found) - len(visited), cycle, dangling))
+    return out
