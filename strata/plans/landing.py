@@ -171,6 +171,12 @@ def extraction_grid(spark: SparkSession, root: str) -> DataFrame:
     return grid.extraction_grid(read_job_runs(spark, root)).drop("started_at")
 
 
+def unknown_type_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Run requests naming types that are not exactly a known type, with the rejected items,
+    so a mistyped manual request is reported rather than silently fetching nothing."""
+    return grid.unknown_type_requests(read_job_runs(spark, root))
+
+
 def request_plan(spark: SparkSession, root: str, base_url: str = REQUEST_BASE_URL) -> DataFrame:
     """First request URL and first landing path of every slice of every run."""
     return grid.request_plan(grid.extraction_grid(read_job_runs(spark, root)), base_url)

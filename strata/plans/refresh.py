@@ -99,7 +99,7 @@ def refresh(spark: SparkSession, landing: DataFrame, store: HistoryStore, work_d
     return RefreshResult(work_dir, counts, tables)
 
 
-def _refresh_from_folder(spark: SparkSession, root: str) -> RefreshResult:
+def refresh_from_folder(spark: SparkSession, root: str) -> RefreshResult:
     work = new_work_dir(spark, "refresh")
     store = HistoryStore(spark, f"{work}/history", [table_path(root, "resource_history")])
     return refresh(spark, read_landing(spark, root), store, work)
@@ -107,7 +107,7 @@ def _refresh_from_folder(spark: SparkSession, root: str) -> RefreshResult:
 
 def medallion_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh of history, current tables and reports; returns the patient summary."""
-    result = _refresh_from_folder(spark, root)
+    result = refresh_from_folder(spark, root)
     return spark.read.parquet(result.tables["patient_summary"])
 
 
@@ -117,7 +117,7 @@ LAYER_TABLES = ("history_appended", "silver_patient", "silver_encounter", "silve
 
 def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows written to every table by a full refresh."""
-    result = _refresh_from_folder(spark, root)
+    result = refresh_from_folder(spark, root)
     rows = [(name, int(result.row_counts.get(name, 0))) for name in LAYER_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
