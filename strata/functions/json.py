@@ -56,6 +56,11 @@ def json_sub(variant, path: str) -> Column:
     return F.try_variant_get(_col(variant), path, "variant")
 
 
+def is_json_object(doc, text) -> Column:
+    """True when ``text`` (already parsed into the variant ``doc``) is a JSON object."""
+    return _col(doc).isNotNull() & _col(text).rlike(r"^[ \t\r\n]*\{")
+
+
 def is_json_object_text(text) -> Column:
     """True when the text is a valid JSON object (not an array or scalar, no duplicate keys)."""
     t = _col(text)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.config import STATUS_SUCCESS
-from strata.functions import (canonical_json, content_hash, is_json_object_text, json_array,
+from strata.functions import (canonical_json, content_hash, is_json_object, json_array,
                               json_field, json_sub, parse_json_text, source_time)
 
 PAGE_LINEAGE = ["resource_type", "batch_date", "page_number", "extraction_timestamp",
@@ -44,7 +44,7 @@ def next_link(doc="_doc"):
 def page_stats(pages: DataFrame) -> DataFrame:
     """Per page: whether the body is a JSON object, its entry count and its next link."""
     parsed = parse_pages(pages)
-    ok = is_json_object_text("body")
+    ok = is_json_object("_doc", "body")
     return parsed.select(
         *[c for c in pages.columns if c != "body"],
         ok.alias("parse_ok"),

@@ -39,21 +39,30 @@ def child_counts(encounters: DataFrame, observations: DataFrame, conditions: Dat
         *[F.count_if(F.col("_t") == t).cast("bigint").alias(name) for t, name in CHILD_COUNTS])
 
 
-def child_counts_from_current(children: DataFrame) -> DataFrame:
+def child_counts_from_current(children: DataFrame, with_latest_observation: bool = False) -> DataFrame:
     """Per non-null patient reference, counts of current child records by type, from current
-    records of several types at once (``resource_type`` and parsed ``_doc`` columns)."""
+    records of several types at once (``resource_type`` and parsed ``_doc`` columns); with
+    ``with_latest_observation`` also the latest observation time, in the same aggregation."""
     ref = F.try_variant_get("_doc", "$.subject.reference", "string")
-    tagged = children.select(ref.alias("patient_ref"), F.col("resource_type").alias("_t"))
-    return tagged.filter(F.col("patient_ref").isNotNull()).groupBy("patient_ref").agg(
-        *[F.count_if(F.col("_t") == t).cast("bigint").alias(name) for t, name in CHILD_COUNTS])
+    effective = F.when(F.col("resource_type") == "Observation",
+                       parse_instant(F.try_variant_get("_doc", "$.effectiveDateTime", "string")))
+    tagged = children.select(ref.alias("patient_ref"), F.col("resource_type").alias("_t"),
+                             effective.alias("_effective"))
+    aggs = [F.count_if(F.col("_t") == t).cast("bigint").alias(name) for t, name in CHILD_COUNTS]
+    if with_latest_observation:
+        aggs.append(F.max("_effective").alias("last_observation_date"))
+    return tagged.filter(F.col("patient_ref").isNotNull()).groupBy("patient_ref").agg(*aggs)
 
 
 def join_child_counts(patients: DataFrame, counts: DataFrame) -> DataFrame:
-    """Every patient once, with its counts; a patient no child points at gets zeros."""
+    """Every patient once, with its counts; a patient no child points at gets zeros.  Other
+    per-reference columns of ``counts`` are carried as they are."""
     keyed = patients.withColumn("patient_ref", resource_reference("Patient", "resource_id"))
     joined = keyed.join(counts, "patient_ref", "left")
+    names = [name for _, name in CHILD_COUNTS]
+    extra = [c for c in counts.columns if c != "patient_ref" and c not in names]
     return joined.select(*[c for c in keyed.columns if c != "patient_ref"],
-                         *[zero_fill(name).alias(name) for _, name in CHILD_COUNTS])
+                         *[zero_fill(name).alias(name) for name in names], *extra)
 
 
 def patient_summary(patients: DataFrame, encounters: DataFrame, observations: DataFrame,
@@ -66,8 +75,17 @@ def summary_from_counts(patients: DataFrame, counts: DataFrame) -> DataFrame:
     """Patient summary rows from patients and per-reference child counts."""
     joined = join_child_counts(
         patients.select("resource_id", "family_name", "given_name", "gender", "birth_date", "active"), counts)
+    extra = [c for c in joined.columns if c not in ("resource_id", "family_name", "given_name", "gender",
+                                                     "birth_date", "active", "encounter_count",
+                                                     "observation_count", "condition_count")]
     return joined.select(F.col("resource_id").alias("patient_id"), "family_name", "given_name", "gender",
-                         "birth_date", "active", "encounter_count", "observation_count", "condition_count")
+                         "birth_date", "active", "encounter_count", "observation_count", "condition_count", *extra)
+
+
+def display_name():
+    """Given name, a space, family name, skipping a null part; null when both are null."""
+    return F.when(F.col("given_name").isNull() & F.col("family_name").isNull(), F.lit(None)).otherwise(
+        F.concat_ws(" ", "given_name", "family_name"))
 
 
 def enrich_with_parent(children: DataFrame, parents: DataFrame, key: str = "patient_ref") -> DataFrame:

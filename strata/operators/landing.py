@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.config import RESOURCE_TYPES, STATUS_FAILED, STATUS_SUCCESS
-from strata.functions import content_hash, is_json_object_text, landing_path_parts, utc_date
+from strata.functions import content_hash, is_json_object, landing_path_parts, utc_date
 from strata.operators.audit import IDENTITY
 from strata.operators.bundles import entry_count, next_link
 
@@ -46,7 +46,7 @@ def page_fetch_stats(landing: DataFrame) -> DataFrame:
     are shuffled to merge copies of the same fetch."""
     ok_pages = landing.filter(F.col("status") == STATUS_SUCCESS)
     parsed = ok_pages.withColumn("_doc", F.try_parse_json("body"))
-    ok = is_json_object_text("body")
+    ok = is_json_object("_doc", "body")
     stats = parsed.select(
         "api_url_or_params", "extraction_timestamp", "resource_type", "batch_date", "page_number",
         ok.alias("parse_ok"),
@@ -87,9 +87,9 @@ def slice_completeness(landing: DataFrame) -> DataFrame:
     """Per fetch of a slice: distinct pages, highest page, gaps, entries over distinct pages,
     and whether it is complete (page 1 present, no gaps, and every copy of the last page
     parses and has no next link)."""
-    rows = _fetches(landing)
-    ok = is_json_object_text("body")
-    doc = F.try_parse_json("body")
+    rows = _fetches(landing).withColumn("_doc", F.try_parse_json("body"))
+    ok = is_json_object("_doc", "body")
+    doc = F.col("_doc")
     per_row = rows.select(*FETCH_KEY, "page_number",
                           F.when(ok, entry_count(doc)).otherwise(F.lit(0)).alias("_n"),
                           (ok & next_link(doc).isNull()).alias("_final"))
@@ -138,21 +138,21 @@ def quarantine_bad_entries(landing: DataFrame) -> DataFrame:
     Entries are read where the page is; copies of a page (equal but for the save time) are
     merged afterwards on small columns plus the body hash, so no body is shuffled."""
     keys = [c for c in IDENTITY if c != "save_timestamp"] + ["_body_hash"]
-    ok = (landing.filter(F.col("status") == STATUS_SUCCESS)
-          .withColumn("_body_hash", content_hash("body"))
-          .withColumn("_ok", is_json_object_text("body")))
-    bad_pages = ok.filter(~F.col("_ok")).select(*keys, F.lit(None).cast("int").alias("entry_pos"),
-                                                F.lit("unparseable_page").alias("reason"))
-    good = ok.filter(F.col("_ok")).select(*keys, F.posexplode(
-        F.try_variant_get(F.try_parse_json("body"), "$.entry", "array<variant>")).alias("entry_pos", "_e"))
+    parsed = (landing.filter(F.col("status") == STATUS_SUCCESS)
+              .withColumn("_body_hash", content_hash("body"))
+              .withColumn("_doc", F.try_parse_json("body")))
+    flat = parsed.select(*keys, is_json_object("_doc", "body").alias("_ok"), F.posexplode_outer(
+        F.try_variant_get("_doc", "$.entry", "array<variant>")).alias("entry_pos", "_e"))
     res = F.try_variant_get("_e", "$.resource", "variant")
-    entries = good.select(*keys, "entry_pos",
-                          F.try_variant_get(res, "$.id", "string").alias("_id"),
-                          F.try_variant_get(res, "$.resourceType", "string").alias("_declared"))
-    missing = entries.filter(F.col("_id").isNull()).select(*keys, "entry_pos", F.lit("missing_id").alias("reason"))
-    mismatch = entries.filter(~F.col("_declared").eqNullSafe(F.col("resource_type"))).select(
-        *keys, "entry_pos", F.lit("type_mismatch").alias("reason"))
-    flagged = bad_pages.unionByName(missing).unionByName(mismatch).distinct()
+    reasons = F.filter(F.array(
+        F.when(~F.col("_ok"), F.lit("unparseable_page")),
+        F.when(F.col("_ok") & F.col("entry_pos").isNotNull() & F.try_variant_get(res, "$.id", "string").isNull(),
+               F.lit("missing_id")),
+        F.when(F.col("_ok") & F.col("entry_pos").isNotNull()
+               & ~F.try_variant_get(res, "$.resourceType", "string").eqNullSafe(F.col("resource_type")),
+               F.lit("type_mismatch"))), lambda x: x.isNotNull())
+    flagged = flat.select(*keys, F.when(F.col("_ok"), F.col("entry_pos")).alias("entry_pos"),
+                          F.explode(reasons).alias("reason")).distinct()
     return flagged.select("resource_type", "batch_date", "page_number", "extraction_timestamp", "source_file",
                           "entry_pos", "reason")
 
@@ -162,10 +162,11 @@ def page_chain_walk(landing: DataFrame) -> DataFrame:
     pages reached and not reached, and flag walks that end in a cycle or at a link naming
     no landed page.  Copies of a page (equal but for the save time) are one page."""
     from strata.operators.chains import walk_chains
-    rows = _fetches(landing).withColumn("_body_hash", content_hash("body"))
-    ok = is_json_object_text("body")
+    rows = _fetches(landing).withColumn("_body_hash", content_hash("body")).withColumn(
+        "_doc", F.try_parse_json("body"))
+    ok = is_json_object("_doc", "body")
     rows = rows.select(*FETCH_KEY, "page_number", "extraction_timestamp", "api_url_or_params", "_body_hash",
-                       ok.alias("_ok"), F.when(ok, next_link(F.try_parse_json("body"))).alias("_next"))
+                       ok.alias("_ok"), F.when(ok, next_link("_doc")).alias("_next"))
     keys = [*FETCH_KEY, "api_url_or_params", "page_number", "extraction_timestamp", "_body_hash"]
     pages = rows.groupBy(*keys).agg(F.first("_ok").alias("_ok"), F.first("_next").alias("_next"))
     totals = pages.groupBy(*FETCH_KEY).agg(F.count(F.lit(1)).alias("_pages"))

@@ -42,11 +42,11 @@ def silver_condition(spark: SparkSession, root: str) -> DataFrame:
 CHILD_TYPES = ("Encounter", "Observation", "Condition")
 
 
-def summary_from_history(history: DataFrame) -> DataFrame:
+def summary_from_history(history: DataFrame, with_latest_observation: bool = False) -> DataFrame:
     """Patient summary from a history: patients from one branch, and the three child counts
     from a single pass over the current child records."""
     patients = silver.silver_table(history, "Patient")
-    counts = gold.child_counts_from_current(silver.current_records(history, CHILD_TYPES))
+    counts = gold.child_counts_from_current(silver.current_records(history, CHILD_TYPES), with_latest_observation)
     return gold.summary_from_counts(
         patients.select("resource_id", "family_name", "given_name", "gender", "birth_date", "active"),
         counts)
@@ -72,8 +72,9 @@ def condition_by_patient(spark: SparkSession, root: str) -> DataFrame:
 
 def patient_summary_extended(spark: SparkSession, root: str) -> DataFrame:
     """The patient summary plus a display name and the latest current observation time."""
-    history = read_history(spark, root)
-    return gold.extend_summary(summary_from_history(history), silver.silver_table(history, "Observation"))
+    base = summary_from_history(read_history(spark, root), with_latest_observation=True)
+    return base.select(*[c for c in base.columns if c != "last_observation_date"],
+                       gold.display_name().alias("patient_name"), "last_observation_date")
 
 
 def condition_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -174,3 +175,118 @@ SILVER_PATIENT_SQL = _silver_sql("Patient")
 SILVER_ENCOUNTER_SQL = _silver_sql("Encounter")
 SILVER_OBSERVATION_SQL = _silver_sql("Observation")
 SILVER_CONDITION_SQL = _silver_sql("Condition")
+
+# Text to instant in DuckDB with the same rule: ISO-8601 shapes only, year and year-month
+# padded to their first day, offsets converted to UTC.
+_INSTANT_SQL = """CASE WHEN regexp_matches({x}, '^[0-9]{{4}}(-[0-9]{{2}}(-[0-9]{{2}}(T[0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]{{1,9}})?)?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?)?)?)?$')
+  THEN timezone('UTC', try_cast(CASE length({x}) WHEN 4 THEN {x} || '-01-01' WHEN 7 THEN {x} || '-01' ELSE {x} END
+       || CASE WHEN length({x}) <= 10 THEN 'T00:00:00Z' WHEN NOT regexp_matches({x}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN 'Z' ELSE '' END
+       AS TIMESTAMPTZ)) END"""
+_DATE_SQL = """CASE WHEN regexp_matches({x}, '^[0-9]{{4}}(-[0-9]{{2}}(-[0-9]{{2}})?)?$')
+  THEN try_cast(CASE length({x}) WHEN 4 THEN {x} || '-01-01' WHEN 7 THEN {x} || '-01' ELSE {x} END AS DATE) END"""
+
+
+def _instant_sql(x: str) -> str:
+    return _INSTANT_SQL.format(x=x)
+
+
+def _date_sql(x: str) -> str:
+    return _DATE_SQL.format(x=x)
+
+
+def _j(path: str) -> str:
+    return f"json_extract_string(resource_json, '{path}')"
+
+
+PATIENT_SUMMARY_EXTENDED_SQL = CURRENT_RECORDS_SQL + f""",
+p AS (SELECT resource_id, {_j('$.name[0].family')} AS family_name, {_j('$.name[0].given[0]')} AS given_name,
+             {_j('$.gender')} AS gender, {_j('$.birthDate')} AS birth_date, {_j('$.active')} AS active
+      FROM cur WHERE resource_type = 'Patient'),
+c AS (SELECT {_j('$.subject.reference')} AS ref, resource_type,
+             CASE WHEN resource_type = 'Observation' THEN {_instant_sql(_j('$.effectiveDateTime'))} END AS eff
+      FROM cur WHERE resource_type IN ('Encounter', 'Observation', 'Condition'))
+SELECT p.resource_id AS patient_id, family_name, given_name, gender, birth_date, active,
+       CAST(count(c.ref) FILTER (WHERE c.resource_type = 'Encounter') AS BIGINT) AS encounter_count,
+       CAST(count(c.ref) FILTER (WHERE c.resource_type = 'Observation') AS BIGINT) AS observation_count,
+       CAST(count(c.ref) FILTER (WHERE c.resource_type = 'Condition') AS BIGINT) AS condition_count,
+       CASE WHEN given_name IS NULL AND family_name IS NULL THEN NULL
+            ELSE concat_ws(' ', given_name, family_name) END AS patient_name,
+       max(c.eff) AS last_observation_date
+FROM p LEFT JOIN c ON c.ref = 'Patient/' || p.resource_id
+GROUP BY ALL
+"""
+
+CONDITION_ROLLUP_SQL = CURRENT_RECORDS_SQL + f""",
+c AS (SELECT {_j('$.subject.reference')} AS patient_ref, {_j('$.clinicalStatus.coding[0].code')} AS st,
+             {_j('$.code.text')} AS code, {_instant_sql(_j('$.onsetDateTime'))} AS onset
+      FROM cur WHERE resource_type = 'Condition')
+SELECT patient_ref, CAST(count(*) AS BIGINT) AS total_conditions,
+       CAST(count(*) FILTER (WHERE st = 'active') AS BIGINT) AS active_conditions,
+       CAST(count(DISTINCT code) AS BIGINT) AS distinct_conditions, min(onset) AS first_onset,
+       max(onset) AS last_onset
+FROM c WHERE patient_ref IS NOT NULL GROUP BY ALL
+"""
+
+TOP_PATIENTS_BY_ACTIVITY_SQL = CURRENT_RECORDS_SQL + f""",
+c AS (SELECT {_j('$.subject.reference')} AS ref, resource_type FROM cur
+      WHERE resource_type IN ('Encounter', 'Observation', 'Condition')),
+s AS (SELECT p.resource_id AS patient_id,
+             CAST(count(c.ref) FILTER (WHERE c.resource_type = 'Encounter') AS BIGINT) AS encounters,
+             CAST(count(c.ref) FILTER (WHERE c.resource_type = 'Observation') AS BIGINT) AS observations,
+             CAST(count(c.ref) FILTER (WHERE c.resource_type = 'Condition') AS BIGINT) AS conditions
+      FROM cur p LEFT JOIN c ON c.ref = 'Patient/' || p.resource_id WHERE p.resource_type = 'Patient' GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY encounters + observations + conditions DESC, patient_id) AS INTEGER) AS rank,
+       patient_id, encounters, observations, conditions, encounters + observations + conditions AS total
+FROM s ORDER BY rank LIMIT 10
+"""
+
+AS_OF_PATIENT_SUMMARY_SQL = """
+WITH h AS (SELECT DISTINCT * FROM resource_history
+           WHERE resource_id IS NOT NULL AND version IS NOT NULL AND resource_json IS NOT NULL),
+k AS (SELECT * FROM h QUALIFY row_number() OVER (PARTITION BY resource_type, resource_id, version
+      ORDER BY valid_from DESC, extraction_timestamp DESC, record_hash DESC NULLS LAST, resource_json DESC NULLS LAST) = 1),
+v AS (SELECT *, lead(valid_from) OVER (PARTITION BY resource_type, resource_id ORDER BY version) AS valid_to FROM k),
+cur AS (SELECT * FROM v WHERE valid_from <= TIMESTAMPTZ '2023-12-01 00:00:00+00'
+        AND (valid_to IS NULL OR TIMESTAMPTZ '2023-12-01 00:00:00+00' < valid_to)),
+p AS (SELECT resource_id, json_extract_string(resource_json, '$.name[0].family') AS family_name,
+             json_extract_string(resource_json, '$.name[0].given[0]') AS given_name FROM cur
+      WHERE resource_type = 'Patient'),
+c AS (SELECT json_extract_string(resource_json, '$.subject.reference') AS ref, resource_type FROM cur
+      WHERE resource_type IN ('Encounter', 'Observation', 'Condition'))
+SELECT p.resource_id AS patient_id, family_name, given_name,
+       CAST(count(c.ref) FILTER (WHERE c.resource_type = 'Encounter') AS BIGINT) AS encounter_count,
+       CAST(count(c.ref) FILTER (WHERE c.resource_type = 'Observation') AS BIGINT) AS observation_count,
+       CAST(count(c.ref) FILTER (WHERE c.resource_type = 'Condition') AS BIGINT) AS condition_count
+FROM p LEFT JOIN c ON c.ref = 'Patient/' || p.resource_id GROUP BY ALL
+"""
+
+TYPED_PATIENT_SQL = CURRENT_RECORDS_SQL + f"""
+SELECT resource_id, {_j('$.name[0].family')} AS family_name, {_j('$.name[0].given[0]')} AS given_name,
+       {_j('$.gender')} AS gender, {_date_sql(_j('$.birthDate'))} AS birth_date,
+       CASE WHEN json_type(json_extract(resource_json, '$.active')) = 'BOOLEAN'
+            THEN CAST(json_extract(resource_json, '$.active') AS BOOLEAN) END AS active
+FROM cur WHERE resource_type = 'Patient'
+"""
+
+TYPED_ENCOUNTER_SQL = CURRENT_RECORDS_SQL + f"""
+SELECT resource_id, {_j('$.status')} AS status, {_j('$.class.code')} AS class_code,
+       {_j('$.subject.reference')} AS patient_ref, {_instant_sql(_j('$.period.start'))} AS period_start,
+       {_instant_sql(_j('$.period.end'))} AS period_end
+FROM cur WHERE resource_type = 'Encounter'
+"""
+
+TYPED_OBSERVATION_SQL = CURRENT_RECORDS_SQL + f"""
+SELECT resource_id, {_j('$.status')} AS status, {_j('$.code.text')} AS code_text,
+       {_j('$.subject.reference')} AS patient_ref, {_j('$.encounter.reference')} AS encounter_ref,
+       CASE WHEN json_type(json_extract(resource_json, '$.valueQuantity.value')) IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+            THEN CAST(json_extract(resource_json, '$.valueQuantity.value') AS DOUBLE) END AS value_quantity,
+       {_j('$.valueQuantity.unit')} AS value_unit, {_instant_sql(_j('$.effectiveDateTime'))} AS effective_datetime
+FROM cur WHERE resource_type = 'Observation'
+"""
+
+TYPED_CONDITION_SQL = CURRENT_RECORDS_SQL + f"""
+SELECT resource_id, {_j('$.clinicalStatus.coding[0].code')} AS clinical_status, {_j('$.code.text')} AS code_text,
+       {_j('$.subject.reference')} AS patient_ref, {_instant_sql(_j('$.onsetDateTime'))} AS onset_datetime,
+       {_date_sql(_j('$.recordedDate'))} AS recorded_date
+FROM cur WHERE resource_type = 'Condition'
+"""

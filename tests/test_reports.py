@@ -1,6 +1,6 @@
 import pytest
 
-from strata.plans import reports
+from strata.plans import history, reports
 from tests.oracle import assert_matches
 
 CASES = [
@@ -11,9 +11,24 @@ CASES = [
     ("silver_encounter", reports.silver_encounter, reports.SILVER_ENCOUNTER_SQL),
     ("silver_observation", reports.silver_observation, reports.SILVER_OBSERVATION_SQL),
     ("silver_condition", reports.silver_condition, reports.SILVER_CONDITION_SQL),
+    ("patient_summary_extended", reports.patient_summary_extended, reports.PATIENT_SUMMARY_EXTENDED_SQL),
+    ("condition_rollup", reports.condition_rollup, reports.CONDITION_ROLLUP_SQL),
+    ("top_patients_by_activity", reports.top_patients_by_activity, reports.TOP_PATIENTS_BY_ACTIVITY_SQL),
+    ("as_of_patient_summary", reports.as_of_patient_summary, reports.AS_OF_PATIENT_SUMMARY_SQL),
+    ("typed_patient", history.typed_patient, reports.TYPED_PATIENT_SQL),
+    ("typed_encounter", history.typed_encounter, reports.TYPED_ENCOUNTER_SQL),
+    ("typed_observation", history.typed_observation, reports.TYPED_OBSERVATION_SQL),
+    ("typed_condition", history.typed_condition, reports.TYPED_CONDITION_SQL),
 ]
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_report_matches_sql(spark, sf01, name, job, sql):
     assert_matches(job(spark, sf01), sql, sf01)
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_report_matches_sql_on_odd_rows(spark, name, job, sql):
+    import os
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_matches(job(spark, root), sql, root)
