@@ -59,7 +59,12 @@ def flatten_bundle(pages: DataFrame, keep=PAGE_LINEAGE) -> DataFrame:
     row with null position and resource, so no page disappears from the output."""
     parsed = parse_pages(pages)
     exploded = parsed.select(*keep, F.posexplode_outer(json_array("_doc", "$.entry")).alias("entry_pos", "_entry"))
-    return exploded.select(*keep, "entry_pos", json_sub("_entry", "$.resource").alias("_resource"))
+    return exploded.select(*keep, "entry_pos", present(json_sub("_entry", "$.resource")).alias("_resource"))
+
+
+def present(variant):
+    """A variant holding JSON null becomes SQL null, so 'no value' has one representation."""
+    return F.when(~F.is_variant_null(variant), variant)
 
 
 def resource_envelope(entries: DataFrame) -> DataFrame:
@@ -82,6 +87,6 @@ def landed_records(landing: DataFrame, keep=PAGE_LINEAGE) -> DataFrame:
     hash, source time (last-updated instant, else extraction time) and page lineage."""
     pages = parse_pages(successful_pages(landing))
     entries = pages.select(*keep, F.posexplode(json_array("_doc", "$.entry")).alias("entry_pos", "_entry"))
-    resources = entries.select(*keep, "entry_pos", json_sub("_entry", "$.resource").alias("_resource"))
+    resources = entries.select(*keep, "entry_pos", present(json_sub("_entry", "$.resource")).alias("_resource"))
     records = resource_envelope(resources.filter(json_field("_resource", "$.id").isNotNull()))
     return records.withColumn("source_time", source_time("fhir_last_updated", "extraction_timestamp"))
