@@ -269,3 +269,75 @@ def patient_attribute_changes(history_rows):
         strip = lambda d: {k: x for k, x in d.items() if k != "meta"}
         out.append((rid, v, changed, strip(a) == strip(b)))
     return out
+
+
+def assign_pages(history_rows, size=50):
+    cur = current_history(history_rows)
+    slices = {}
+    for (t, rid), r in cur.items():
+        st = instant(r["fhir_last_updated"]) or _naive(r["extraction_timestamp"])
+        slices.setdefault((t, st.date()), []).append((st, rid))
+    out = []
+    for (t, d), items in slices.items():
+        items.sort()
+        for p in range(0, len(items), size):
+            chunk = items[p:p + size]
+            out.append((t, d, p // size + 1, len(chunk), [rid for _, rid in chunk]))
+    return out
+
+
+def exact_subjects(recs):
+    out = {}
+    for r in recs:
+        ref = (parse(r["resource_json"]).get("subject") or {}).get("reference") \
+            if isinstance(parse(r["resource_json"]).get("subject"), dict) else None
+        s = out.setdefault((r["resource_type"], r["batch_date"]), [set(), 0])
+        s[1] += 1
+        if isinstance(ref, str):
+            s[0].add(ref)
+    return {k: len(v[0]) for k, v in out.items()}
+
+
+def subject_counts(recs):
+    out = {}
+    for r in recs:
+        doc = parse(r["resource_json"])
+        sub = doc.get("subject") if isinstance(doc, dict) else None
+        ref = sub.get("reference") if isinstance(sub, dict) else None
+        if isinstance(ref, str):
+            out[ref] = out.get(ref, 0) + 1
+    return out
+
+
+def _field(doc, dotted):
+    steps = []
+    for part in dotted.split("."):
+        if "[" in part:
+            name, idx = part[:-1].split("[")
+            steps += [name, int(idx)]
+        else:
+            steps.append(part)
+    return _at(doc, steps)
+
+
+def patient_summary_after_load(history_rows, recs, as_of=dt.datetime(2024, 4, 1)):
+    new = load(history_rows, recs, as_of)
+    rows = [r for r in history_rows if r["resource_json"] is not None] + [
+        dict(n, _source_file=None, api_url_or_params=None) for n in new]
+    cur = current_history(rows)
+    counts = {}
+    for (t, rid), r in cur.items():
+        if t in ("Encounter", "Observation", "Condition"):
+            ref = _field(parse(r["resource_json"]), "subject.reference")
+            if ref is not None:
+                counts[(ref, t)] = counts.get((ref, t), 0) + 1
+    out = []
+    for (t, rid), r in cur.items():
+        if t != "Patient":
+            continue
+        doc = parse(r["resource_json"])
+        ref = "Patient/" + rid
+        out.append((rid, _field(doc, "name[0].family"), _field(doc, "name[0].given[0]"), _field(doc, "gender"),
+                    _field(doc, "birthDate"), _field(doc, "active"), counts.get((ref, "Encounter"), 0),
+                    counts.get((ref, "Observation"), 0), counts.get((ref, "Condition"), 0)))
+    return out
