@@ -32,8 +32,13 @@ def write_counted(df: DataFrame, path: str, mode: str, partition_by=()) -> int:
 
 
 def land_raw(pages: DataFrame, path: str) -> int:
-    """Append landing rows, bodies as received, in folders by type and requested day."""
-    return write_counted(pages, path, "append", ("resource_type", "batch_date"))
+    """Append landing rows, bodies as received, in folders by type and requested day.
+
+    Rows are rebalanced on the folder columns first, so each folder gets few files; the
+    adaptive planner splits a folder holding a large share of the rows (a bulk-load day)
+    over several tasks instead of sending it to one."""
+    balanced = pages.hint("rebalance", "resource_type", "batch_date")
+    return write_counted(balanced, path, "append", ("resource_type", "batch_date"))
 
 
 def read_landing_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
