@@ -45,7 +45,17 @@ def _by_key() -> Window:
     return Window.partitionBy(*KEY)
 
 
-def clean_history(history: DataFrame, require_json: bool = False) -> DataFrame:
+def _version_order(with_json: bool):
+    """Order of rows claiming one version: loaded last, then extracted last, then the greater
+    hash; the JSON text breaks a remaining tie only where the caller reads the JSON, so
+    other callers never scan that column."""
+    order = [F.col("valid_from").desc(), F.col("extraction_timestamp").desc(), F.col("record_hash").desc_nulls_last()]
+    if with_json:
+        order.append(F.col("resource_json").desc_nulls_last())
+    return order
+
+
+def clean_history(history: DataFrame, require_json: bool = False, with_json: bool | None = None) -> DataFrame:
     """Versions with a key and a version number, one row per (key, version).
 
     Exact repeats of a row (from a replayed load) collapse; should two different rows claim
@@ -53,30 +63,28 @@ def clean_history(history: DataFrame, require_json: bool = False) -> DataFrame:
     h = history.filter(F.col("resource_id").isNotNull() & F.col("version").isNotNull())
     if require_json:
         h = h.filter(F.col("resource_json").isNotNull())
-    w = _by_key().orderBy(F.col("version").asc(), F.col("valid_from").desc(),
-                          F.col("extraction_timestamp").desc(), F.col("record_hash").desc_nulls_last(),
-                          F.col("resource_json").desc_nulls_last())
+    use_json = require_json if with_json is None else with_json
+    w = _by_key().orderBy(F.col("version").asc(), *_version_order(use_json))
     prev = F.lag("version").over(w)
     return h.withColumn("_prev_version", prev).filter(
         F.col("_prev_version").isNull() | (F.col("_prev_version") != F.col("version"))).drop("_prev_version")
 
 
-def current_versions(history: DataFrame, require_json: bool = False) -> DataFrame:
+def current_versions(history: DataFrame, require_json: bool = False, with_json: bool | None = None) -> DataFrame:
     """The open (highest) version of every key.  Written as top-1 per key, which Spark plans
     as a partial per-partition limit before the shuffle and a final one after it."""
     h = history.filter(F.col("resource_id").isNotNull() & F.col("version").isNotNull())
     if require_json:
         h = h.filter(F.col("resource_json").isNotNull())
-    w = _by_key().orderBy(F.col("version").desc(), F.col("valid_from").desc(),
-                          F.col("extraction_timestamp").desc(), F.col("record_hash").desc_nulls_last(),
-                          F.col("resource_json").desc_nulls_last())
+    use_json = require_json if with_json is None else with_json
+    w = _by_key().orderBy(F.col("version").desc(), *_version_order(use_json))
     return h.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def with_validity(history: DataFrame) -> DataFrame:
+def with_validity(history: DataFrame, with_json: bool = False) -> DataFrame:
     """History with ``valid_to`` (the next version's ``valid_from``, null for the last) and
     ``is_current`` derived per key."""
-    h = clean_history(history)
+    h = clean_history(history, with_json=with_json)
     w = _by_key().orderBy("version")
     return (h.withColumn("valid_to", F.lead("valid_from").over(w))
              .withColumn("is_current", F.col("valid_to").isNull()))
@@ -153,7 +161,7 @@ def scd2_merge(history: DataFrame, records: DataFrame, as_of) -> DataFrame:
     """History after one load: every stored version plus the new ones, with validity."""
     new = new_history_versions(history, records, as_of)
     combined = history.select(*STORED_COLUMNS).unionByName(new)
-    return with_validity(combined).select(*VERSION_COLUMNS)
+    return with_validity(combined, with_json=True).select(*VERSION_COLUMNS)
 
 
 def changed_keys(records: DataFrame, current: DataFrame) -> DataFrame:

@@ -78,4 +78,4 @@ def replay_history(history: DataFrame, records: DataFrame, runs: DataFrame) -> D
     """History after replaying every run's load: stored versions plus replayed ones, with validity."""
     new = replayed_versions(history, records, runs)
     combined = history.select(*hist.STORED_COLUMNS).unionByName(new)
-    return hist.with_validity(combined).select(*hist.VERSION_COLUMNS)
+    return hist.with_validity(combined, with_json=True).select(*hist.VERSION_COLUMNS)

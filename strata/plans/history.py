@@ -60,7 +60,7 @@ def patient_attribute_changes(spark: SparkSession, root: str) -> DataFrame:
     """For each new patient version, the reported fields that changed from the version
     before, and whether only metadata changed."""
     h = hist.clean_history(read_history(spark, root).filter(
-        (F.col("resource_type") == "Patient") & F.col("resource_json").isNotNull()))
+        (F.col("resource_type") == "Patient") & F.col("resource_json").isNotNull()), with_json=True)
     doc = F.try_parse_json("resource_json")
     body = F.array_sort(F.map_entries(F.map_filter(
         F.from_json("resource_json", "map<string,string>"), lambda k, v: k != "meta")))

@@ -133,4 +133,4 @@ def history_replay_from_landing(spark: SparkSession, root: str) -> DataFrame:
                         "append", ("load_at",))
     appended = spark.read.schema(HISTORY_SCHEMA).parquet(store).select(*hist.STORED_COLUMNS)
     combined = history.select(*hist.STORED_COLUMNS).unionByName(appended)
-    return hist.with_validity(combined).select(*hist.VERSION_COLUMNS)
+    return hist.with_validity(combined, with_json=True).select(*hist.VERSION_COLUMNS)

@@ -93,7 +93,7 @@ AS_OF_SUMMARY_INSTANT = "2023-12-01T00:00:00Z"
 def as_of_patient_summary(spark: SparkSession, root: str, t: str = AS_OF_SUMMARY_INSTANT) -> DataFrame:
     """The patient summary as the stored history stood at instant ``t``."""
     h = read_history(spark, root).filter(F.col("resource_json").isNotNull())
-    snap = hist.snapshot_as_of(hist.with_validity(h), t)
+    snap = hist.snapshot_as_of(hist.with_validity(h, with_json=True), t)
     tables = {typ: silver.project_fields(
         snap.filter(F.col("resource_type") == typ).withColumn("_doc", F.try_parse_json("resource_json")),
         silver.FIELD_MAP[typ]) for typ in silver.FIELD_MAP}
