@@ -341,3 +341,89 @@ def patient_summary_after_load(history_rows, recs, as_of=dt.datetime(2024, 4, 1)
                     _field(doc, "birthDate"), _field(doc, "active"), counts.get((ref, "Encounter"), 0),
                     counts.get((ref, "Observation"), 0), counts.get((ref, "Condition"), 0)))
     return out
+
+
+_NUM_KINDS = (int, float)
+
+
+def quality_report(landing_rows, history_rows):
+    import decimal
+    from tests.brute import _is_object
+    from tests.brute_landing import distinct_rows
+    counts = {}
+
+    def add(rule, t, n=1):
+        counts[(rule, t)] = counts.get((rule, t), 0) + n
+
+    for r in distinct_rows([r for r in landing_rows if r["status"] == "SUCCESS"]):
+        if not _is_object(r["body"]):
+            add("unparseable_page", r["resource_type"])
+            continue
+        entries = parse(r["body"]).get("entry")
+        for e in entries if isinstance(entries, list) else []:
+            res = e.get("resource") if isinstance(e, dict) else None
+            if not isinstance(res, dict) or res.get("id") is None:
+                add("missing_id", r["resource_type"])
+            declared = res.get("resourceType") if isinstance(res, dict) else None
+            if declared != r["resource_type"]:
+                add("type_mismatch", r["resource_type"])
+    seen = {}
+    for r in history_rows:
+        if r["resource_id"] is None or r["version"] is None:
+            continue
+        k = (r["resource_type"], r["resource_id"], r["version"])
+        seen.setdefault(k, set()).add(tuple(sorted((c, str(v)) for c, v in r.items())))
+    dups = {(t, i) for (t, i, v), rows in seen.items() if len(rows) > 1}
+    for t, _ in dups:
+        add("duplicate_id", t)
+    cur = current_history([r for r in history_rows if r["resource_json"] is not None])
+    checks = {"Patient": [("birthDate", "date"), ("active", "boolean")],
+              "Observation": [("valueQuantity.value", "number"), ("effectiveDateTime", "instant")],
+              "Encounter": [("period.start", "instant"), ("period.end", "instant")],
+              "Condition": [("onsetDateTime", "instant"), ("recordedDate", "date")]}
+    patients = {"Patient/" + i for (t, i) in cur if t == "Patient"}
+
+    def raw(doc, dotted):
+        v = doc
+        for step in dotted.split("."):
+            if not isinstance(v, dict) or step not in v:
+                return None
+            v = v[step]
+        return v
+
+    def bad(v, kind):
+        if v is None:
+            return False
+        if kind == "boolean":
+            return not isinstance(v, bool)
+        if kind == "number":
+            return isinstance(v, bool) or not isinstance(v, (int, decimal.Decimal))
+        if not isinstance(v, str):
+            return True
+        if kind == "date":
+            import re
+            if not re.match(r"^\d{4}(-\d{2}(-\d{2})?)?$", v):
+                return True
+            try:
+                dt.date.fromisoformat(v + ("-01-01" if len(v) == 4 else "-01" if len(v) == 7 else ""))
+                return False
+            except ValueError:
+                return True
+        return instant(v) is None
+
+    for (t, i), r in cur.items():
+        doc = parse(r["resource_json"])
+        if any(bad(raw(doc, path), kind) for path, kind in checks.get(t, [])):
+            add("failed_cast", t)
+        if t != "Patient":
+            sub = doc.get("subject") if isinstance(doc, dict) else None
+            ref = sub.get("reference") if isinstance(sub, dict) else None
+            if ref is not None and (not isinstance(ref, str) or ref not in patients):
+                add("orphan_reference", t)
+    out = []
+    for rule in ("unparseable_page", "missing_id", "type_mismatch", "duplicate_id", "failed_cast", "orphan_reference"):
+        for t in TYPES:
+            if rule == "orphan_reference" and t == "Patient":
+                continue
+            out.append((rule, t, counts.get((rule, t), 0)))
+    return out
