@@ -1,0 +1,79 @@
+"""Small general operators used by the layer jobs and available to callers on their own."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from strata.config import STATUS_FAILED
+
+
+def _cols(cols) -> list[Column]:
+    return [F.col(c) if isinstance(c, str) else c for c in ([cols] if isinstance(cols, (str, Column)) else cols)]
+
+
+def drop_null_keys(df: DataFrame, key: str = "resource_id") -> DataFrame:
+    """Rows whose key is present; an empty string is a key like any other."""
+    return df.filter(F.col(key).isNotNull())
+
+
+def latest_per_key(df: DataFrame, key, order_by) -> DataFrame:
+    """The first row per key in the given order (descending columns for 'latest').  Planned
+    as a per-partition top-1 before the shuffle and a final top-1 after it."""
+    w = Window.partitionBy(*_cols(key)).orderBy(*_cols(order_by))
+    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+
+
+def preview(df: DataFrame, order_by, n: int = 5) -> DataFrame:
+    """The first n rows in a stated order, so a preview is the same every time."""
+    return df.orderBy(*_cols(order_by)).limit(n)
+
+
+def stamp_versions(df: DataFrame, as_of) -> DataFrame:
+    """Open a version: valid from ``as_of``, no end yet, current."""
+    at = F.lit(as_of).cast("timestamp") if not isinstance(as_of, Column) else as_of
+    return df.withColumns({"valid_from": at, "valid_to": F.lit(None).cast("timestamp"),
+                           "is_current": F.lit(True)})
+
+
+def filter_audit(audit: DataFrame, status: str, resource_type: str | None = None) -> DataFrame:
+    """Audit rows of one status, optionally of one type."""
+    cond = F.col("status") == status
+    if resource_type is not None:
+        cond = cond & (F.col("resource_type") == resource_type)
+    return audit.filter(cond)
+
+
+def read_layer(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
+    """A written table of one layer (raw, history, current, reports) under a work folder."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{layer}/{name.lower()}")
+
+
+class RunFailed(RuntimeError):
+    """A run whose checks found failures; raised only after its audit rows were written."""
+
+
+def raise_on_failures(summary: DataFrame, column: str = "failed_slices", what: str = "slice(s) failed") -> int:
+    """Fail the run when any row of a small per-run summary reports failures."""
+    failed = summary.agg(F.sum(column)).first()[0] or 0
+    if failed:
+        raise RunFailed(f"{failed} {what}")
+    return 0
+
+
+def raise_on_invalid_rows(violations: DataFrame) -> int:
+    """Fail the run when the landing-row validation returned any row."""
+    bad = violations.count()
+    if bad:
+        raise RunFailed(f"{bad} landing row(s) break the landing contract")
+    return 0
+
+
+def failures_only(landing: DataFrame) -> DataFrame:
+    return filter_audit(landing, STATUS_FAILED)
+
+
+def utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

@@ -1,0 +1,38 @@
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from strata.operators import common
+
+
+def test_latest_per_key_and_preview(spark):
+    df = spark.createDataFrame([("a", 1, "x"), ("a", 3, "y"), ("b", 2, "z"), (None, 9, "n")], "k string, t int, v string")
+    got = {r.k: r.v for r in common.latest_per_key(df, "k", [F.col("t").desc()]).collect()}
+    assert got == {"a": "y", "b": "z", None: "n"}
+    assert [r.t for r in common.preview(df, "t", 2).collect()] == [1, 2]
+
+
+def test_drop_null_keys_keeps_empty(spark):
+    df = spark.createDataFrame([("",), (None,), ("P1",)], "resource_id string")
+    assert sorted(r.resource_id for r in common.drop_null_keys(df).collect()) == ["", "P1"]
+
+
+def test_stamp_versions(spark):
+    df = common.stamp_versions(spark.createDataFrame([("a",)], "k string"), dt.datetime(2024, 1, 4))
+    r = df.first()
+    assert r.valid_from == dt.datetime(2024, 1, 4) and r.valid_to is None and r.is_current
+
+
+def test_raise_on_failures(spark):
+    ok = spark.createDataFrame([(1, 0)], "run_id bigint, failed_slices bigint")
+    assert common.raise_on_failures(ok) == 0
+    bad = spark.createDataFrame([(1, 0), (2, 2)], "run_id bigint, failed_slices bigint")
+    with pytest.raises(common.RunFailed, match="2 slice"):
+        common.raise_on_failures(bad)
+
+
+def test_filter_audit(spark):
+    df = spark.createDataFrame([("Patient", "FAILED"), ("Patient", "failed"), ("Encounter", "FAILED")],
+                               "resource_type string, status string")
+    assert common.filter_audit(df, "FAILED", "Patient").count() == 1
