@@ -134,3 +134,28 @@ def history_replay_from_landing(spark: SparkSession, root: str) -> DataFrame:
     appended = spark.read.schema(HISTORY_SCHEMA).parquet(store).select(*hist.STORED_COLUMNS)
     combined = history.select(*hist.STORED_COLUMNS).unionByName(appended)
     return hist.with_validity(combined, with_json=True).select(*hist.VERSION_COLUMNS)
+
+
+QUARANTINE_KEY = ["resource_type", "batch_date", "page_number", "extraction_timestamp", "source_file", "entry_pos"]
+
+
+def load_without_quarantined(spark: SparkSession, landing: DataFrame, store: HistoryStore, quarantine_table: str,
+                             as_of: str = LOAD_AS_OF) -> dict:
+    """Write the pages and entries that cannot be loaded to their own table, then load the
+    remaining records into the history.  Returns the counts of both."""
+    from strata.operators import landing as land
+    quarantined = sinks.overwrite_table(land.quarantine_bad_entries(landing), quarantine_table)
+    bad = spark.read.parquet(quarantine_table).select(*QUARANTINE_KEY)
+    records = bundles.landed_records(landing)
+    good = records.join(bad.filter(F.col("entry_pos").isNotNull()), QUARANTINE_KEY, "left_anti")
+    inserted = store.append(hist.new_history_versions(store.read(), good, as_of))
+    return {"quarantined": quarantined, "inserted": inserted}
+
+
+def quarantine_bad_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Set aside unloadable pages and entries in a table of their own, load the rest into a
+    history store, and return the quarantine table."""
+    work = new_work_dir(spark, "quarantine")
+    store = HistoryStore(spark, f"{work}/history", [table_path(root, "resource_history")])
+    load_without_quarantined(spark, read_landing(spark, root), store, f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/quarantine")

@@ -80,3 +80,17 @@ def test_replay_matches_loads_one_at_a_time(spark, folder):
     assert normalise(spark_rows(new.select("resource_type", "resource_id", "version", "record_hash",
                                            "valid_from"))) == normalise(
         (r["resource_type"], r["resource_id"], r["version"], r["record_hash"], r["valid_from"]) for r in want)
+
+
+def test_quarantine_then_load_skips_bad_entries(spark, sf01):
+    from tests import brute_landing
+    from tests import brute as model
+    rows = model.read_rows(os.path.join(sf01, "landing_pages.parquet"))
+    out = refresh.quarantine_bad_entries(spark, sf01)
+    assert normalise(spark_rows(out)) == normalise(brute_landing.quarantine_bad_entries(rows))
+    work = new_work_dir(spark, "quarantine-test")
+    store = HistoryStore(spark, f"{work}/history", [table_path(sf01, "resource_history")])
+    counts = refresh.load_without_quarantined(spark, read_landing(spark, sf01), store, f"{work}/q")
+    assert counts["quarantined"] == out.count()
+    assert store.read().count() == read_history(spark, sf01).count() + counts["inserted"]
+    assert counts["inserted"] > 0
