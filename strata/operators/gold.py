@@ -88,31 +88,56 @@ def display_name():
         F.concat_ws(" ", "given_name", "family_name"))
 
 
-def enrich_with_parent(children: DataFrame, parents: DataFrame, key: str = "patient_ref") -> DataFrame:
+def hot_keys(children: DataFrame, key: str = "patient_ref", share: float = 0.01) -> DataFrame:
+    """Non-null keys holding at least ``share`` of the children's rows.  At most 1 / share
+    keys can qualify, so the result is small by construction and safe to broadcast."""
+    counts = children.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = children.select(F.count(F.lit(1))).scalar()
+    return counts.filter(F.col("_n") >= F.lit(share) * total).select(key)
+
+
+def enrich_with_parent(children: DataFrame, parents: DataFrame, key: str = "patient_ref",
+                       hot_share: float | None = None) -> DataFrame:
     """Left join of children to one parent row per key.  Every child row survives once; a null
-    or unmatched reference keeps its row with null parent columns."""
+    or unmatched reference keeps its row with null parent columns.
+
+    Null keys never match, so those rows skip the join.  With ``hot_share`` (for children
+    read from a written table, which is cheap to scan twice) keys holding at least that
+    share of the rows are joined map-side against their few parent rows, broadcast, and only
+    the remaining keys go through the shuffle join; without it AQE splits a skewed key's
+    partition at run time."""
     extra = [c for c in parents.columns if c != key]
     nulls = children.filter(F.col(key).isNull()).select(
         *children.columns, *[F.lit(None).cast(parents.schema[c].dataType).alias(c) for c in extra])
-    matched = children.filter(F.col(key).isNotNull()).join(parents, key, "left").select(*children.columns, *extra)
-    return matched.unionByName(nulls)
-
-
-def encounter_detail(encounters: DataFrame, patients: DataFrame) -> DataFrame:
+    keyed = children.filter(F.col(key).isNotNull())
+    if hot_share is None:
+        matched = keyed.join(parents, key, "left").select(*children.columns, *extra)
+        return matched.unionByName(nulls)
+    hot = F.broadcast(hot_keys(children, key, hot_share).withColumn("_hot", F.lit(True)))
+    flagged = keyed.join(hot, key, "left")
+    hot_parents = F.broadcast(parents.join(hot.select(key), key, "left_semi"))
+    hot_rows = flagged.filter(F.col("_hot")).drop("_hot").join(hot_parents, key, "left")
+    cold_rows = flagged.filter(F.col("_hot").isNull()).drop("_hot").join(parents, key, "left")
+    return (hot_rows.select(*children.columns, *extra)
+            .unionByName(cold_rows.select(*children.columns, *extra))
+            .unionByName(nulls))
+
+
+def encounter_detail(encounters: DataFrame, patients: DataFrame, hot_share: float | None = None) -> DataFrame:
     """One row per current encounter with the referenced patient's names and gender."""
     enriched = enrich_with_parent(
         encounters.select("resource_id", "status", "class_code", "period_start", "period_end", "patient_ref"),
-        patient_keys(patients))
+        patient_keys(patients), hot_share=hot_share)
     return enriched.select(F.col("resource_id").alias("encounter_id"), "status", "class_code", "period_start",
                            "period_end", "patient_ref", "family_name", "given_name", "gender")
 
 
-def condition_by_patient(conditions: DataFrame, patients: DataFrame) -> DataFrame:
+def condition_by_patient(conditions: DataFrame, patients: DataFrame, hot_share: float | None = None) -> DataFrame:
     """One row per current condition, any status, with the referenced patient's names."""
     enriched = enrich_with_parent(
         conditions.select("resource_id", "patient_ref", "code_text", "clinical_status", "onset_datetime",
                           "recorded_date"),
-        patient_keys(patients, ("family_name", "given_name")))
+        patient_keys(patients, ("family_name", "given_name")), hot_share=hot_share)
     return enriched.select(F.col("resource_id").alias("condition_id"), "patient_ref", "family_name", "given_name",
                            "code_text", "clinical_status", "onset_datetime", "recorded_date")
 

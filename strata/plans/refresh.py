@@ -20,6 +20,8 @@ from strata.sources.tables import (HISTORY_SCHEMA, LANDING_SCHEMA, read_history,
                                    table_path)
 
 LOAD_AS_OF = "2024-04-01T00:00:00Z"
+# Share of a report's child rows above which a patient reference is joined map-side.
+HOT_SHARE = 0.01
 AUDIT_SPLIT_DAY = "2024-02-01"
 
 
@@ -90,8 +92,8 @@ def refresh(spark: SparkSession, landing: DataFrame, store: HistoryStore, work_d
     reports = {
         "patient_summary": gold.patient_summary(cur["Patient"], cur["Encounter"], cur["Observation"],
                                                 cur["Condition"]),
-        "encounter_detail": gold.encounter_detail(cur["Encounter"], cur["Patient"]),
-        "condition_by_patient": gold.condition_by_patient(cur["Condition"], cur["Patient"]),
+        "encounter_detail": gold.encounter_detail(cur["Encounter"], cur["Patient"], hot_share=HOT_SHARE),
+        "condition_by_patient": gold.condition_by_patient(cur["Condition"], cur["Patient"], hot_share=HOT_SHARE),
     }
     for name, df in reports.items():
         tables[name] = f"{work_dir}/{name}"

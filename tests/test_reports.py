@@ -32,3 +32,16 @@ def test_report_matches_sql_on_odd_rows(spark, name, job, sql):
     import os
     root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_matches(job(spark, root), sql, root)
+
+
+def test_hot_reference_split_gives_same_detail_rows(spark, sf01):
+    from strata.operators import gold, silver
+    from strata.sources.tables import read_history
+    from tests.oracle import normalise, spark_rows
+    t = silver.silver_tables(read_history(spark, sf01))
+    plain = gold.encounter_detail(t["Encounter"], t["Patient"])
+    split = gold.encounter_detail(t["Encounter"], t["Patient"], hot_share=0.01)
+    assert gold.hot_keys(t["Encounter"], share=0.01).count() > 0
+    assert normalise(spark_rows(split)) == normalise(spark_rows(plain))
+    cond = gold.condition_by_patient(t["Condition"], t["Patient"], hot_share=0.01)
+    assert normalise(spark_rows(cond)) == normalise(spark_rows(gold.condition_by_patient(t["Condition"], t["Patient"])))
