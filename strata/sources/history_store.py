@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import history as hist
-from strata.sources.sinks import path_exists, write_counted
+from strata.sources.sinks import path_exists, write_counted, write_observed
 from strata.sources.tables import HISTORY_SCHEMA
 
 
@@ -42,10 +42,12 @@ class HistoryStore:
 
     def load(self, records: DataFrame, as_of) -> dict:
         """One load: merge records into the history and append only the new versions.
-        Returns the versions inserted and the versions the load superseded."""
+
+        Returns the versions inserted and the versions the load superseded, both observed
+        while the new versions are written.  Every new version but a key's last supersedes
+        the one before it, and so does the first of a key that had a current version; a
+        key new to the history starts at version 1.  So superseded = inserted - new keys."""
         new = hist.new_history_versions(self.read(), records, as_of)
-        inserted = self.append(new)
-        superseded = 0
-        if inserted:
-            superseded = hist.with_validity(self.read()).filter(F.col("valid_to") == hist._ts(as_of)).count()
-        return {"inserted": inserted, "superseded": superseded}
+        m = write_observed(new.select(*hist.STORED_COLUMNS), self.append_path, "append", ("resource_type",),
+                           {"new_keys": F.count_if(F.col("version") == 1)})
+        return {"inserted": m["rows"], "superseded": m["rows"] - m["new_keys"]}

@@ -20,15 +20,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def write_counted(df: DataFrame, path: str, mode: str, partition_by=()) -> int:
-    """Write and return the number of rows written, observed during the write itself."""
+def write_observed(df: DataFrame, path: str, mode: str, partition_by=(), metrics=None) -> dict:
+    """Write and return metrics observed during the write itself (no second pass): the row
+    count under ``rows`` plus any named aggregate expressions given in ``metrics``."""
     obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    exprs = [F.count(F.lit(1)).alias("rows")] + [e.alias(n) for n, e in (metrics or {}).items()]
+    observed = df.observe(obs, *exprs)
     writer = observed.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(obs.get["rows"])
+    return {k: (int(v) if v is not None else 0) for k, v in obs.get.items()}
+
+
+def write_counted(df: DataFrame, path: str, mode: str, partition_by=()) -> int:
+    """Write and return the number of rows written, observed during the write itself."""
+    return write_observed(df, path, mode, partition_by)["rows"]
 
 
 def land_raw(pages: DataFrame, path: str) -> int:

@@ -53,6 +53,10 @@ def test_history_store_load_reports_counts(spark, sf01):
     records = bundles.landed_records(read_landing(spark, sf01))
     first = store.load(records, "2024-04-01T00:00:00Z")
     assert first["inserted"] > 0 and first["superseded"] > 0
+    metrics = hist.merge_metrics(hist.scd2_merge(read_history(spark, sf01), records, "2024-04-01T00:00:00Z"),
+                                 "2024-04-01T00:00:00Z").collect()
+    assert first["inserted"] == sum(r.inserted for r in metrics)
+    assert first["superseded"] == sum(r.expired for r in metrics)
     second = store.load(records, "2024-04-02T00:00:00Z")
     assert second == {"inserted": 0, "superseded": 0}
 
