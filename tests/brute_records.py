@@ -427,3 +427,37 @@ def quality_report(landing_rows, history_rows):
                 continue
             out.append((rule, t, counts.get((rule, t), 0)))
     return out
+
+
+OBS_PATHS = (("status", "status"), ("code_text", "code.text"), ("patient_ref", "subject.reference"),
+             ("encounter_ref", "encounter.reference"), ("value_quantity", "valueQuantity.value"),
+             ("value_unit", "valueQuantity.unit"), ("effective_datetime", "effectiveDateTime"))
+
+
+def current_observations(history_rows, recs):
+    cur = current_history([r for r in history_rows if r["resource_json"] is not None])
+    best = {}
+    for (t, rid), r in cur.items():
+        if t == "Observation":
+            st = instant(r["fhir_last_updated"]) or _naive(r["extraction_timestamp"])
+            best[rid] = ((st, _naive(r["extraction_timestamp"]), r["record_hash"]), r["resource_json"])
+    for r in recs:
+        if r["resource_type"] != "Observation":
+            continue
+        k = (r["source_time"], r["extraction_timestamp"], r["record_hash"])
+        if r["resource_id"] not in best or k > best[r["resource_id"]][0]:
+            best[r["resource_id"]] = (k, r["resource_json"])
+    out = []
+    for rid, (k, text) in best.items():
+        doc = parse(text)
+        out.append((rid, *[_field(doc, p) for _, p in OBS_PATHS], k[2]))
+    return out
+
+
+def first_extractions(recs):
+    out = {}
+    for r in recs:
+        k = (r["resource_type"], r["resource_id"], r["record_hash"])
+        if k not in out or r["extraction_timestamp"] < out[k][0]:
+            out[k] = (r["extraction_timestamp"], r["fhir_last_updated"])
+    return [(*k, *v) for k, v in out.items()]
