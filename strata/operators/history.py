@@ -208,3 +208,26 @@ def daily_change_counts(history: DataFrame) -> DataFrame:
         F.count_if(F.col("version") == 1).cast("bigint").alias("new_records"),
         F.count_if(F.col("version") > 1).cast("bigint").alias("new_versions"),
         F.countDistinct("resource_id").cast("bigint").alias("keys"))
+
+
+def version_audit(history: DataFrame) -> DataFrame:
+    """Keys whose stored versions break the history's own rules: numbering that does not run
+    1..n, two different rows claiming one version, or a version loaded before the one it
+    follows.  Rows are compared on small columns and the JSON's hash."""
+    h = history.filter(F.col("resource_id").isNotNull() & F.col("version").isNotNull())
+    row = F.struct(*[F.col(c) for c in h.columns if c != "resource_json"], F.sha2("resource_json", 256))
+    per_version = h.groupBy(*KEY, "version").agg(F.count_distinct(row).alias("_rows"),
+                                                F.min("valid_from").alias("_first"),
+                                                F.max("valid_from").alias("_last"))
+    w = _by_key().orderBy("version")
+    ordered = per_version.withColumn("_prev_last", F.lag("_last").over(w))
+    per_key = ordered.groupBy(*KEY).agg(
+        F.count(F.lit(1)).cast("bigint").alias("versions"),
+        F.min("version").alias("first_version"), F.max("version").alias("last_version"),
+        F.count_if(F.col("_rows") > 1).cast("bigint").alias("conflicting_versions"),
+        F.count_if(F.col("_first") < F.col("_prev_last")).cast("bigint").alias("out_of_order"))
+    out = per_key.withColumn("missing_versions", (F.col("last_version") - F.col("versions")).cast("bigint"))
+    bad = ((F.col("first_version") != 1) | (F.col("missing_versions") > 0) | (F.col("conflicting_versions") > 0)
+           | (F.col("out_of_order") > 0))
+    return out.filter(bad).select(*KEY, "versions", "first_version", "last_version", "missing_versions",
+                                  "conflicting_versions", "out_of_order")

@@ -56,6 +56,11 @@ def preview_history(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 PATIENT_FIELDS = ("family_name", "given_name", "gender", "birth_date", "active")
 
 
+def version_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Stored keys whose versions are misnumbered, conflicting or loaded out of order."""
+    return hist.version_audit(read_history(spark, root))
+
+
 def patient_attribute_changes(spark: SparkSession, root: str) -> DataFrame:
     """For each new patient version, the reported fields that changed from the version
     before, and whether only metadata changed."""

@@ -166,6 +166,11 @@ def approx_top_subjects(spark: SparkSession, root: str) -> DataFrame:
     return rec.heavy_subjects(landed_records(spark, root), 0.01)
 
 
+def record_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per type and requested day, how long after their last update landed records were fetched."""
+    return rec.record_freshness(landed_records(spark, root))
+
+
 def extraction_grid(spark: SparkSession, root: str) -> DataFrame:
     """Each requested run expanded into its (type, day) slices."""
     return grid.extraction_grid(read_job_runs(spark, root)).drop("started_at")

@@ -461,3 +461,44 @@ def first_extractions(recs):
         if k not in out or r["extraction_timestamp"] < out[k][0]:
             out[k] = (r["extraction_timestamp"], r["fhir_last_updated"])
     return [(*k, *v) for k, v in out.items()]
+
+
+def record_freshness(recs):
+    out = {}
+    for r in recs:
+        lag = (r["extraction_timestamp"] - r["source_time"]).total_seconds()
+        s = out.setdefault((r["resource_type"], r["batch_date"]), [])
+        s.append(lag)
+    return [(*k, len(v), min(v), sum(v) / len(v), max(v)) for k, v in out.items()]
+
+
+def version_audit(history_rows):
+    rows = {}
+    for r in history_rows:
+        if r["resource_id"] is None or r["version"] is None:
+            continue
+        ident = tuple(sorted((c, str(v)) for c, v in r.items()))
+        rows.setdefault((r["resource_type"], r["resource_id"]), {}).setdefault(r["version"], {})[ident] = r
+    out = []
+    for key, versions in rows.items():
+        nums = sorted(versions)
+        conflicting = sum(len(v) > 1 for v in versions.values())
+        out_of_order = 0
+        for a, b in zip(nums, nums[1:]):
+            last_a = max(_naive(r["valid_from"]) for r in versions[a].values())
+            first_b = min(_naive(r["valid_from"]) for r in versions[b].values())
+            out_of_order += first_b < last_a
+        missing = nums[-1] - len(nums)
+        if nums[0] != 1 or missing > 0 or conflicting > 0 or out_of_order > 0:
+            out.append((*key, len(nums), nums[0], nums[-1], missing, conflicting, out_of_order))
+    return out
+
+
+def unknown_type_requests(runs):
+    out = []
+    for r in runs:
+        items = [x.strip() for x in (r["resource_type"] or "").split(",")]
+        rejected = [x for x in items if x != "" and x not in TYPES]
+        if rejected:
+            out.append((r["run_id"], r["resource_type"], rejected))
+    return out

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import math
 import os
 
 import duckdb
@@ -20,6 +21,22 @@ def duck_rows(sql: str, root: str) -> list[tuple]:
     return con.execute(sql).fetchall()
 
 
+class Approx(float):
+    """A float that equals another within a relative 1e-9, so sums taken in another order
+    still compare equal; its text (used for sorting) keeps six significant digits."""
+
+    def __eq__(self, other):
+        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-9)
+
+    def __ne__(self, other):
+        return not self.__eq__(other)
+
+    __hash__ = float.__hash__
+
+    def __repr__(self):
+        return f"{float(self):.6g}"
+
+
 def _norm(v):
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
@@ -30,7 +47,7 @@ def _norm(v):
     if isinstance(v, decimal.Decimal):
         v = float(v)
     if isinstance(v, float):
-        return round(v, 6)
+        return Approx(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
