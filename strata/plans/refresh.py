@@ -62,7 +62,7 @@ def overwrite_current_table(spark: SparkSession, root: str) -> DataFrame:
     placeholder = spark.range(3).select(F.col("id").cast("string").alias("a"), F.lit("x").alias("b"),
                                         F.lit("y").alias("c"))
     sinks.overwrite_table(placeholder, table)
-    patients = silver.silver_table(read_history(spark, root), "Patient")
+    patients = silver.silver_table(read_history(spark, root), "Patient", json_first=False)
     sinks.overwrite_table(patients, table)
     return spark.read.parquet(table)
 

@@ -21,22 +21,22 @@ def current_tables(history: DataFrame) -> dict[str, DataFrame]:
 
 def silver_patient(spark: SparkSession, root: str) -> DataFrame:
     """Current patients: names, gender, birth date and active flag as text, with lineage."""
-    return silver.silver_table(read_history(spark, root), "Patient")
+    return silver.silver_table(read_history(spark, root), "Patient", json_first=False)
 
 
 def silver_encounter(spark: SparkSession, root: str) -> DataFrame:
     """Current encounters: status, class, patient reference and period as text, with lineage."""
-    return silver.silver_table(read_history(spark, root), "Encounter")
+    return silver.silver_table(read_history(spark, root), "Encounter", json_first=False)
 
 
 def silver_observation(spark: SparkSession, root: str) -> DataFrame:
     """Current observations: status, code, references, quantity and time as text, with lineage."""
-    return silver.silver_table(read_history(spark, root), "Observation")
+    return silver.silver_table(read_history(spark, root), "Observation", json_first=False)
 
 
 def silver_condition(spark: SparkSession, root: str) -> DataFrame:
     """Current conditions: clinical status, code, patient reference and dates as text, with lineage."""
-    return silver.silver_table(read_history(spark, root), "Condition")
+    return silver.silver_table(read_history(spark, root), "Condition", json_first=False)
 
 
 CHILD_TYPES = ("Encounter", "Observation", "Condition")
@@ -160,10 +160,20 @@ FROM c LEFT JOIN p ON p.ref = c.patient_ref
 """
 
 
+# Current-record tables choose the highest version first and then drop it when it has no JSON.
+CURRENT_THEN_JSON_SQL = """
+WITH h AS (SELECT DISTINCT * FROM resource_history WHERE resource_id IS NOT NULL AND version IS NOT NULL),
+top AS (SELECT * FROM h QUALIFY row_number() OVER (PARTITION BY resource_type, resource_id
+        ORDER BY version DESC, valid_from DESC, extraction_timestamp DESC, record_hash DESC NULLS LAST,
+                 resource_json DESC NULLS LAST) = 1),
+cur AS (SELECT * FROM top WHERE resource_json IS NOT NULL)
+"""
+
+
 def _silver_sql(resource_type: str) -> str:
     fields = ",\n       ".join(f"json_extract_string(resource_json, '{path}') AS {name}"
                                for name, path in silver.FIELD_MAP[resource_type])
-    return CURRENT_RECORDS_SQL + f"""
+    return CURRENT_THEN_JSON_SQL + f"""
 SELECT resource_id,
        {fields},
        fhir_last_updated, extraction_timestamp, api_url_or_params, valid_from, record_hash
