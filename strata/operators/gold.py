@@ -101,18 +101,22 @@ def enrich_with_parent(children: DataFrame, parents: DataFrame, key: str = "pati
     """Left join of children to one parent row per key.  Every child row survives once; a null
     or unmatched reference keeps its row with null parent columns.
 
-    Null keys never match, so those rows skip the join.  With ``hot_share`` (for children
+    Null keys never match, so they are spread rather than sent to one task.  With ``hot_share`` (for children
     read from a written table, which is cheap to scan twice) keys holding at least that
     share of the rows are joined map-side against their few parent rows, broadcast, and only
     the remaining keys go through the shuffle join; without it AQE splits a skewed key's
     partition at run time."""
     extra = [c for c in parents.columns if c != key]
+    if hot_share is None:
+        # One join.  A null key is replaced by a per-row value that no parent has, so those
+        # rows keep their row, spread over the tasks instead of meeting in one.
+        spread = F.concat(F.lit("\u0000"), F.xxhash64(*children.columns).cast("string"))
+        left = children.withColumn("_jk", F.coalesce(F.col(key), spread))
+        right = parents.withColumnRenamed(key, "_jk")
+        return left.join(right, "_jk", "left").select(*children.columns, *extra)
     nulls = children.filter(F.col(key).isNull()).select(
         *children.columns, *[F.lit(None).cast(parents.schema[c].dataType).alias(c) for c in extra])
     keyed = children.filter(F.col(key).isNotNull())
-    if hot_share is None:
-        matched = keyed.join(parents, key, "left").select(*children.columns, *extra)
-        return matched.unionByName(nulls)
     hot = F.broadcast(hot_keys(children, key, hot_share).withColumn("_hot", F.lit(True)))
     flagged = keyed.join(hot, key, "left")
     hot_parents = F.broadcast(parents.join(hot.select(key), key, "left_semi"))
