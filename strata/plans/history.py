@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.config import FIELD_MAP, PAGE_SIZE
 from strata.functions import json_field, json_number, source_time, utc_date
-from strata.operators import bundles, gold, grid, history as hist, quality, silver
-from strata.operators.ranking import position_within
+from strata.operators import bundles, gold, grid, history as hist, paging, quality, silver
 from strata.sources.tables import read_history, read_job_runs, read_landing
 
 LOAD_AS_OF = "2024-04-01T00:00:00Z"
@@ -184,13 +183,10 @@ def assign_pages(spark: SparkSession, root: str, page_size: int = PAGE_SIZE) ->
     rows = cur.select("resource_type", "resource_id",
                       source_time("fhir_last_updated", "extraction_timestamp").alias("_st"))
     rows = rows.withColumn("batch_date", utc_date("_st"))
-    placed = position_within(rows, ["resource_type", "batch_date"], ["_st", "resource_id"])
-    paged = placed.withColumn("page_number", (F.floor(F.col("position") / page_size) + 1).cast("int"))
-    pages = paged.groupBy("resource_type", "batch_date", "page_number").agg(
-        F.count(F.lit(1)).cast("int").alias("record_count"),
-        F.sort_array(F.collect_list(F.struct("position", "resource_id"))).alias("_ids"))
+    paged = paging.assign_pages(rows, ["resource_type", "batch_date"], ["_st", "resource_id"], page_size)
+    pages = paging.page_members(paged, ["resource_type", "batch_date"], ["resource_id"])
     return pages.select("resource_type", "batch_date", "page_number", "record_count",
-                        F.transform("_ids", lambda x: x["resource_id"]).alias("resource_ids"))
+                        F.transform("members", lambda x: x["resource_id"]).alias("resource_ids"))
 
 
 # ---------------------------------------------------------------------------------------
