@@ -193,31 +193,31 @@ def assign_pages(spark: SparkSession, root: str, page_size: int = PAGE_SIZE) ->
 # Loads of the landed pages into the history
 
 
-def load_inputs(spark: SparkSession, root: str):
+def _load_inputs(spark: SparkSession, root: str):
     return read_history(spark, root), bundles.landed_records(read_landing(spark, root))
 
 
 def bronze_history_load(spark: SparkSession, root: str, as_of: str = LOAD_AS_OF) -> DataFrame:
     """History after merging every landed record as one load: all versions with validity."""
-    history, records = load_inputs(spark, root)
+    history, records = _load_inputs(spark, root)
     return hist.scd2_merge(history, records, as_of)
 
 
 def changed_keys(spark: SparkSession, root: str) -> DataFrame:
     """Landed keys whose content differs from their current stored version."""
-    history, records = load_inputs(spark, root)
+    history, records = _load_inputs(spark, root)
     return hist.changed_keys(records, hist.current_versions(history))
 
 
 def new_versions(spark: SparkSession, root: str) -> DataFrame:
     """Distinct landed contents that are not the current stored version of their key."""
-    history, records = load_inputs(spark, root)
+    history, records = _load_inputs(spark, root)
     return hist.new_versions(records, hist.current_versions(history))
 
 
 def expire_versions(spark: SparkSession, root: str, as_of: str = LOAD_AS_OF) -> DataFrame:
     """Stored versions with the current version of every changed key closed at ``as_of``."""
-    history, records = load_inputs(spark, root)
+    history, records = _load_inputs(spark, root)
     changed = hist.changed_keys(records, hist.current_versions(history))
     closed = hist.expire_versions(hist.with_validity(history), changed, as_of)
     return closed.select("resource_type", "resource_id", "version", "record_hash", "valid_to", "is_current")
