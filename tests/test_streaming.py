@@ -70,3 +70,41 @@ def test_current_observations_never_go_back(spark, sf01):
                                            read_history(spark, sf01), f"{work}/obs", f"{work}/checkpoint")
     single = streams.stream_silver_observation(spark, sf01)
     assert normalise(spark_rows(out)) == normalise(spark_rows(single))
+
+
+def _land_days(spark, root, folder, days_from, days_to):
+    rows = read_landing(spark, root).withColumn("_d", F.to_date("extraction_timestamp"))
+    days = [r[0] for r in rows.select("_d").distinct().orderBy("_d").collect()][days_from:days_to]
+    for d in days:
+        rows.filter(F.col("_d") == d).drop("_d").coalesce(1).write.parquet(f"{folder}/part-{d.isoformat()}")
+        time.sleep(0.01)
+
+
+def test_restart_after_new_files_neither_loses_nor_repeats(spark, sf01):
+    work = new_work_dir(spark, "restart")
+    half = 20
+    _land_days(spark, sf01, f"{work}/landing", 0, half)
+    stream = stream_landing(spark, f"{work}/landing", files_per_trigger=2)
+    ingest.stream_history_ingest(spark, stream, read_history(spark, sf01), f"{work}/history", f"{work}/cp")
+    ingest.stream_audit_monitor(spark, stream_landing(spark, f"{work}/landing", files_per_trigger=2),
+                                f"{work}/monitor", f"{work}/cp-monitor")
+    _land_days(spark, sf01, f"{work}/landing", half, None)
+    out = ingest.stream_history_ingest(spark, stream_landing(spark, f"{work}/landing", files_per_trigger=2),
+                                       read_history(spark, sf01), f"{work}/history", f"{work}/cp")
+    batch = history.bronze_history_load(spark, sf01).select(*KEYS)
+    assert normalise(spark_rows(out.select(*KEYS))) == normalise(spark_rows(batch))
+    monitor = ingest.stream_audit_monitor(spark, stream_landing(spark, f"{work}/landing", files_per_trigger=2),
+                                          f"{work}/monitor", f"{work}/cp-monitor")
+    assert normalise(spark_rows(monitor)) == normalise(spark_rows(ingest.audit_monitor(read_landing(spark, sf01))))
+
+
+def test_replayed_micro_batch_rewrites_its_own_output(spark, sf01):
+    work = new_work_dir(spark, "replay-batch")
+    writer = ingest.HistoryIngest(spark, read_history(spark, sf01), f"{work}/history")
+    batch = read_landing(spark, sf01)
+    writer(batch, 0)
+    first = writer.history().count()
+    writer(batch, 0)
+    assert writer.history().count() == first
+    writer(batch, 1)
+    assert writer.history().count() == first
