@@ -124,7 +124,12 @@ def stage_batch(records: DataFrame) -> DataFrame:
     return staged.select(*KEY, "record_hash", "_s.*")
 
 
-def _current_for_merge(history: DataFrame) -> DataFrame:
+def _current_for_merge(history: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Current versions of the keys a batch touches.  Restricting the stored history to the
+    batch's keys first (a semi-join, broadcast when the batch is small) means the per-key
+    window only shuffles the versions of those keys, not the whole history."""
+    if keys is not None:
+        history = history.join(keys, KEY, "left_semi")
     cur = current_versions(history)
     return cur.select(*KEY, F.col("version").alias("_cur_version"), F.col("record_hash").alias("_cur_hash"),
                       source_time("fhir_last_updated", "extraction_timestamp").alias("_cur_st"),
@@ -140,7 +145,7 @@ def new_history_versions(history: DataFrame, records: DataFrame, as_of) -> DataF
     the current version and stamped ``valid_from = as_of``.  Loading the same batch again
     therefore appends nothing."""
     staged = stage_batch(records)
-    cur = _current_for_merge(history)
+    cur = _current_for_merge(history, staged.select(*KEY).distinct())
     joined = staged.join(cur, KEY, "left")
     order = F.struct("source_time", "extraction_timestamp", "record_hash")
     after = F.col("_cur_version").isNull() | (order > F.struct("_cur_st", "_cur_ext", "_cur_hash"))
