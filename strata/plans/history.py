@@ -160,6 +160,23 @@ def reference_integrity(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.when(F.col("_hit"), F.col("_n")).otherwise(0)).cast("bigint").alias("matched"))
 
 
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    """Current encounters, observations and conditions whose subject reference names no
+    current patient exactly, with the reference's form."""
+    history = read_history(spark, root)
+    ref = F.col("patient_ref")
+    form = (F.when(ref.rlike(r"^Patient/[^/]+$"), "relative")
+            .when(ref.rlike(r"^Patient/[^/]+/_history/[^/]+$"), "versioned")
+            .when(ref.rlike(r"^https?://"), "absolute")
+            .otherwise("other"))
+    children = _current_children(history).filter(ref.isNotNull()).select("resource_type", "resource_id",
+                                                                          "patient_ref")
+    patients = silver.current_records(history, "Patient").select(
+        F.concat(F.lit("Patient/"), "resource_id").alias("patient_ref")).distinct()
+    return children.join(patients, "patient_ref", "left_anti").select(
+        "resource_type", "resource_id", "patient_ref", form.alias("ref_form"))
+
+
 def encounter_observation_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per current encounter, its current observations and their distinct codes."""
     history = read_history(spark, root)

@@ -166,6 +166,21 @@ def approx_top_subjects(spark: SparkSession, root: str) -> DataFrame:
     return rec.heavy_subjects(landed_records(spark, root), 0.01)
 
 
+def search_mode_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per requested type, declared entry type and search mode ('match', 'include',
+    'outcome'): how many entries the successful pages held.  Shows included records and
+    server messages that ride along in a type's pages."""
+    pages = bundles.successful_pages(read_landing(spark, root))
+    parsed = bundles.parse_pages(pages).select(
+        "resource_type", F.explode(F.try_variant_get("_doc", "$.entry", "array<variant>")).alias("_e"))
+    mix = parsed.select(
+        "resource_type",
+        F.try_variant_get("_e", "$.resource.resourceType", "string").alias("declared_type"),
+        F.try_variant_get("_e", "$.search.mode", "string").alias("search_mode"))
+    return mix.groupBy("resource_type", "declared_type", "search_mode").agg(
+        F.count(F.lit(1)).cast("bigint").alias("entries"))
+
+
 def record_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Per type and requested day, how long after their last update landed records were fetched."""
     return rec.record_freshness(landed_records(spark, root))

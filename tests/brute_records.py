@@ -502,3 +502,37 @@ def unknown_type_requests(runs):
         if rejected:
             out.append((r["run_id"], r["resource_type"], rejected))
     return out
+
+
+def search_mode_mix(landing_rows):
+    out = {}
+    for r in landing_rows:
+        if r["status"] != "SUCCESS":
+            continue
+        doc = parse(r["body"])
+        entries = doc.get("entry") if isinstance(doc, dict) else None
+        for e in entries if isinstance(entries, list) else []:
+            res = e.get("resource") if isinstance(e, dict) else None
+            search = e.get("search") if isinstance(e, dict) else None
+            k = (r["resource_type"], res.get("resourceType") if isinstance(res, dict) else None,
+                 search.get("mode") if isinstance(search, dict) else None)
+            out[k] = out.get(k, 0) + 1
+    return [(*k, n) for k, n in out.items()]
+
+
+def orphan_references(history_rows):
+    import re
+    cur = current_history([r for r in history_rows if r["resource_json"] is not None])
+    patients = {"Patient/" + i for (t, i) in cur if t == "Patient"}
+    out = []
+    for (t, i), r in cur.items():
+        if t not in ("Encounter", "Observation", "Condition"):
+            continue
+        ref = _field(parse(r["resource_json"]), "subject.reference")
+        if ref is None or ref in patients:
+            continue
+        form = ("relative" if re.match(r"^Patient/[^/]+$", ref) else "versioned"
+                if re.match(r"^Patient/[^/]+/_history/[^/]+$", ref) else "absolute"
+                if re.match(r"^https?://", ref) else "other")
+        out.append((t, i, ref, form))
+    return out
