@@ -22,7 +22,6 @@ from strata.sources.tables import (HISTORY_SCHEMA, LANDING_SCHEMA, read_history,
 LOAD_AS_OF = "2024-04-01T00:00:00Z"
 # Share of a report's child rows above which a patient reference is joined map-side.
 HOT_SHARE = 0.01
-AUDIT_SPLIT_DAY = "2024-02-01"
 
 
 def land_raw_partitioned(spark: SparkSession, root: str) -> DataFrame:
@@ -33,14 +32,10 @@ def land_raw_partitioned(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_landing_store(spark, store, LANDING_SCHEMA)
 
 
-def append_evolving_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Audit rows appended in two writes, the second adding the error column; older rows
-    read it as null."""
-    table = new_work_dir(spark, "audit")
-    rows = audit.audit_log(read_landing(spark, root))
-    early = F.col("batch_date") < F.lit(AUDIT_SPLIT_DAY).cast("date")
-    sinks.append_evolving(rows.filter(early).drop("error_message"), table)
-    sinks.append_evolving(rows.filter(~early), table)
+def append_audit_rows(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
+    """Append audit rows to an audit table whose earlier files may lack some of their columns,
+    and read the whole table back; older rows read a column they never had as null."""
+    sinks.append_evolving(rows, table)
     return sinks.read_evolving(spark, table).select(*audit.AUDIT_COLUMNS)
 
 
@@ -56,12 +51,9 @@ def create_or_append_history(spark: SparkSession, root: str, as_of: str = LOAD_A
     return spark.read.schema(HISTORY_SCHEMA).parquet(table).select(*hist.STORED_COLUMNS)
 
 
-def overwrite_current_table(spark: SparkSession, root: str) -> DataFrame:
-    """Replace a table holding rows of another schema with the current patients."""
-    table = new_work_dir(spark, "silver-patient")
-    placeholder = spark.range(3).select(F.col("id").cast("string").alias("a"), F.lit("x").alias("b"),
-                                        F.lit("y").alias("c"))
-    sinks.overwrite_table(placeholder, table)
+def replace_current_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Replace whatever a current-patient table holds - rows and schema - with the current
+    patients built from the stored history, and read it back."""
     patients = silver.silver_table(read_history(spark, root), "Patient", json_first=False)
     sinks.overwrite_table(patients, table)
     return spark.read.parquet(table)

@@ -44,10 +44,12 @@ def work_root(spark: SparkSession) -> str:
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).  A local-mode
     session with neither gets a new private folder, registered as its checkpoint folder.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")

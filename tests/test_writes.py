@@ -25,13 +25,24 @@ def test_landing_store_round_trip_and_append_only(spark, sf01):
     assert any(name.startswith("resource_type=") for name in os.listdir(store))
 
 
-def test_evolving_audit_keeps_every_row(spark, sf01):
-    out = refresh.append_evolving_audit(spark, sf01)
-    early = out.filter(F.col("batch_date") < "2024-02-01")
-    assert early.filter(F.col("error_message").isNotNull()).count() == 0
-    from strata.plans import landing
-    assert normalise(spark_rows(out.filter(F.col("batch_date") >= "2024-02-01"))) == normalise(
-        spark_rows(landing.audit_log(spark, sf01).filter(F.col("batch_date") >= "2024-02-01")))
+def test_audit_append_widens_schema(spark, sf01):
+    table = new_work_dir(spark, "audit-test")
+    from strata.operators import audit
+    rows = audit.audit_log(read_landing(spark, sf01))
+    # an older audit file, made up for the test: the same rows without the error column
+    sinks.append_evolving(rows.limit(5).drop("error_message"), table)
+    out = refresh.append_audit_rows(spark, rows, table)
+    assert out.count() == rows.count() + 5
+    assert out.filter(F.col("error_message").isNotNull()).count() == rows.filter(
+        F.col("error_message").isNotNull()).count()
+
+
+def test_replace_current_table(spark, sf01):
+    table = new_work_dir(spark, "replace-test")
+    # a table of another schema, made up for the test
+    spark.range(3).withColumnRenamed("id", "x").write.parquet(table)
+    out = refresh.replace_current_table(spark, sf01, table)
+    assert "x" not in out.columns and out.count() > 3
 
 
 def test_create_or_append_never_replaces(spark, sf01):
