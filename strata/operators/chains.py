@@ -79,7 +79,9 @@ def walk_chains(pages: DataFrame, group_cols: list[str]) -> DataFrame:
         F.coalesce(F.col("_end_dangling"), F.lit(False)).alias("dangling"))
 
     looping = nodes.select("nid", "succ").join(ranked.filter(F.col("end").isNull()).select("nid"), "nid",
-                                               "left_semi")
+                                               "left_semi").checkpoint(eager=True)
+    if looping.isEmpty():
+        return ended
     cycles = cycle_nodes(looping, rounds)
     sizes = cycles.groupBy("cycle_id").agg(F.count(F.lit(1)).alias("cycle_len"))
     cut = looping.join(cycles.select("nid", F.lit(True).alias("_on")), "nid", "left").select(
