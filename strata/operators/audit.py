@@ -93,9 +93,9 @@ def call_urls(landing: DataFrame) -> DataFrame:
 def ingestion_summary(landing: DataFrame, runs: DataFrame) -> DataFrame:
     """Per scheduled run: pages landed, types, days and failed slices, and whether it failed.
 
-    A landing row belongs to the latest scheduled run started at or before its extraction.
-    Runs are few (one a day), so each row finds its run through a range join on a small,
-    sorted run table: a run's start and the next run's start bound its rows."""
+    A landing row belongs to the latest scheduled run started at or before its extraction
+    (see ``assign_to_runs``).  Copies of a row that differ only in save time count once; they
+    are merged on small columns and the body hash before the rows are assigned."""
     distinct = distinct_landing(landing, ignore=("save_timestamp",))
     assigned = assign_to_runs(distinct, runs)
     return assigned.groupBy("run_id").agg(
@@ -107,7 +107,9 @@ def ingestion_summary(landing: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def scheduled_run_intervals(runs: DataFrame) -> DataFrame:
-    """Scheduled runs with the start of the next scheduled run (null for the last)."""
+    """Scheduled runs with the start of the next scheduled run (null for the last).  The run
+    table holds one row per requested run - a calendar, not data - so ordering it in one
+    task is cheap."""
     sched = runs.filter(F.col("run_kind") == "schedule").select("run_id", "started_at")
     w = Window.orderBy("started_at", "run_id")
     return sched.withColumn("_next_start", F.lead("started_at").over(w))
