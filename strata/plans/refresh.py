@@ -67,19 +67,24 @@ class RefreshResult:
 
 
 def refresh(spark: SparkSession, landing: DataFrame, store: HistoryStore, work_dir: str,
-            as_of: str = LOAD_AS_OF) -> RefreshResult:
-    """Raw to history to current tables to reports.  One load appends the new versions;
-    each current table and report is rebuilt from the written layer below it and replaced.
-    Row counts are observed during the writes."""
+            as_of: str = LOAD_AS_OF, types=None) -> RefreshResult:
+    """Raw to history to current tables to reports, for all types or the chosen ones.
+
+    One load appends the new versions of the chosen types; their current tables are rebuilt
+    from the history and replaced (a type's table is also built when it does not exist yet).
+    The reports always read all four current tables, refreshed or not.  Row counts are
+    observed during the writes."""
+    chosen = list(FIELD_MAP) if types is None else [t for t in FIELD_MAP if t in set(types)]
     counts: dict[str, int] = {}
     tables: dict[str, str] = {}
-    records = bundles.landed_records(landing)
+    records = bundles.landed_records(landing.filter(F.col("resource_type").isin(chosen)))
     counts["history_appended"] = store.append(hist.new_history_versions(store.read(), records, as_of))
     history = store.read()
     for t in FIELD_MAP:
         name = f"silver_{t.lower()}"
         tables[name] = f"{work_dir}/{name}"
-        counts[name] = sinks.overwrite_table(silver.silver_table(history, t), tables[name])
+        if t in chosen or not sinks.path_exists(spark, tables[name]):
+            counts[name] = sinks.overwrite_table(silver.silver_table(history, t), tables[name])
     cur = {t: spark.read.parquet(tables[f"silver_{t.lower()}"]) for t in FIELD_MAP}
     reports = {
         "patient_summary": gold.patient_summary(cur["Patient"], cur["Encounter"], cur["Observation"],

@@ -109,3 +109,14 @@ def test_quarantine_then_load_skips_bad_entries(spark, sf01):
     assert counts["quarantined"] == out.count()
     assert store.read().count() == read_history(spark, sf01).count() + counts["inserted"]
     assert counts["inserted"] > 0
+
+
+def test_refresh_of_chosen_types_keeps_other_tables(spark, sf01):
+    work = new_work_dir(spark, "refresh-types")
+    store = HistoryStore(spark, f"{work}/history", [table_path(sf01, "resource_history")])
+    full = refresh.refresh(spark, read_landing(spark, sf01), store, work)
+    enc_before = normalise(spark_rows(spark.read.parquet(full.tables["silver_encounter"])))
+    again = refresh.refresh(spark, read_landing(spark, sf01), store, work, "2024-04-02T00:00:00Z", types=["Patient"])
+    assert "silver_encounter" not in again.row_counts and again.row_counts["silver_patient"] > 0
+    assert again.row_counts["history_appended"] == 0
+    assert normalise(spark_rows(spark.read.parquet(again.tables["silver_encounter"]))) == enc_before
