@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from strata.config import STATUS_FAILED, STATUS_SUCCESS
 from strata.functions import call_url, content_hash, iso_timestamp, truncate_error
 from strata.operators.bundles import entry_count
+from strata.operators.common import broadcast_if_small
 
 IDENTITY = ["resource_type", "batch_date", "page_number", "api_url_or_params", "extraction_timestamp",
             "save_timestamp", "status", "error_message", "source_file"]
@@ -119,8 +120,9 @@ def assign_to_runs(rows: DataFrame, runs: DataFrame, ts: str = "extraction_times
     """Attach to each row the latest scheduled run started at or before ``ts``; rows before
     every run are dropped.
 
-    The run table holds one row per scheduled run, so its size is bounded by the calendar,
-    not by the data; it is broadcast.  Each run interval is expanded to the UTC days it
+    The run table holds one row per scheduled run, so its size follows the calendar, not the
+    data; it is broadcast when its row count is within the broadcast bound and joined by a
+    shuffle on the day otherwise.  Each run interval is expanded to the UTC days it
     touches, which turns the range lookup into an equi-join on the row's day followed by an
     interval check against the one or two runs of that day.  Rows after the last run's day
     belong to the last run."""
@@ -131,7 +133,7 @@ def assign_to_runs(rows: DataFrame, runs: DataFrame, ts: str = "extraction_times
     last_run = intervals.select(F.max_by("run_id", "started_at")).scalar()
     keyed = rows.withColumn("_day", F.to_date(ts))
     run_cols = days.select("run_id", F.col("started_at").alias("run_started_at"), "_next_start", "_day")
-    by_day = keyed.join(F.broadcast(run_cols), "_day", "inner").filter(
+    by_day = keyed.join(broadcast_if_small(run_cols), "_day", "inner").filter(
         (F.col(ts) >= F.col("run_started_at"))
         & (F.col("_next_start").isNull() | (F.col(ts) < F.col("_next_start"))))
     tail = (keyed.filter(F.col("_day") > F.to_date(last_start))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from strata.config import FIELD_MAP, PAGE_SIZE
 from strata.functions import json_field, json_number, source_time, utc_date
 from strata.operators import bundles, gold, grid, history as hist, paging, quality, silver
+from strata.operators.common import broadcast_if_small
 from strata.sources.tables import read_history, read_job_runs, read_landing
 
 LOAD_AS_OF = "2024-04-01T00:00:00Z"
@@ -256,7 +257,8 @@ def window_history_load(spark: SparkSession, root: str, as_of: str = LOAD_AS_OF)
         (F.col("run_kind") == "manual") & (F.trim("resource_type") == WINDOW_RUN_TYPES)
         & (F.trim("start_date") == WINDOW_RUN_START))
     scope = grid.extraction_grid(runs).select("resource_type", "batch_date").distinct()
-    landing = read_landing(spark, root).join(F.broadcast(scope), ["resource_type", "batch_date"], "left_semi")
+    landing = read_landing(spark, root).join(broadcast_if_small(scope), ["resource_type", "batch_date"],
+                                             "left_semi")
     new = hist.new_history_versions(read_history(spark, root), bundles.landed_records(landing), as_of)
     return new.select("resource_type", "resource_id", "version", "record_hash", "fhir_last_updated")
 
