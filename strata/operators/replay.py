@@ -2,23 +2,69 @@
 
 Loading the landed pages run after run (each run one load, ``as_of`` its start) is a fold
 over each key's rows in run order: a row is kept when it sorts after the key's current
-version as of the start of its run and does not repeat the current content.  The fold runs
-per key inside one aggregation (JVM-side ``aggregate`` over the key's rows sorted by run),
-after the rows were reduced to one per (run, key, content).  This gives the same versions
-as the loads applied one at a time, without one job per load.
+version as of the start of its run and does not repeat the current content.  The rows are
+first reduced to one per (run, key, content), map-side, then hash-partitioned by key and
+sorted within each partition, and the fold walks each partition's rows in that order in
+Arrow batches.  A key's rows are streamed, never gathered into one value, so memory stays
+bounded by the batch size however many versions a key has (the sort spills to disk).  This
+gives the same versions as the loads applied one at a time, without one job per load.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions import source_time
 from strata.operators import history as hist
 from strata.operators.audit import assign_to_runs
 
-_ELEM = ("struct<r:timestamp,st:timestamp,ext:timestamp,h:string,json:string,flu:string,url:string,"
-         "sf:string,v:bigint>")
+_FOLD_INPUT = ["resource_type", "resource_id", "run_started_at", "source_time", "extraction_timestamp",
+               "record_hash", "resource_json", "fhir_last_updated", "api_url_or_params", "source_file",
+               "_cv", "_ch", "_cst", "_cext"]
+
+
+def _micros(batch: pa.RecordBatch, name: str) -> list:
+    return pc.cast(batch.column(name), pa.int64()).to_pylist()
+
+
+def _order(st, ext, h) -> tuple:
+    """Sort position of (source time, extraction time, hash), a missing value first."""
+    return ((st is not None, st), (ext is not None, ext), (h is not None, h))
+
+
+def _fold(batches):
+    """Keep, per key and in (run, source time, extraction time, hash) order, the rows a
+    run-by-run load would append, numbered on from the key's stored version.  The rows of a
+    partition arrive sorted by key first, so the state is one key's current version."""
+    key = run = base = None
+    st = ext = h = None
+    v = 0
+    for batch in batches:
+        rt, rid = batch.column("resource_type").to_pylist(), batch.column("resource_id").to_pylist()
+        r, est, eext = _micros(batch, "run_started_at"), _micros(batch, "source_time"), \
+            _micros(batch, "extraction_timestamp")
+        eh, cv, ch = batch.column("record_hash").to_pylist(), batch.column("_cv").to_pylist(), \
+            batch.column("_ch").to_pylist()
+        cst, cext = _micros(batch, "_cst"), _micros(batch, "_cext")
+        kept, versions = [], []
+        for i in range(batch.num_rows):
+            if (rt[i], rid[i]) != key:
+                key, run = (rt[i], rid[i]), None
+                st, ext, h, v = cst[i], cext[i], ch[i], cv[i] or 0
+            if run is None or r[i] != run:
+                run, base = r[i], (st, ext, h)
+            after = base[0] is None or _order(est[i], eext[i], eh[i]) > _order(*base)
+            if after and (h is None or (eh[i] is not None and eh[i] != h)):
+                v += 1
+                st, ext, h = est[i], eext[i], eh[i]
+                kept.append(i)
+                versions.append(v)
+        out = batch.take(pa.array(kept, pa.int64()))
+        yield out.append_column("version", pa.array(versions, pa.int64()))
 
 
 def replayed_versions(history: DataFrame, records: DataFrame, runs: DataFrame) -> DataFrame:
@@ -27,51 +73,24 @@ def replayed_versions(history: DataFrame, records: DataFrame, runs: DataFrame) -
     staged = assigned.groupBy(*hist.KEY, "run_started_at", "record_hash").agg(F.max(F.struct(
         "extraction_timestamp", "source_file", "page_number", "source_time", "fhir_last_updated",
         "api_url_or_params", "resource_json")).alias("_s"))
-    elems = staged.select(*hist.KEY, F.struct(
-        F.col("run_started_at").alias("r"), F.col("_s.source_time").alias("st"),
-        F.col("_s.extraction_timestamp").alias("ext"), F.col("record_hash").alias("h"),
-        F.col("_s.resource_json").alias("json"), F.col("_s.fhir_last_updated").alias("flu"),
-        F.col("_s.api_url_or_params").alias("url"), F.col("_s.source_file").alias("sf"),
-        F.lit(None).cast("bigint").alias("v")).alias("e"))
-    per_key = elems.groupBy(*hist.KEY).agg(F.sort_array(F.collect_list("e")).alias("_rows"))
+    rows = staged.select(*hist.KEY, "run_started_at", "record_hash", *[
+        F.col(f"_s.{c}").alias(c) for c in ("source_time", "extraction_timestamp", "resource_json",
+                                            "fhir_last_updated", "api_url_or_params", "source_file")])
     cur = hist.current_versions(history).select(
         *hist.KEY, F.col("version").alias("_cv"), F.col("record_hash").alias("_ch"),
         source_time("fhir_last_updated", "extraction_timestamp").alias("_cst"),
         F.col("extraction_timestamp").alias("_cext"))
-    joined = per_key.join(cur, hist.KEY, "left")
-
-    init = F.struct(
-        F.col("_cst").alias("st"), F.col("_cext").alias("ext"), F.col("_ch").alias("h"),
-        F.coalesce(F.col("_cv"), F.lit(0)).cast("bigint").alias("v"),
-        F.col("_cst").alias("bst"), F.col("_cext").alias("bext"), F.col("_ch").alias("bh"),
-        F.lit(None).cast("timestamp").alias("run"),
-        F.array().cast(f"array<{_ELEM}>").alias("out"))
-
-    def step(acc, e):
-        new_run = acc["run"].isNull() | (e["r"] != acc["run"])
-        bst = F.when(new_run, acc["st"]).otherwise(acc["bst"])
-        bext = F.when(new_run, acc["ext"]).otherwise(acc["bext"])
-        bh = F.when(new_run, acc["h"]).otherwise(acc["bh"])
-        after = bst.isNull() | (F.struct(e["st"], e["ext"], e["h"]) > F.struct(bst, bext, bh))
-        keep = after & (acc["h"].isNull() | (e["h"] != acc["h"]))
-        v = F.when(keep, acc["v"] + 1).otherwise(acc["v"])
-        kept = F.struct(e["r"].alias("r"), e["st"].alias("st"), e["ext"].alias("ext"), e["h"].alias("h"),
-                        e["json"].alias("json"), e["flu"].alias("flu"), e["url"].alias("url"),
-                        e["sf"].alias("sf"), v.alias("v"))
-        return F.struct(
-            F.when(keep, e["st"]).otherwise(acc["st"]).alias("st"),
-            F.when(keep, e["ext"]).otherwise(acc["ext"]).alias("ext"),
-            F.when(keep, e["h"]).otherwise(acc["h"]).alias("h"),
-            v.alias("v"), bst.alias("bst"), bext.alias("bext"), bh.alias("bh"), e["r"].alias("run"),
-            F.when(keep, F.array_append(acc["out"], kept)).otherwise(acc["out"]).alias("out"))
-
-    folded = joined.select(*hist.KEY, F.aggregate("_rows", init, step)["out"].alias("_out"))
-    out = folded.select(*hist.KEY, F.explode("_out").alias("o"))
+    # Partitioned by key before the join: a sort-merge or broadcast join keeps that
+    # partitioning, so each key's rows end up together with one shuffle of the reduced rows.
+    joined = rows.repartition(*hist.KEY).join(cur, hist.KEY, "left").select(*_FOLD_INPUT)
+    ordered = joined.sortWithinPartitions(*hist.KEY, "run_started_at", "source_time", "extraction_timestamp",
+                                          "record_hash")
+    schema = T.StructType(joined.schema.fields + [T.StructField("version", T.LongType())])
+    out = ordered.mapInArrow(_fold, schema)
     return out.select(
-        F.col("o.json").alias("resource_json"), "resource_id", F.col("o.flu").alias("fhir_last_updated"),
-        F.col("o.sf").alias("_source_file"), "resource_type", F.col("o.h").alias("record_hash"),
-        F.col("o.ext").alias("extraction_timestamp"), F.col("o.url").alias("api_url_or_params"),
-        F.col("o.r").alias("valid_from"), F.col("o.v").alias("version"))
+        "resource_json", "resource_id", "fhir_last_updated", F.col("source_file").alias("_source_file"),
+        "resource_type", "record_hash", "extraction_timestamp", "api_url_or_params",
+        F.col("run_started_at").alias("valid_from"), "version")
 
 
 def replay_history(history: DataFrame, records: DataFrame, runs: DataFrame) -> DataFrame:
