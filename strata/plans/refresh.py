@@ -6,6 +6,7 @@ in a folder of its own.  The given table folder is only ever read.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,11 +81,13 @@ def refresh(spark: SparkSession, landing: DataFrame, store: HistoryStore, work_d
     records = bundles.landed_records(landing.filter(F.col("resource_type").isin(chosen)))
     counts["history_appended"] = store.append(hist.new_history_versions(store.read(), records, as_of))
     history = store.read()
+    current_jobs = {}
     for t in FIELD_MAP:
         name = f"silver_{t.lower()}"
         tables[name] = f"{work_dir}/{name}"
         if t in chosen or not sinks.path_exists(spark, tables[name]):
-            counts[name] = sinks.overwrite_table(silver.silver_table(history, t), tables[name])
+            current_jobs[name] = (silver.silver_table(history, t), tables[name])
+    counts.update(_write_tables(current_jobs))
     cur = {t: spark.read.parquet(tables[f"silver_{t.lower()}"]) for t in FIELD_MAP}
     reports = {
         "patient_summary": gold.patient_summary(cur["Patient"], cur["Encounter"], cur["Observation"],
@@ -92,12 +95,23 @@ def refresh(spark: SparkSession, landing: DataFrame, store: HistoryStore, work_d
         "encounter_detail": gold.encounter_detail(cur["Encounter"], cur["Patient"], hot_share=HOT_SHARE),
         "condition_by_patient": gold.condition_by_patient(cur["Condition"], cur["Patient"], hot_share=HOT_SHARE),
     }
-    for name, df in reports.items():
+    for name in reports:
         tables[name] = f"{work_dir}/{name}"
-        counts[name] = sinks.overwrite_table(df, tables[name])
+    counts.update(_write_tables({name: (df, tables[name]) for name, df in reports.items()}))
     return RefreshResult(work_dir, counts, tables)
 
 
+def _write_tables(jobs: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
+    """Replace several tables that do not read one another, as concurrent Spark jobs, and
+    return each one's row count.  Small jobs then share the cluster's cores instead of
+    waiting for each other; any failure is raised once all have finished."""
+    if not jobs:
+        return {}
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = {name: pool.submit(sinks.overwrite_table, df, path) for name, (df, path) in jobs.items()}
+    return {name: f.result() for name, f in futures.items()}
+
+
 def refresh_from_folder(spark: SparkSession, root: str) -> RefreshResult:
     work = new_work_dir(spark, "refresh")
     store = HistoryStore(spark, f"{work}/history", [table_path(root, "resource_history")])
