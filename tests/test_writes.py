@@ -97,6 +97,30 @@ def test_replay_matches_loads_one_at_a_time(spark, folder):
         (r["resource_type"], r["resource_id"], r["version"], r["record_hash"], r["valid_from"]) for r in want)
 
 
+def test_replay_carries_a_key_across_arrow_batches(spark):
+    """The replay walks sorted rows in Arrow batches; with three-row batches a key's rows
+    cross batch boundaries, and the versions must not change."""
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    land = brute.read_rows(os.path.join(root, "landing_pages.parquet"))
+    hist_rows = brute.read_rows(os.path.join(root, "resource_history.parquet"))
+    runs = brute.read_rows(os.path.join(root, "job_runs.parquet"))
+    want = brute.replay(hist_rows, brute.landed_records(land), runs)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "3")
+    try:
+        from strata.operators import replay
+        got = replay.replayed_versions(read_history(spark, root),
+                                       bundles.landed_records(read_landing(spark, root)),
+                                       spark.read.parquet(table_path(root, "job_runs")))
+        rows = spark_rows(got.select("resource_type", "resource_id", "version", "record_hash", "valid_from"))
+    finally:
+        spark.conf.set(key, before)
+    assert len(want) > 3
+    assert normalise(rows) == normalise(
+        (r["resource_type"], r["resource_id"], r["version"], r["record_hash"], r["valid_from"]) for r in want)
+
+
 def test_quarantine_then_load_skips_bad_entries(spark, sf01):
     from tests import brute_landing
     from tests import brute as model
