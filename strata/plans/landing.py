@@ -205,3 +205,26 @@ def request_plan(spark: SparkSession, root: str, base_url: str = REQUEST_BASE_UR
 def pending_slices(spark: SparkSession, root: str) -> DataFrame:
     """For each run, the slices with no successful fetch made after the slice's day ended."""
     return grid.pending_slices(grid.extraction_grid(read_job_runs(spark, root)), read_landing(spark, root))
+
+
+# ---------------------------------------------------------------------------------------
+# DuckDB statements of the same results over the table folder, used as independent checks.
+
+FAILED_CALLS_SQL = """
+SELECT resource_type, batch_date, page_number, extraction_timestamp,
+       substr(error_message, 1, 1000) AS error_message
+FROM (SELECT DISTINCT * FROM landing_pages WHERE status = 'FAILED')
+"""
+
+LATEST_SUCCESSFUL_CALL_SQL = """
+WITH ok AS (SELECT resource_type, extraction_timestamp, api_url_or_params FROM landing_pages
+            WHERE status = 'SUCCESS'),
+newest AS (SELECT resource_type, max(extraction_timestamp) AS ts FROM ok GROUP BY resource_type)
+SELECT n.resource_type,
+       (SELECT max(o.api_url_or_params) FROM ok o
+        WHERE o.resource_type = n.resource_type AND o.extraction_timestamp IS NOT DISTINCT FROM n.ts)
+           AS api_url_or_params,
+       n.ts AS extraction_timestamp,
+       strftime(n.ts, '%Y-%m-%dT%H:%M:%S.%fZ') AS extraction_iso
+FROM newest n
+"""
