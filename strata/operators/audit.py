@@ -125,7 +125,7 @@ def assign_to_runs(rows: DataFrame, runs: DataFrame, ts: str = "extraction_times
     shuffle on the day otherwise.  Each run interval is expanded to the UTC days it
     touches, which turns the range lookup into an equi-join on the row's day followed by an
     interval check against the one or two runs of that day.  Rows after the last run's day
-    belong to the last run."""
+    belong to the last run; the rows are read once either way."""
     intervals = scheduled_run_intervals(runs)
     days = intervals.withColumn("_day", F.explode(F.sequence(
         F.to_date("started_at"), F.coalesce(F.to_date("_next_start"), F.to_date("started_at")))))
@@ -133,11 +133,13 @@ def assign_to_runs(rows: DataFrame, runs: DataFrame, ts: str = "extraction_times
     last_run = intervals.select(F.max_by("run_id", "started_at")).scalar()
     keyed = rows.withColumn("_day", F.to_date(ts))
     run_cols = days.select("run_id", F.col("started_at").alias("run_started_at"), "_next_start", "_day")
-    by_day = keyed.join(broadcast_if_small(run_cols), "_day", "inner").filter(
-        (F.col(ts) >= F.col("run_started_at"))
-        & (F.col("_next_start").isNull() | (F.col(ts) < F.col("_next_start"))))
-    tail = (keyed.filter(F.col("_day") > F.to_date(last_start))
-            .withColumn("run_id", last_run).withColumn("run_started_at", last_start))
+    # One pass over the rows: a row matches the runs of its day; a row of a later day than
+    # any run's matches none and belongs to the last run.
+    matched = keyed.join(broadcast_if_small(run_cols), "_day", "left")
+    in_run = (F.col(ts) >= F.col("run_started_at")) & (
+        F.col("_next_start").isNull() | (F.col(ts) < F.col("_next_start")))
+    after_last = F.col("run_id").isNull() & (F.col("_day") > F.to_date(last_start))
     cols = list(rows.columns)
-    return (by_day.select(*cols, "run_id", "run_started_at")
-            .unionByName(tail.select(*cols, "run_id", "run_started_at")))
+    return matched.filter(in_run | after_last).select(
+        *cols, F.coalesce("run_id", last_run).alias("run_id"),
+        F.coalesce("run_started_at", last_start).alias("run_started_at"))
