@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -36,7 +39,19 @@ def let(value: Column, body) -> Column:
 def buckets(df: DataFrame) -> int:
     """Number of hash buckets for a packed shuffle: a few to each shuffle partition, so that
     buckets even out and one bucket's rows fit in a task."""
-    return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def compressed(df: DataFrame, column: str) -> DataFrame:
+    """The rows with a binary column in compressed form (null: of an empty value), which halves
+    what a shuffle of whole texts writes."""
+    at = df.columns.index(column)
+
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        small = zstandard.ZstdCompressor(level=1)
+        for batch in batches:
+            yield batch.set_column(at, column, pa.array([small.compress(x.as_py() or b"") for x in batch.column(at)], pa.binary()))
+    return df.mapInArrow(shrink, df.schema)
 
 
 class WordHashes(dict):

@@ -6,10 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import NO_ID, WordHashes, buckets, mixed, pack, unpack
+from strata.llm.common import WordHashes, buckets, compressed, mixed, pack, unpack
+from strata.llm.spans import batch_of, cut_out, groups, keyed, merged_spans, packed_spans, read_spans
 from strata.sources.tables import read_table
 
 #: Words hashed together in a task; bounds its memory.
@@ -18,7 +20,9 @@ BLOCK_WORDS = 1_500_000
 #: Bases of the two rolling hashes (odd, so each has an inverse modulo 2**64).
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
-_ENTRY = ("<u8", "<i8", "<i4", "<u4")
+#: What a window is sent as.  Seven bytes of a window's hash do, since the second
+#: hash has chosen its bucket.
+_WINDOW = ("<u4", "<u2", "u1", "<i8", "<i4", "<u4")
 
 
 def rolling_hashes(tokens: np.ndarray, window: int, base: int) -> np.ndarray:
@@ -46,9 +50,9 @@ class _Block:
         self.words += len(tokens)
 
     def rows(self, window: int, n_buckets: int) -> Iterator[tuple]:
-        """(bucket, doc_id, check, data): for each bucket the windows that may be the first of
-        their kind; and for each document the starts of windows that this block already shows
-        to be repeats.  So a passage shared by many documents leaves a block once."""
+        """(bucket, target, data): for each bucket the windows that may be the first of their
+        kind; and, with a target, the starts of windows that this block already shows to be
+        repeats.  So a passage shared by many documents leaves a block once."""
         order = np.argsort(np.array(self.ids), kind="stable")
         lengths = np.array([len(self.tokens[i]) for i in order])
         tokens = np.concatenate([self.tokens[i] for i in order])
@@ -67,21 +71,17 @@ class _Block:
         seen = np.zeros(len(h), bool)
         seen[by_hash] = same & ((ids[row[first]] < ids[row[by_hash]]) | (row[before] == row[by_hash]))
 
-        repeats = np.nonzero(seen)[0]
-        cuts = np.nonzero(np.diff(row[repeats]))[0] + 1
-        for part in np.split(repeats, cuts) if len(repeats) else []:
-            r = row[part[0]]
-            yield int(h[part[0]] % np.uint64(n_buckets)), int(ids[r]), int(checks[r]), pack(start[part].astype("<u4"))
-        sent = np.nonzero(~seen)[0]
-        sent = sent[np.argsort(bucket[sent], kind="stable")]
-        for part in np.split(sent, np.nonzero(np.diff(bucket[sent]))[0] + 1) if len(sent) else []:
-            r = row[part]
-            yield int(bucket[part[0]]), None, None, pack(h[part], ids[r].astype("<i8"), checks[r].astype("<i4"), start[part].astype("<u4"))
+        for target, data in packed_spans(ids[row[seen]], checks[row[seen]], start[seen], window, n_buckets):
+            yield target, target, data
+        for at, part in groups(bucket, np.nonzero(~seen)[0]):
+            r, part_h = row[part], h[part]
+            yield at, None, pack(*(x.astype(t) for x, t in zip(
+                (part_h, part_h >> np.uint64(32), part_h >> np.uint64(48), ids[r], checks[r], start[part]), _WINDOW)))
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """(id, check, starts): for each document the starts of windows whose words also start
-    earlier, in one or more packed lists.  ``docs`` has id, check and text (binary)."""
+    """(id, check, spans): the merged word intervals of each document whose windows also start
+    earlier.  ``docs`` has id, check and text (binary)."""
     n_buckets = buckets(docs)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,39 +92,32 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
                 if len(words) >= window:
                     block.add(doc_id, check, np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
                 if block.words >= BLOCK_WORDS:
-                    yield _batch(block.rows(window, n_buckets), _HASHED)
+                    yield batch_of(block.rows(window, n_buckets), _HASHED)
                     block = _Block()
         if block.words:
-            yield _batch(block.rows(window, n_buckets), _HASHED)
+            yield batch_of(block.rows(window, n_buckets), _HASHED)
 
     def compared(table: pa.Table) -> pa.Table:
-        rows = list(zip(*(table.column(c).to_pylist() for c in ("id", "check", "data"))))
+        rows = list(zip(table.column("target").to_pylist(), table.column("data").to_pylist()))
         known = [r for r in rows if r[0] is not None]
-        parts = [unpack(data, *_ENTRY) for doc_id, _, data in rows if doc_id is None]
+        parts = [unpack(data, *_WINDOW) for target, data in rows if target is None]
         if parts:
-            h, ids, checks, start = (np.concatenate(x) for x in zip(*parts))
+            low, middle, high, ids, checks, start = (np.concatenate(x) for x in zip(*parts))
+            h = low + (middle.astype(np.uint64) << np.uint64(32)) + (high.astype(np.uint64) << np.uint64(48))
             order = np.lexsort((ids, h))
-            h, ids, checks, start = h[order], ids[order], checks[order], start[order]
+            h = h[order]
             head = np.concatenate([[True], h[1:] != h[:-1]])
-            least = ids[np.maximum.accumulate(np.where(head, np.arange(len(h)), 0))]
-            again = np.nonzero(ids > least)[0]
-            again = again[np.lexsort((start[again], checks[again], ids[again]))]
-            change = (np.diff(ids[again]) != 0) | (np.diff(checks[again]) != 0)
-            for part in np.split(again, np.nonzero(change)[0] + 1) if len(again) else []:
-                known.append((int(ids[part[0]]), int(checks[part[0]]), pack(start[part])))
-        return pa.Table.from_batches([_batch(known, _FOUND)])
+            least = ids[order[np.maximum.accumulate(np.where(head, np.arange(len(h)), 0))]]
+            again = order[ids[order] > least]
+            known += packed_spans(ids[again], checks[again], start[again], window, n_buckets)
+        return pa.Table.from_batches([batch_of(known, _FOUND)])
 
-    return (docs.select("id", "check", "text").mapInArrow(hashed, "bucket long, id long, check int, data binary")
-            .groupBy("bucket").applyInArrow(compared, "id long, check int, starts binary"))
+    return merged_spans(docs.select("id", "check", "text").mapInArrow(hashed, "bucket long, target long, data binary")
+                        .groupBy("bucket").applyInArrow(compared, "target long, data binary"))
 
 
-_HASHED = pa.schema([("bucket", pa.int64()), ("id", pa.int64()), ("check", pa.int32()), ("data", pa.binary())])
-_FOUND = pa.schema([("id", pa.int64()), ("check", pa.int32()), ("starts", pa.binary())])
-
-
-def _batch(rows, schema: pa.Schema) -> pa.RecordBatch:
-    columns = list(zip(*rows)) or [()] * len(schema)
-    return pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(columns, schema)], schema=schema)
+_HASHED = pa.schema([("bucket", pa.int64()), ("target", pa.int64()), ("data", pa.binary())])
+_FOUND = pa.schema([("target", pa.int64()), ("data", pa.binary())])
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -137,30 +130,20 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     Two independent 64-bit hashes stand for a window's words (the second chooses the bucket).
     A null text has no words; rows that share a doc_id are not earlier than each other; a null
     doc_id counts as the greatest; an empty table gives no rows."""
-    keyed = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
-                        F.hash("text").alias("check"), F.col("text").cast("binary").alias("text"))
-    found = repeated_windows(keyed, window).groupBy("id", "check").agg(F.collect_list("starts").alias("starts"))
+    rows = keyed(docs)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text, starts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                words, spans = (text.as_py() or b"").split(), []
-                if starts:
-                    at = np.sort(np.concatenate([unpack(s, "<u4")[0] for s in starts]).astype(np.int64))
-                    gap = np.nonzero(np.diff(at) > window)[0]
-                    spans = list(zip(at[np.concatenate([[0], gap + 1])].tolist(),
-                                     (at[np.concatenate([gap, [len(at) - 1]])] + window).tolist()))
-                kept, done = [], 0
-                for a, b in spans:
-                    kept += words[done:a]
-                    done = b
-                kept += words[done:]
-                rows.append((doc_id, len(words), len(words) - len(kept),
-                             [{"start": a, "end": b} for a, b in spans], b" ".join(kept).decode()))
-            yield _batch(rows, _CUT)
-
-    return (keyed.join(found, ["id", "check"], "left").select("doc_id", "text", "starts")
+            results = []
+            for doc_id, text, packed in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                words = zstandard.decompress(text.as_py()).split()
+                spans = read_spans(packed)
+                kept = [word for part in cut_out(words, spans) for word in part]
+                results.append((doc_id, len(words), len(words) - len(kept),
+                                [{"start": a, "end": b} for a, b in spans], b" ".join(kept).decode()))
+            yield batch_of(results, _CUT)
+
+    return (compressed(rows, "text").join(repeated_windows(rows, window), ["id", "check"], "left").select("doc_id", "text", "spans")
             .mapInArrow(cut, "doc_id long, n_words long, n_removed long, removed array<struct<start:int,end:int>>, kept_text string"))
 
 
