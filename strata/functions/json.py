@@ -10,9 +10,24 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Bytes above which a text no longer fits in a variant.
+MAX_JSON_BYTES = 128 * 1024 * 1024 - 1024
+
+
 def parse_json_text(text) -> Column:
-    """Parse JSON text to a variant; malformed text and duplicate keys give null."""
-    return F.try_parse_json(_col(text))
+    """Parse JSON text to a variant; malformed text and duplicate keys give null.
+
+    The parser stops after the first value, so the text is parsed as the first item of an array
+    with an end mark behind it: anything that follows the value breaks the array.  A text too
+    large for a variant fails the job, since a null would pass for malformed text."""
+    t = _col(text)
+    listed = F.array(F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"end"]'))))
+    whole = F.transform(listed, lambda v: F.when(
+        (F.try_variant_get(v, "$[1]", "string") == "end") & F.try_variant_get(v, "$[2]", "variant").isNull(),
+        F.try_variant_get(v, "$[0]", "variant")))[0]
+    too_large = F.raise_error(F.concat(F.lit("JSON text is too large to parse: "), F.octet_length(t).cast("string"),
+                                       F.lit(" bytes, starting with "), F.left(t, F.lit(200))))
+    return F.when(F.octet_length(t) > MAX_JSON_BYTES, too_large.cast("string").try_cast("variant")).otherwise(whole)
 
 
 def canonical_json(variant) -> Column:
@@ -64,4 +79,4 @@ def is_json_object(doc, text) -> Column:
 def is_json_object_text(text) -> Column:
     """True when the text is a valid JSON object (not an array or scalar, no duplicate keys)."""
     t = _col(text)
-    return F.try_parse_json(t).isNotNull() & t.rlike(r"^[ \t\r\n]*\{")
+    return parse_json_text(t).isNotNull() & t.rlike(r"^[ \t\r\n]*\{")

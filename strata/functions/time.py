@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # ISO-8601 shapes accepted as instants: a year, year-month, date, or date-time with optional
 # seconds, fraction and a 'Z' or +hh:mm offset.  Anything else is unreadable.
 ISO_INSTANT_PATTERN = (
-    r"^[0-9]{4}(-[0-9]{2}(-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
+    r"^[0-9]{4}(-[0-9]{2}(-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
     r"(Z|[+-][0-9]{2}:[0-9]{2})?)?)?)?$"
 )
 # Shapes accepted as calendar dates: a year, year-month or full date.
@@ -23,7 +23,13 @@ def parse_instant(text) -> Column:
     """ISO-8601 text to a timestamp.  An offset converts to UTC, no offset means UTC, a bare
     date is its midnight, a year or year-month is its first instant; otherwise null."""
     t = _col(text)
-    return F.when(t.rlike(ISO_INSTANT_PATTERN), t.try_cast("timestamp"))
+    seconds = F.regexp_replace(t, r"(T[0-9]{2}:[0-9]{2})(Z|[+-]|$)", "$1:00$2")
+    cut = F.regexp_replace(seconds, r"(\.[0-9]{6})[0-9]+", "$1")
+    day = F.left(F.concat(t, F.lit("-01-01")), F.lit(10))
+    in_utc = (F.when(t.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$") & t.contains("T"), cut)
+              .when(t.contains("T"), F.concat(cut, F.lit("Z")))
+              .otherwise(F.concat(day, F.lit("T00:00:00Z"))))
+    return F.when(t.rlike(ISO_INSTANT_PATTERN), in_utc.try_cast("timestamp"))
 
 
 def parse_date(text) -> Column:

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.config import STATUS_FAILED, STATUS_SUCCESS
-from strata.functions import call_url, content_hash, iso_timestamp, truncate_error
+from strata.functions import call_url, content_hash, iso_timestamp, parse_json_text, truncate_error
 from strata.operators.bundles import entry_count
-from strata.operators.common import broadcast_if_small
 
 IDENTITY = ["resource_type", "batch_date", "page_number", "api_url_or_params", "extraction_timestamp",
             "save_timestamp", "status", "error_message", "source_file"]
@@ -38,7 +37,7 @@ def distinct_landing(landing: DataFrame, ignore=(), carry=()) -> DataFrame:
 
 def record_count_col() -> F.Column:
     """Entries in a successful page's body; 0 for failures and unparseable bodies."""
-    return F.when(F.col("status") == STATUS_SUCCESS, entry_count(F.try_parse_json("body"))).otherwise(F.lit(0))
+    return F.when(F.col("status") == STATUS_SUCCESS, entry_count(parse_json_text("body"))).otherwise(F.lit(0))
 
 
 def audit_log(landing: DataFrame) -> DataFrame:
@@ -121,8 +120,7 @@ def assign_to_runs(rows: DataFrame, runs: DataFrame, ts: str = "extraction_times
     every run are dropped.
 
     The run table holds one row per scheduled run, so its size follows the calendar, not the
-    data; it is broadcast when its row count is within the broadcast bound and joined by a
-    shuffle on the day otherwise.  Each run interval is expanded to the UTC days it
+    data; the planner broadcasts it when its measured size allows.  Each run interval is expanded to the UTC days it
     touches, which turns the range lookup into an equi-join on the row's day followed by an
     interval check against the one or two runs of that day.  Rows after the last run's day
     belong to the last run; the rows are read once either way."""
@@ -135,7 +133,7 @@ def assign_to_runs(rows: DataFrame, runs: DataFrame, ts: str = "extraction_times
     run_cols = days.select("run_id", F.col("started_at").alias("run_started_at"), "_next_start", "_day")
     # One pass over the rows: a row matches the runs of its day; a row of a later day than
     # any run's matches none and belongs to the last run.
-    matched = keyed.join(broadcast_if_small(run_cols), "_day", "left")
+    matched = keyed.join(run_cols, "_day", "left")
     in_run = (F.col(ts) >= F.col("run_started_at")) & (
         F.col("_next_start").isNull() | (F.col(ts) < F.col("_next_start")))
     after_last = F.col("run_id").isNull() & (F.col("_day") > F.to_date(last_start))

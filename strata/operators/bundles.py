@@ -41,6 +41,12 @@ def next_link(doc="_doc"):
     return F.get(F.filter(links, lambda x: x["relation"] == "next"), 0)["url"]
 
 
+def has_next_link(doc="_doc"):
+    """Whether a page has a ``link`` with the relation 'next', with or without a URL."""
+    relations = F.try_variant_get(F.col(doc) if isinstance(doc, str) else doc, "$.link", "array<struct<relation:string>>")
+    return F.coalesce(F.exists(relations, lambda x: F.coalesce(x["relation"] == "next", F.lit(False))), F.lit(False))
+
+
 def page_stats(pages: DataFrame) -> DataFrame:
     """Per page: whether the body is a JSON object, its entry count and its next link."""
     parsed = parse_pages(pages)
@@ -57,7 +63,11 @@ def flatten_bundle(pages: DataFrame, keep=PAGE_LINEAGE) -> DataFrame:
     """One row per entry of each page, ``entry_pos`` from 0 and the entry's resource as a
     variant ``_resource``.  A page with no entries (absent, empty or unparseable) gives one
     row with null position and resource, so no page disappears from the output."""
-    parsed = parse_pages(pages)
+    return flatten_parsed(parse_pages(pages), keep)
+
+
+def flatten_parsed(parsed: DataFrame, keep=PAGE_LINEAGE) -> DataFrame:
+    """The same for pages that :func:`parse_pages` has parsed."""
     exploded = parsed.select(*keep, F.posexplode_outer(json_array("_doc", "$.entry")).alias("entry_pos", "_entry"))
     return exploded.select(*keep, "entry_pos", present(json_sub("_entry", "$.resource")).alias("_resource"))
 

@@ -14,21 +14,6 @@ def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in ([cols] if isinstance(cols, (str, Column)) else cols)]
 
 
-# Most rows a join side may hold to be copied whole to every executor.  The sides sent this
-# way are narrow (a few keys and timestamps), so this many rows stay within a few tens of MB.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """The join side marked for broadcast when it holds at most ``max_rows`` rows; otherwise
-    it is returned unmarked and the join shuffles both sides on their keys (with the
-    adaptive planner splitting skewed keys).  The check reads at most ``max_rows + 1`` rows
-    of the side, so it stops early on a large one."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def drop_null_keys(df: DataFrame, key: str = "resource_id") -> DataFrame:
     """Rows whose key is present; an empty string is a key like any other."""
     return df.filter(F.col(key).isNotNull())

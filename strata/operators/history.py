@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import source_time
+from strata.session import stored
 
 KEY = ["resource_type", "resource_id"]
 
@@ -143,8 +144,11 @@ def new_history_versions(history: DataFrame, records: DataFrame, as_of) -> DataF
     the key's current version are stale and skipped; a row whose hash equals the previous one
     (the first compared with the current version) is no change.  The rest are numbered on from
     the current version and stamped ``valid_from = as_of``.  Loading the same batch again
-    therefore appends nothing."""
-    staged = stage_batch(records)
+    therefore appends nothing.
+
+    The staged batch is written to the shared work folder first: its keys and its rows are both
+    needed, and the pages behind them are parsed only once."""
+    staged = stored(stage_batch(records), "staged")
     cur = _current_for_merge(history, staged.select(*KEY).distinct())
     joined = staged.join(cur, KEY, "left")
     order = F.struct("source_time", "extraction_timestamp", "record_hash")
@@ -162,11 +166,12 @@ def new_history_versions(history: DataFrame, records: DataFrame, as_of) -> DataF
         _ts(as_of).alias("valid_from"), F.col("version").cast("bigint").alias("version"))
 
 
-def scd2_merge(history: DataFrame, records: DataFrame, as_of) -> DataFrame:
+def scd2_merge(history: DataFrame, records: DataFrame, as_of, with_json: bool = True) -> DataFrame:
     """History after one load: every stored version plus the new ones, with validity."""
     new = new_history_versions(history, records, as_of)
     combined = history.select(*STORED_COLUMNS).unionByName(new)
-    return with_validity(combined, with_json=True).select(*VERSION_COLUMNS)
+    merged = with_validity(combined, with_json=with_json)
+    return merged.select(*[c for c in VERSION_COLUMNS if c in merged.columns])
 
 
 def changed_keys(records: DataFrame, current: DataFrame) -> DataFrame:

@@ -50,8 +50,8 @@ def pack_bundles(records: DataFrame, base_url: str, landing_root: str = "/landin
 
     this_url = url_of(F.col("page_number"))
     next_url = url_of(F.col("page_number") + 1)
-    self_link = F.concat(F.lit('{"relation":"self",'), F.to_json(F.struct(this_url.alias("url"))).substr(2, 10 ** 6))
-    next_link = F.concat(F.lit(',{"relation":"next",'), F.to_json(F.struct(next_url.alias("url"))).substr(2, 10 ** 6))
+    self_link = F.concat(F.lit('{"relation":"self",'), F.substr(F.to_json(F.struct(this_url.alias("url"))), F.lit(2)))
+    next_link = F.concat(F.lit(',{"relation":"next",'), F.substr(F.to_json(F.struct(next_url.alias("url"))), F.lit(2)))
     link_json = F.concat(F.lit("["), self_link,
                          F.when(F.col("page_number") < F.col("_last"), next_link).otherwise(F.lit("")), F.lit("]"))
     entries = F.array_join(F.transform("members", lambda m: F.concat(F.lit('{"resource":'), m["resource_json"],

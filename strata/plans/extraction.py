@@ -16,7 +16,7 @@ from strata.config import STATUS_FAILED
 from strata.operators import audit, grid as slices
 from strata.sources import sinks
 from strata.sources.extract import Fetch, paged_extract, stamp_saved
-from strata.sources.tables import LANDING_SCHEMA
+from strata.sources.tables import LANDING_COLUMNS, LANDING_SCHEMA
 
 
 class ExtractionFailed(RuntimeError):
@@ -35,10 +35,11 @@ def raw_extraction_run(spark: SparkSession, runs: DataFrame, base_url: str, fetc
             requested, ["run_id", "resource_type", "batch_date"], "inner")
     pages = stamp_saved(paged_extract(requested, base_url, fetch, landing_root, parallelism=parallelism))
     marker = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    sinks.write_counted(pages.withColumn("extract_run", F.lit(marker)), landing_store, "append", ("extract_run",))
+    sinks.write_counted(pages.withColumn("extract_run", F.lit(marker)), landing_store, "append",
+                        ("resource_type", "batch_date", "extract_run"))
     stored = T.StructType(list(LANDING_SCHEMA.fields) + [T.StructField("extract_run", T.StringType())])
     this_run = (spark.read.schema(stored).parquet(landing_store)
-                .filter(F.col("extract_run") == marker).drop("extract_run"))
+                .filter(F.col("extract_run") == marker).select(*LANDING_COLUMNS))
     sinks.append_evolving(audit.audit_log(this_run), audit_table)
     failed = this_run.filter(F.col("status") == STATUS_FAILED).count()
     if failed:

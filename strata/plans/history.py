@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.config import FIELD_MAP, PAGE_SIZE
-from strata.functions import json_field, json_number, source_time, utc_date
+from strata.functions import json_field, json_number, parse_json_text, source_time, utc_date
 from strata.operators import bundles, gold, grid, history as hist, paging, quality, silver
-from strata.operators.common import broadcast_if_small
 from strata.sources.tables import read_history, read_job_runs, read_landing
 
 LOAD_AS_OF = "2024-04-01T00:00:00Z"
@@ -66,9 +65,9 @@ def patient_attribute_changes(spark: SparkSession, root: str) -> DataFrame:
     before, and whether only metadata changed."""
     h = hist.clean_history(read_history(spark, root).filter(
         (F.col("resource_type") == "Patient") & F.col("resource_json").isNotNull()), with_json=True)
-    doc = F.try_parse_json("resource_json")
-    body = F.array_sort(F.map_entries(F.map_filter(
-        F.from_json("resource_json", "map<string,string>"), lambda k, v: k != "meta")))
+    doc = parse_json_text("resource_json")
+    parts = F.map_filter(F.try_variant_get(doc, "$", "map<string,variant>"), lambda k, v: k != "meta")
+    body = F.array_sort(F.transform(F.map_keys(parts), lambda k: F.struct(k.alias("k"), F.to_json(parts[k]).alias("v"))))
     fields = dict(FIELD_MAP["Patient"])
     rows = h.select("resource_id", "version",
                     *[json_field(doc, fields[f]).alias(f) for f in PATIENT_FIELDS], body.alias("_body"))
@@ -243,7 +242,8 @@ def expire_versions(spark: SparkSession, root: str, as_of: str = LOAD_AS_OF) ->
 
 def merge_metrics(spark: SparkSession, root: str, as_of: str = LOAD_AS_OF) -> DataFrame:
     """Per type, versions inserted and closed by one load of all landed pages."""
-    return hist.merge_metrics(bronze_history_load(spark, root, as_of), as_of)
+    history, records = _load_inputs(spark, root)
+    return hist.merge_metrics(hist.scd2_merge(history, records, as_of, with_json=False), as_of)
 
 
 WINDOW_RUN_TYPES = "Observation"
@@ -257,8 +257,7 @@ def window_history_load(spark: SparkSession, root: str, as_of: str = LOAD_AS_OF)
         (F.col("run_kind") == "manual") & (F.trim("resource_type") == WINDOW_RUN_TYPES)
         & (F.trim("start_date") == WINDOW_RUN_START))
     scope = grid.extraction_grid(runs).select("resource_type", "batch_date").distinct()
-    landing = read_landing(spark, root).join(broadcast_if_small(scope), ["resource_type", "batch_date"],
-                                             "left_semi")
+    landing = read_landing(spark, root).join(scope, ["resource_type", "batch_date"], "left_semi")
     new = hist.new_history_versions(read_history(spark, root), bundles.landed_records(landing), as_of)
     return new.select("resource_type", "resource_id", "version", "record_hash", "fhir_last_updated")
 

@@ -151,7 +151,8 @@ def refetch_overlap(spark: SparkSession, root: str) -> DataFrame:
     page that differ only in save time count once; they are merged on small columns plus the
     body hash after the entries are read, so bodies never cross a shuffle."""
     page_key = [c for c in audit.IDENTITY if c != "save_timestamp"] + ["_body_hash"]
-    recs = bundles.landed_records(audit.with_body_hash(read_landing(spark, root)), page_key)
+    pages = bundles.parse_pages(bundles.successful_pages(audit.with_body_hash(read_landing(spark, root))))
+    recs = bundles.resource_envelope(bundles.flatten_parsed(pages.filter(F.col("_doc").isNotNull()), page_key))
     distinct = recs.select(*page_key, "entry_pos", "resource_id", "record_hash").distinct()
     return rec.refetch_overlap(distinct)
 

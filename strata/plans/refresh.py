@@ -149,18 +149,16 @@ def history_replay_from_landing(spark: SparkSession, root: str) -> DataFrame:
     return hist.with_validity(combined, with_json=True).select(*hist.VERSION_COLUMNS)
 
 
-QUARANTINE_KEY = ["resource_type", "batch_date", "page_number", "extraction_timestamp", "source_file", "entry_pos"]
-
-
 def load_without_quarantined(spark: SparkSession, landing: DataFrame, store: HistoryStore, quarantine_table: str,
                              as_of: str = LOAD_AS_OF) -> dict:
     """Write the pages and entries that cannot be loaded to their own table, then load the
-    remaining records into the history.  Returns the counts of both."""
+    remaining records into the history.  Returns the counts of both.
+
+    Landed records already come from readable pages and have an id, so those left to load are
+    the ones whose declared type is the requested one."""
     from strata.operators import landing as land
     quarantined = sinks.overwrite_table(land.quarantine_bad_entries(landing), quarantine_table)
-    bad = spark.read.parquet(quarantine_table).select(*QUARANTINE_KEY)
-    records = bundles.landed_records(landing)
-    good = records.join(bad.filter(F.col("entry_pos").isNotNull()), QUARANTINE_KEY, "left_anti")
+    good = bundles.landed_records(landing).filter(F.col("declared_type").eqNullSafe(F.col("resource_type")))
     inserted = store.append(hist.new_history_versions(store.read(), good, as_of))
     return {"quarantined": quarantined, "inserted": inserted}
 

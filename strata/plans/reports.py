@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import gold, history as hist, silver
+from strata.session import work_root
+from strata.sources.sinks import overwrite_table
 from strata.sources.tables import read_history
 
 
@@ -21,22 +23,29 @@ def current_tables(history: DataFrame) -> dict[str, DataFrame]:
 
 def silver_patient(spark: SparkSession, root: str) -> DataFrame:
     """Current patients: names, gender, birth date and active flag as text, with lineage."""
-    return silver.silver_table(read_history(spark, root), "Patient", json_first=False)
+    return written(silver.silver_table(read_history(spark, root), "Patient", json_first=False), "silver_patient")
 
 
 def silver_encounter(spark: SparkSession, root: str) -> DataFrame:
     """Current encounters: status, class, patient reference and period as text, with lineage."""
-    return silver.silver_table(read_history(spark, root), "Encounter", json_first=False)
+    return written(silver.silver_table(read_history(spark, root), "Encounter", json_first=False), "silver_encounter")
 
 
 def silver_observation(spark: SparkSession, root: str) -> DataFrame:
     """Current observations: status, code, references, quantity and time as text, with lineage."""
-    return silver.silver_table(read_history(spark, root), "Observation", json_first=False)
+    return written(silver.silver_table(read_history(spark, root), "Observation", json_first=False), "silver_observation")
 
 
 def silver_condition(spark: SparkSession, root: str) -> DataFrame:
     """Current conditions: clinical status, code, patient reference and dates as text, with lineage."""
-    return silver.silver_table(read_history(spark, root), "Condition", json_first=False)
+    return written(silver.silver_table(read_history(spark, root), "Condition", json_first=False), "silver_condition")
+
+
+def written(table: DataFrame, name: str) -> DataFrame:
+    """Replaces a derived table in the shared work folder and reads it back."""
+    path = f"{work_root(table.sparkSession)}/tables/{name}"
+    overwrite_table(table, path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 CHILD_TYPES = ("Encounter", "Observation", "Condition")
@@ -55,19 +64,19 @@ def summary_from_history(history: DataFrame, with_latest_observation: bool = Fal
 def patient_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per current patient with demographics and counts of the current encounters,
     observations and conditions whose subject is exactly ``Patient/<id>``."""
-    return summary_from_history(read_history(spark, root))
+    return written(summary_from_history(read_history(spark, root)), "patient_summary")
 
 
 def encounter_detail(spark: SparkSession, root: str) -> DataFrame:
     """One row per current encounter with the referenced patient's names and gender."""
     t = current_tables(read_history(spark, root))
-    return gold.encounter_detail(t["Encounter"], t["Patient"])
+    return written(gold.encounter_detail(t["Encounter"], t["Patient"]), "encounter_detail")
 
 
 def condition_by_patient(spark: SparkSession, root: str) -> DataFrame:
     """One row per current condition with the referenced patient's names."""
     t = current_tables(read_history(spark, root))
-    return gold.condition_by_patient(t["Condition"], t["Patient"])
+    return written(gold.condition_by_patient(t["Condition"], t["Patient"]), "condition_by_patient")
 
 
 def patient_summary_extended(spark: SparkSession, root: str) -> DataFrame:

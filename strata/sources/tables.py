@@ -72,26 +72,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Page bodies are parsed row by row, so a landing file stored as one large row group would
-    otherwise be parsed by a single task.  Such a scan is redistributed round-robin (filters
-    and column pruning still apply below the exchange); a large input already has at least
-    as many partitions as cores and is left as it is."""
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        spread_by = [c for c in ("source_file", "extraction_timestamp", "page_number", "resource_type",
-                                 "batch_date") if c in df.columns] or df.columns
-        return df.repartition(target, *spread_by)
-    return df
-
-
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Landing rows of a table folder, spread over the cores when the file is one block."""
-    return spread_small_scan(read_table(spark, root, "landing_pages"))
+    """Landing rows of a table folder."""
+    return read_table(spark, root, "landing_pages")
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:

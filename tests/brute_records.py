@@ -216,10 +216,16 @@ def window_history_load(recs, history_rows, runs, landing_rows):
 
 
 def refetch_overlap(landing_rows):
-    from tests.brute import landed_records
+    from tests.brute import landed_records, parse
     from tests.brute_landing import distinct_rows
-    recs = landed_records(distinct_rows(landing_rows, ("save_timestamp",)))
+    pages = distinct_rows(landing_rows, ("save_timestamp",))
+    recs = landed_records(pages)
     stats = {}
+    for r in pages:
+        if r["status"] == "SUCCESS" and parse(r["body"]) is not None:
+            m = _PATH.match(r["source_file"] or "")
+            stats.setdefault((r["resource_type"], r["batch_date"]), [set(), 0, set()])[0].add(
+                (m.group(1) if m else None, r["extraction_timestamp"].date()))
     for r in recs:
         k = (r["resource_type"], r["batch_date"])
         s = stats.setdefault(k, [set(), 0, set()])

@@ -36,13 +36,3 @@ def test_filter_audit(spark):
     df = spark.createDataFrame([("Patient", "FAILED"), ("Patient", "failed"), ("Encounter", "FAILED")],
                                "resource_type string, status string")
     assert common.filter_audit(df, "FAILED", "Patient").count() == 1
-
-
-def test_broadcast_if_small_marks_only_bounded_sides(spark):
-    big = spark.range(100).withColumnRenamed("id", "k")
-    small = spark.createDataFrame([(1, "a"), (5, "b"), (5, "c")], "k bigint, v string")
-    marked = big.join(common.broadcast_if_small(small, max_rows=3), "k")
-    assert "BroadcastHashJoin" in marked._jdf.queryExecution().executedPlan().toString()
-    unmarked = big.join(common.broadcast_if_small(small, max_rows=2), "k")
-    assert sorted((r.k, r.v) for r in unmarked.collect()) == [(1, "a"), (5, "b"), (5, "c")]
-    assert sorted((r.k, r.v) for r in marked.collect()) == [(1, "a"), (5, "b"), (5, "c")]

@@ -1,11 +1,12 @@
 import datetime as dt
 import json
+from urllib.error import HTTPError
 
 import pytest
 
 from strata.plans.extraction import ExtractionFailed, raw_extraction_run
 from strata.session import new_work_dir
-from strata.sources.extract import fetch_slice, first_next_link, paged_extract, with_retries
+from strata.sources.extract import fetch_slice, first_next_link, json_page, paged_extract
 
 BASE = "https://records.example.test/r4"
 
@@ -39,15 +40,36 @@ class FakeServer:
 
 
 def test_next_link_is_first_next_relation():
-    assert first_next_link(_bundle(["a"], "u2")) == "u2"
-    assert first_next_link(_bundle(["a"])) is None
-    assert first_next_link("<html>") is None
+    assert first_next_link(json.loads(_bundle(["a"], "u2"))) == "u2"
+    assert first_next_link(json.loads(_bundle(["a"]))) is None
+    assert first_next_link([1]) is None
+
+
+def test_replies_that_are_not_json_are_asked_for_again():
+    answers = iter(["<html>busy</html>", '{"link":', _bundle(["a"])])  # made-up bad replies
+    text, doc = json_page(lambda url: next(answers), "u", sleep=lambda s: None)
+    assert doc["entry"][0]["resource"]["id"] == "a" and json.loads(text) == doc
+    rows = fetch_slice("Patient", dt.date(2024, 1, 1), "u", lambda url: "<html>", "/landing", sleep=lambda s: None)
+    assert [r["status"] for r in rows] == ["FAILED"]
+
+
+def test_refused_requests_are_final_and_waits_are_kept():
+    calls, waits = [], []
+
+    def answer(url, code, headers):
+        calls.append(url)
+        raise HTTPError(url, code, "made-up error", headers, None)
+    with pytest.raises(RuntimeError, match="after 1 attempts"):
+        json_page(lambda u: answer(u, 404, {}), "gone", sleep=waits.append)
+    with pytest.raises(RuntimeError, match="after 3 attempts"):
+        json_page(lambda u: answer(u, 429, {"Retry-After": "7"}), "busy", sleep=waits.append)
+    assert calls == ["gone"] + ["busy"] * 3 and waits == [7, 7]
 
 
 def test_slice_follows_links_and_retries():
     u1 = _first("Patient", "2024-01-01")
     server = FakeServer({u1: _bundle(["a"], "p2"), "p2": _bundle(["b"])}, failures={"p2": 2})
-    rows = fetch_slice("Patient", dt.date(2024, 1, 1), u1, with_retries(server, sleep=lambda s: None), "/landing")
+    rows = fetch_slice("Patient", dt.date(2024, 1, 1), u1, server, "/landing", sleep=lambda s: None)
     assert [r["page_number"] for r in rows] == [1, 2]
     assert rows[1]["source_file"] == "/landing/Patient/2024-01-01/page_002.json"
     assert all(r["status"] == "SUCCESS" for r in rows)
@@ -57,7 +79,7 @@ def test_slice_fails_whole_after_three_attempts():
     u1 = _first("Patient", "2024-01-01")
     server = FakeServer({u1: _bundle(["a"], "p2"), "p2": _bundle(["b"], "p3")}, failures={"p3": 3})
     waits = []
-    rows = fetch_slice("Patient", dt.date(2024, 1, 1), u1, with_retries(server, sleep=waits.append), "/landing")
+    rows = fetch_slice("Patient", dt.date(2024, 1, 1), u1, server, "/landing", sleep=waits.append)
     assert len(rows) == 1 and rows[0]["status"] == "FAILED" and rows[0]["page_number"] == 3
     assert waits == [2, 4]
     assert "failed after 3 attempts" in rows[0]["error_message"]
@@ -66,14 +88,14 @@ def test_slice_fails_whole_after_three_attempts():
 def test_cycle_of_links_fails_the_slice():
     u1 = _first("Patient", "2024-01-01")
     server = FakeServer({u1: _bundle(["a"], "p2"), "p2": _bundle(["b"], u1)})
-    rows = fetch_slice("Patient", dt.date(2024, 1, 1), u1, server, "/landing")
+    rows = fetch_slice("Patient", dt.date(2024, 1, 1), u1, server, "/landing", sleep=lambda s: None)
     assert len(rows) == 1 and rows[0]["status"] == "FAILED" and rows[0]["page_number"] == 3
 
 
 def test_long_error_is_cut():
     def fail(url):
         raise OSError("x" * 1500)
-    rows = fetch_slice("Patient", dt.date(2024, 1, 1), "u", fail, "/landing")
+    rows = fetch_slice("Patient", dt.date(2024, 1, 1), "u", fail, "/landing", sleep=lambda s: None)
     assert len(rows[0]["error_message"]) == 1000
 
 
