@@ -11,8 +11,6 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import new_work_dir
-
 #: A word is a run of characters other than ASCII white space; ``bytes.split()`` finds the same.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -23,14 +21,6 @@ REMEMBERED_WORDS = 1_000_000
 NO_ID = 2**63 - 1
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """The rows written once to the shared work folder and read back, so that several later
-    steps read them without computing them again and a lost executor loses none of them."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def let(value: Column, body) -> Column:
     """``body(value)`` with the value computed once a row, however often the body uses it."""
     return F.transform(F.array(value), body)[0]

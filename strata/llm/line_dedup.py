@@ -10,9 +10,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import buckets, mixed, pack, stored, unpack
+from strata.llm.common import buckets, mixed, pack, unpack
 from strata.llm.components import connected_components
 from strata.llm.spans import batch_of, groups
+from strata.session import stored
 from strata.sources.tables import read_table
 
 #: Different lines hashed together in a task; bounds its memory.

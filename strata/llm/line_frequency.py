@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import let, stored
+from strata.llm.common import let
+from strata.session import stored
 from strata.sources.tables import read_table
 
 SPACES = r"[\x20\x09-\x0D]+"

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.common import WORD, stored
+from strata.llm.common import WORD
+from strata.session import stored
 from strata.sources.tables import read_table
 
 #: Slices of a source's shuffled order; running totals are taken within a slice and added up.
