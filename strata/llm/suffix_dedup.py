@@ -157,26 +157,34 @@ def repeated_starts(text: np.ndarray, counted: np.ndarray, length: int) -> np.nd
     """Whether the ``length``-byte string at each counted start also stands at another one.
 
     On the Burrows-Wheeler transform, breadth first: places between neighbouring suffixes that
-    share 0 bytes come first; from those that share l bytes, extending backwards by each byte
-    value leads to those that share l + 1.  After ``length`` steps, neighbours without a value
-    share at least ``length`` bytes, and longer common prefixes are never worked out."""
+    share 0 bytes come first; from those that share l bytes, extending backwards by a byte value
+    leads to those that share l + 1.  After ``length`` steps, neighbours without a value share at
+    least ``length`` bytes, and longer common prefixes are never worked out.
+
+    Place j lies between the suffixes that extend two successive occurrences of a value in the
+    transform, and is reached from any place between these.  Where they adjoin, as nearly always
+    in repeated text, that is a single one; only the others are searched for fresh places."""
     n = len(text)
     order = sorted_suffixes(text, length + 1)
     transform = text[order - 1]
-    by_value = np.argsort(transform, kind="stable")
-    values, begins = np.unique(transform[by_value], return_index=True)
-    places = np.split(by_value, begins[1:])
-    parted = np.zeros(n + 1, bool)
-    fresh = np.concatenate([begins, [n]])
-    parted[fresh] = True
+    source = np.argsort(transform, kind="stable")
+    extended = np.empty(n, np.int64)
+    extended[source] = np.arange(n)
+    begins = np.concatenate([[True], np.diff(transform[source]) != 0])
+    apart = np.nonzero(~begins & (np.diff(source, prepend=-1) != 1))[0]
+    parted = begins.copy()
+    fresh = np.nonzero(begins)[0]
     for _ in range(length - 1):
-        reached = np.concatenate([begin + np.searchsorted(place, fresh) for begin, place in zip(begins, places)])
-        reached = reached[~parted[reached]]
-        parted[reached] = True
-        fresh = np.unique(reached)
+        apart = apart[~parted[apart]]
+        until = np.zeros(n, np.int32)
+        until[fresh] = 1
+        np.cumsum(until, out=until)
+        reached = np.concatenate([extended[fresh], apart[until[source[apart]] > until[source[apart - 1]]]])
+        fresh = np.unique(reached[~parted[reached]])
         if not len(fresh):
             break
-    alike = np.cumsum(parted[:n])
+        parted[fresh] = True
+    alike = np.cumsum(parted)
     members = np.bincount(alike, weights=counted[order])
     found = np.zeros(n, bool)
     found[order] = members[alike] > 1
