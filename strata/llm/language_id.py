@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import stored
+from strata.session import stored
 from strata.sources.tables import read_table
 
 #: Table size for hashed byte trigrams.
@@ -53,11 +53,13 @@ class TextModel:
 
 
 def fit_text_model(labelled: DataFrame, sample_rows: int = 2000, max_languages: int = 32) -> TextModel:
-    """Fits the model on ``sample_rows`` rows with a language, those with the least hashes.
-    ``labelled`` has doc_id, text and lang; the ``max_languages`` most frequent in the sample count."""
-    sample = (labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("lang", F.col("text").cast("binary").alias("text"),
-                                                                             F.xxhash64("doc_id", "text").alias("h"))
-              .orderBy("h").limit(sample_rows).collect())
+    """Fits the model on ``sample_rows`` rows with a language, those whose ids have the least hashes.
+    ``labelled`` has doc_id, text and lang; the ``max_languages`` most frequent in the sample count.
+    The hashes are ranked first, so only the sample's own texts reach the driver."""
+    usable = labelled.filter("lang IS NOT NULL AND doc_id IS NOT NULL").withColumn("h", F.xxhash64("doc_id"))
+    last = usable.select("h").orderBy("h").limit(sample_rows).agg(F.max("h")).first()[0]
+    sample = [] if last is None else usable.filter(F.col("h") <= last).select(
+        "lang", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")).limit(sample_rows).collect()
     texts: dict[str, list[bytes]] = {}
     for row in sample:
         texts.setdefault(row.lang, []).append(bytes(row.text))
