@@ -47,10 +47,10 @@ def _by_key() -> Window:
 
 
 def _version_order(with_json: bool):
-    """Order of rows claiming one version: loaded last, then extracted last, then the greater
-    hash; the JSON text breaks a remaining tie only where the caller reads the JSON, so
+    """Order of rows claiming one version: extracted last, then the greater hash, then loaded
+    last; the JSON text breaks a remaining tie only where the caller reads the JSON, so
     other callers never scan that column."""
-    order = [F.col("valid_from").desc(), F.col("extraction_timestamp").desc(), F.col("record_hash").desc_nulls_last()]
+    order = [F.col("extraction_timestamp").desc(), F.col("record_hash").desc_nulls_last(), F.col("valid_from").desc()]
     if with_json:
         order.append(F.col("resource_json").desc_nulls_last())
     return order
@@ -60,7 +60,7 @@ def clean_history(history: DataFrame, require_json: bool = False, with_json: boo
     """Versions with a key and a version number, one row per (key, version).
 
     Exact repeats of a row (from a replayed load) collapse; should two different rows claim
-    the same version, the one loaded last (then the greater hash) is kept."""
+    the same version, the one extracted last (then the greater hash) is kept."""
     h = history.filter(F.col("resource_id").isNotNull() & F.col("version").isNotNull())
     if require_json:
         h = h.filter(F.col("resource_json").isNotNull())
@@ -72,13 +72,14 @@ def clean_history(history: DataFrame, require_json: bool = False, with_json: boo
 
 
 def current_versions(history: DataFrame, require_json: bool = False, with_json: bool | None = None) -> DataFrame:
-    """The open (highest) version of every key.  Written as top-1 per key, which Spark plans
-    as a partial per-partition limit before the shuffle and a final one after it."""
-    h = history.filter(F.col("resource_id").isNotNull() & F.col("version").isNotNull())
+    """The open (highest) version of every key; a row without a version number counts only
+    when its key has no numbered one.  Written as top-1 per key, which Spark plans as a partial
+    per-partition limit before the shuffle and a final one after it."""
+    h = history.filter(F.col("resource_id").isNotNull())
     if require_json:
         h = h.filter(F.col("resource_json").isNotNull())
     use_json = require_json if with_json is None else with_json
-    w = _by_key().orderBy(F.col("version").desc(), *_version_order(use_json))
+    w = _by_key().orderBy(F.col("version").desc_nulls_last(), *_version_order(use_json))
     return h.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
@@ -128,7 +129,9 @@ def stage_batch(records: DataFrame) -> DataFrame:
 def _current_for_merge(history: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Current versions of the keys a batch touches.  Restricting the stored history to the
     batch's keys first (a semi-join, broadcast when the batch is small) means the per-key
-    window only shuffles the versions of those keys, not the whole history."""
+    window only shuffles the versions of those keys, not the whole history.  Rows without a
+    version number cannot be numbered on from and take no part."""
+    history = history.filter(F.col("version").isNotNull())
     if keys is not None:
         history = history.join(keys, KEY, "left_semi")
     cur = current_versions(history)

@@ -12,23 +12,19 @@ from strata.functions import json_boolean, json_field, json_number, parse_date,
 from strata.operators.history import current_versions
 
 
-def current_records(history: DataFrame, resource_type=None, json_first: bool = True) -> DataFrame:
+def current_records(history: DataFrame, resource_type=None) -> DataFrame:
     """Open version of each record with a JSON document, optionally of one type or a list of
     types, with the document parsed once into ``_doc``.
 
-    With ``json_first`` rows without a document are set aside before the highest version is
-    chosen (a record whose newest row lost its document shows its previous version);
-    otherwise the highest version is chosen first and dropped when it has no document."""
+    Rows without a document are set aside before the highest version is chosen, so a record
+    whose newest row lost its document shows its previous version."""
     if resource_type is None:
         h = history
     elif isinstance(resource_type, str):
         h = history.filter(F.col("resource_type") == resource_type)
     else:
         h = history.filter(F.col("resource_type").isin(list(resource_type)))
-    if json_first:
-        cur = current_versions(h, require_json=True)
-    else:
-        cur = current_versions(h, with_json=True).filter(F.col("resource_json").isNotNull())
+    cur = current_versions(h, require_json=True)
     return cur.withColumn("_doc", parse_json_text("resource_json"))
 
 
@@ -41,9 +37,9 @@ def project_fields(records: DataFrame, fields: Iterable[tuple[str, str]]) -> Dat
     )
 
 
-def silver_table(history: DataFrame, resource_type: str, field_map=FIELD_MAP, json_first: bool = True) -> DataFrame:
+def silver_table(history: DataFrame, resource_type: str, field_map=FIELD_MAP) -> DataFrame:
     """Current-record table of one type; a type without a map gets only the fixed columns."""
-    return project_fields(current_records(history, resource_type, json_first), field_map.get(resource_type, ()))
+    return project_fields(current_records(history, resource_type), field_map.get(resource_type, ()))
 
 
 def silver_tables(history: DataFrame, field_map=FIELD_MAP) -> dict[str, DataFrame]:

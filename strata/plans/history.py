@@ -274,13 +274,15 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 _CLEAN_SQL = """
 WITH h AS (SELECT DISTINCT * FROM resource_history WHERE resource_id IS NOT NULL AND version IS NOT NULL),
 k AS (SELECT * FROM h QUALIFY row_number() OVER (PARTITION BY resource_type, resource_id, version
-      ORDER BY valid_from DESC, extraction_timestamp DESC, record_hash DESC NULLS LAST, resource_json DESC NULLS LAST) = 1),
+      ORDER BY extraction_timestamp DESC, record_hash DESC NULLS LAST, valid_from DESC, resource_json DESC NULLS LAST) = 1),
 v AS (SELECT *, lead(valid_from) OVER (PARTITION BY resource_type, resource_id ORDER BY version) AS valid_to FROM k)
 """
 
-CURRENT_VERSIONS_SQL = _CLEAN_SQL + """
+CURRENT_VERSIONS_SQL = """
 SELECT resource_type, resource_id, version, record_hash, fhir_last_updated, extraction_timestamp, valid_from
-FROM v WHERE valid_to IS NULL
+FROM resource_history WHERE resource_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY resource_type, resource_id ORDER BY version DESC NULLS LAST,
+        extraction_timestamp DESC, record_hash DESC NULLS LAST, valid_from DESC) = 1
 """
 
 SNAPSHOT_AS_OF_SQL = _CLEAN_SQL + """
@@ -316,9 +318,10 @@ ORDER BY resource_type, resource_id, version LIMIT 5
 
 _CURRENT_JSON_SQL = """
 WITH h AS (SELECT DISTINCT * FROM resource_history
-           WHERE resource_id IS NOT NULL AND resource_json IS NOT NULL AND version IS NOT NULL),
+           WHERE resource_id IS NOT NULL AND resource_json IS NOT NULL),
 cur AS (SELECT * FROM h QUALIFY row_number() OVER (PARTITION BY resource_type, resource_id
-        ORDER BY version DESC, valid_from DESC, extraction_timestamp DESC, record_hash DESC, resource_json DESC) = 1)
+        ORDER BY version DESC NULLS LAST, extraction_timestamp DESC, record_hash DESC NULLS LAST,
+                 valid_from DESC, resource_json DESC) = 1)
 """
 
 OBSERVATION_VALUE_SUMMARY_SQL = _CURRENT_JSON_SQL + """,

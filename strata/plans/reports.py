@@ -23,22 +23,22 @@ def current_tables(history: DataFrame) -> dict[str, DataFrame]:
 
 def silver_patient(spark: SparkSession, root: str) -> DataFrame:
     """Current patients: names, gender, birth date and active flag as text, with lineage."""
-    return written(silver.silver_table(read_history(spark, root), "Patient", json_first=False), "silver_patient")
+    return written(silver.silver_table(read_history(spark, root), "Patient"), "silver_patient")
 
 
 def silver_encounter(spark: SparkSession, root: str) -> DataFrame:
     """Current encounters: status, class, patient reference and period as text, with lineage."""
-    return written(silver.silver_table(read_history(spark, root), "Encounter", json_first=False), "silver_encounter")
+    return written(silver.silver_table(read_history(spark, root), "Encounter"), "silver_encounter")
 
 
 def silver_observation(spark: SparkSession, root: str) -> DataFrame:
     """Current observations: status, code, references, quantity and time as text, with lineage."""
-    return written(silver.silver_table(read_history(spark, root), "Observation", json_first=False), "silver_observation")
+    return written(silver.silver_table(read_history(spark, root), "Observation"), "silver_observation")
 
 
 def silver_condition(spark: SparkSession, root: str) -> DataFrame:
     """Current conditions: clinical status, code, patient reference and dates as text, with lineage."""
-    return written(silver.silver_table(read_history(spark, root), "Condition", json_first=False), "silver_condition")
+    return written(silver.silver_table(read_history(spark, root), "Condition"), "silver_condition")
 
 
 def written(table: DataFrame, name: str) -> DataFrame:
@@ -115,9 +115,10 @@ def as_of_patient_summary(spark: SparkSession, root: str, t: str = AS_OF_SUMMARY
 # DuckDB statement of the current records every report starts from.
 CURRENT_RECORDS_SQL = """
 WITH h AS (SELECT DISTINCT * FROM resource_history
-           WHERE resource_id IS NOT NULL AND resource_json IS NOT NULL AND version IS NOT NULL),
+           WHERE resource_id IS NOT NULL AND resource_json IS NOT NULL),
 cur AS (SELECT * FROM h QUALIFY row_number() OVER (PARTITION BY resource_type, resource_id
-        ORDER BY version DESC, valid_from DESC, extraction_timestamp DESC, record_hash DESC, resource_json DESC) = 1)
+        ORDER BY version DESC NULLS LAST, extraction_timestamp DESC, record_hash DESC NULLS LAST,
+                 valid_from DESC, resource_json DESC) = 1)
 """
 
 PATIENT_SUMMARY_SQL = CURRENT_RECORDS_SQL + """,
@@ -169,20 +170,10 @@ FROM c LEFT JOIN p ON p.ref = c.patient_ref
 """
 
 
-# Current-record tables choose the highest version first and then drop it when it has no JSON.
-CURRENT_THEN_JSON_SQL = """
-WITH h AS (SELECT DISTINCT * FROM resource_history WHERE resource_id IS NOT NULL AND version IS NOT NULL),
-top AS (SELECT * FROM h QUALIFY row_number() OVER (PARTITION BY resource_type, resource_id
-        ORDER BY version DESC, valid_from DESC, extraction_timestamp DESC, record_hash DESC NULLS LAST,
-                 resource_json DESC NULLS LAST) = 1),
-cur AS (SELECT * FROM top WHERE resource_json IS NOT NULL)
-"""
-
-
 def _silver_sql(resource_type: str) -> str:
     fields = ",\n       ".join(f"json_extract_string(resource_json, '{path}') AS {name}"
                                for name, path in silver.FIELD_MAP[resource_type])
-    return CURRENT_THEN_JSON_SQL + f"""
+    return CURRENT_RECORDS_SQL + f"""
 SELECT resource_id,
        {fields},
        fhir_last_updated, extraction_timestamp, api_url_or_params, valid_from, record_hash
@@ -263,7 +254,7 @@ AS_OF_PATIENT_SUMMARY_SQL = """
 WITH h AS (SELECT DISTINCT * FROM resource_history
            WHERE resource_id IS NOT NULL AND version IS NOT NULL AND resource_json IS NOT NULL),
 k AS (SELECT * FROM h QUALIFY row_number() OVER (PARTITION BY resource_type, resource_id, version
-      ORDER BY valid_from DESC, extraction_timestamp DESC, record_hash DESC NULLS LAST, resource_json DESC NULLS LAST) = 1),
+      ORDER BY extraction_timestamp DESC, record_hash DESC NULLS LAST, valid_from DESC, resource_json DESC NULLS LAST) = 1),
 v AS (SELECT *, lead(valid_from) OVER (PARTITION BY resource_type, resource_id ORDER BY version) AS valid_to FROM k),
 cur AS (SELECT * FROM v WHERE valid_from <= TIMESTAMPTZ '2023-12-01 00:00:00+00'
         AND (valid_to IS NULL OR TIMESTAMPTZ '2023-12-01 00:00:00+00' < valid_to)),

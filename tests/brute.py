@@ -119,11 +119,11 @@ def landed_records(landing_rows: list[dict]) -> list[dict]:
 def current_history(history_rows: list[dict]) -> dict:
     best = {}
     for r in history_rows:
-        if r["resource_id"] is None or r["version"] is None:
+        if r["resource_id"] is None:
             continue
         k = (r["resource_type"], r["resource_id"])
-        rank = (r["version"], _naive(r["valid_from"]), _naive(r["extraction_timestamp"]), r["record_hash"] or "",
-                r["resource_json"] or "")
+        rank = (r["version"] is not None, r["version"] or 0, _naive(r["extraction_timestamp"]), r["record_hash"] or "",
+                _naive(r["valid_from"]), r["resource_json"] or "")
         if k not in best or rank > best[k][0]:
             best[k] = (rank, r)
     return {k: v[1] for k, v in best.items()}
@@ -140,7 +140,7 @@ def load(history_rows: list[dict], records: list[dict], as_of: dt.datetime) -> l
     by_key = {}
     for (t, i, _), (_, r) in staged.items():
         by_key.setdefault((t, i), []).append(r)
-    cur = current_history(history_rows)
+    cur = current_history([r for r in history_rows if r["version"] is not None])
     new = []
     for key, rows in by_key.items():
         rows.sort(key=lambda r: (r["source_time"], r["extraction_timestamp"], r["record_hash"]))

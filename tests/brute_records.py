@@ -89,7 +89,7 @@ def _clean(history_rows):
         if r["resource_id"] is None or r["version"] is None:
             continue
         k = (r["resource_type"], r["resource_id"], r["version"])
-        rank = (_naive(r["valid_from"]), _naive(r["extraction_timestamp"]), r["record_hash"] or "",
+        rank = (_naive(r["extraction_timestamp"]), r["record_hash"] or "", _naive(r["valid_from"]),
                 r["resource_json"] or "")
         if k not in best or rank > best[k][0]:
             best[k] = (rank, r)
@@ -262,7 +262,7 @@ def patient_attribute_changes(history_rows):
                 or r["version"] is None:
             continue
         k = (r["resource_id"], r["version"])
-        rank = (_naive(r["valid_from"]), _naive(r["extraction_timestamp"]), r["record_hash"] or "", r["resource_json"])
+        rank = (_naive(r["extraction_timestamp"]), r["record_hash"] or "", _naive(r["valid_from"]), r["resource_json"])
         if k not in rows or rank > rows[k][0]:
             rows[k] = (rank, r)
     out = []
