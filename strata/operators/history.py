@@ -17,7 +17,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions import source_time
+from strata.functions import is_json_object, source_time
+from strata.operators import bundles
 from strata.session import stored
 
 KEY = ["resource_type", "resource_id"]
@@ -116,13 +117,17 @@ def changes_between(versions: DataFrame, t1, t2) -> DataFrame:
                           F.when(F.col("v1").isNull(), "added").otherwise("changed").alias("change_kind"))
 
 
+def latest_copy() -> Column:
+    """Of the copies of one content: the one extracted last, then from the greatest source file."""
+    return F.max(F.struct("extraction_timestamp", "source_file", "page_number", "source_time",
+                          "fhir_last_updated", "api_url_or_params", "resource_json"))
+
+
 def stage_batch(records: DataFrame) -> DataFrame:
     """One row per (key, content hash) of a batch: the copy extracted last, then the one from
     the greatest source file.  Aggregated map-side first, so repeats never reach a shuffle."""
-    payload = F.struct("extraction_timestamp", "source_file", "page_number", "source_time",
-                       "fhir_last_updated", "api_url_or_params", "resource_json")
     staged = records.filter(F.col("resource_id").isNotNull()).groupBy(*KEY, "record_hash").agg(
-        F.max(payload).alias("_s"))
+        latest_copy().alias("_s"))
     return staged.select(*KEY, "record_hash", "_s.*")
 
 
@@ -151,7 +156,11 @@ def new_history_versions(history: DataFrame, records: DataFrame, as_of) -> DataF
 
     The staged batch is written to the shared work folder first: its keys and its rows are both
     needed, and the pages behind them are parsed only once."""
-    staged = stored(stage_batch(records), "staged")
+    return versions_of_staged(history, stored(stage_batch(records), "staged"), as_of)
+
+
+def versions_of_staged(history: DataFrame, staged: DataFrame, as_of) -> DataFrame:
+    """The same for a batch that is staged already."""
     cur = _current_for_merge(history, staged.select(*KEY).distinct())
     joined = staged.join(cur, KEY, "left")
     order = F.struct("source_time", "extraction_timestamp", "record_hash")
@@ -169,6 +178,41 @@ def new_history_versions(history: DataFrame, records: DataFrame, as_of) -> DataF
         _ts(as_of).alias("valid_from"), F.col("version").cast("bigint").alias("version"))
 
 
+def load_outcomes(history: DataFrame, landing: DataFrame, as_of) -> DataFrame:
+    """Per requested type, what becomes of every landed entry in one load of ``landing``.
+
+    An entry without an id is rejected.  Of the others, each distinct content of a record is added,
+    unchanged (it is the current version already) or stale, and its further copies are repeated.
+    The pages are parsed once: one grouping by content counts pages, entries and copies and stages
+    the batch, with all entries without an id in one group per type, summed before the shuffle."""
+    pages = bundles.parse_pages(bundles.successful_pages(landing)).withColumn(
+        "_readable", F.coalesce(is_json_object("_doc", "body"), F.lit(False)))
+    entries = bundles.resource_envelope(bundles.flatten_parsed(pages, [*bundles.PAGE_LINEAGE, "_readable"])).withColumn(
+        "source_time", source_time("fhir_last_updated", "extraction_timestamp"))
+    usable = F.col("resource_id").isNotNull()
+    first = F.coalesce("entry_pos", F.lit(0)) == 0
+    grouped = entries.withColumn("record_hash", F.when(usable, F.col("record_hash"))).withColumn(
+        "resource_json", F.when(usable, F.col("resource_json"))).groupBy(*KEY, "record_hash").agg(
+        latest_copy().alias("_s"), F.count_if(first).alias("pages"), F.count_if(first & ~F.col("_readable")).alias("unreadable_pages"),
+        F.count("entry_pos").alias("entries"))
+    counted = stored(grouped.select(*KEY, "record_hash", "_s.*", "pages", "unreadable_pages", "entries"), "staged")
+    staged = counted.filter(usable).drop("pages", "unreadable_pages", "entries")
+    content = [*KEY, "record_hash"]
+    added = versions_of_staged(history, staged, as_of).select(*content, F.lit("added").alias("_added"))
+    current = current_versions(history.join(staged.select(*KEY).distinct(), KEY, "left_semi")).select(
+        *content, F.lit("unchanged").alias("_unchanged"))
+    outcome = F.when(~usable, "rejected").otherwise(F.coalesce("_added", "_unchanged", F.lit("stale")))
+    judged = counted.select(*content, "pages", "unreadable_pages", "entries").join(added, content, "left").join(
+        current, content, "left").withColumn("outcome", outcome)
+
+    def total(value) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+    return judged.groupBy("resource_type").agg(
+        total("pages").alias("pages"), total("unreadable_pages").alias("unreadable_pages"), total("entries").alias("entries"),
+        total(F.when(~usable, F.col("entries"))).alias("rejected"), total(F.when(usable, F.col("entries") - 1)).alias("repeated"),
+        *[F.count_if(F.col("outcome") == o).alias(o) for o in ("added", "unchanged", "stale")])
+
+
 def scd2_merge(history: DataFrame, records: DataFrame, as_of, with_json: bool = True) -> DataFrame:
     """History after one load: every stored version plus the new ones, with validity."""
     new = new_history_versions(history, records, as_of)

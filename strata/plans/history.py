@@ -1,19 +1,24 @@
 """Jobs over the stored history and history loads from the landed pages.
 
-Each job takes a session and a table folder and returns a DataFrame; the load jobs return
-what a load would produce without touching the stored table (``strata.sources.history``
-appends the same rows to a history table).
+Each job takes a session and a table folder and returns a DataFrame.  Loads append to a folder
+beside the stored history (``strata.sources.history_store``), which is itself only read.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.config import FIELD_MAP, PAGE_SIZE
 from strata.functions import json_field, json_number, parse_json_text, source_time, utc_date
 from strata.operators import bundles, gold, grid, history as hist, paging, quality, silver
-from strata.sources.tables import read_history, read_job_runs, read_landing
+from strata.session import new_work_dir
+from strata.sources.history_store import HistoryStore
+from strata.sources.tables import read_history, read_job_runs, read_landing, table_path
+
+log = logging.getLogger(__name__)
 
 LOAD_AS_OF = "2024-04-01T00:00:00Z"
 SNAPSHOT_INSTANT = "2023-12-01T00:00:00Z"
@@ -210,14 +215,34 @@ def assign_pages(spark: SparkSession, root: str, page_size: int = PAGE_SIZE) ->
 # Loads of the landed pages into the history
 
 
+def _history_store(spark: SparkSession, root: str) -> HistoryStore:
+    """The stored history, with a folder of its own for what a load adds."""
+    return HistoryStore(spark, new_work_dir(spark, "history"), [table_path(root, "resource_history")])
+
+
 def _load_inputs(spark: SparkSession, root: str):
     return read_history(spark, root), bundles.landed_records(read_landing(spark, root))
 
 
 def bronze_history_load(spark: SparkSession, root: str, as_of: str = LOAD_AS_OF) -> DataFrame:
-    """History after merging every landed record as one load: all versions with validity."""
-    history, records = _load_inputs(spark, root)
-    return hist.scd2_merge(history, records, as_of)
+    """Appends every landed record's new versions to the history as one load, logs how many
+    versions it inserted and superseded, and returns all versions with validity."""
+    store = _history_store(spark, root)
+    done = store.load(bundles.landed_records(read_landing(spark, root)), as_of)
+    log.info("history load: %d versions inserted, %d superseded", done["inserted"], done["superseded"])
+    return hist.with_validity(store.read(), with_json=True).select(*hist.VERSION_COLUMNS)
+
+
+def load_reconciliation(spark: SparkSession, root: str, as_of: str = LOAD_AS_OF) -> DataFrame:
+    """Per type, what a load of all landed pages does with each entry, so that none is lost unseen."""
+    return hist.load_outcomes(read_history(spark, root), read_landing(spark, root), as_of)
+
+
+def history_table_layout(spark: SparkSession, root: str) -> DataFrame:
+    """The stored history written to a table that keeps each record type's rows apart, read back."""
+    store = HistoryStore(spark, new_work_dir(spark, "history"))
+    store.append(read_history(spark, root))
+    return store.read()
 
 
 def changed_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -251,15 +276,16 @@ WINDOW_RUN_START = "2024-02-14"
 
 
 def window_history_load(spark: SparkSession, root: str, as_of: str = LOAD_AS_OF) -> DataFrame:
-    """New versions from loading only the slices a manual run request names (its types and
-    days); other slices are left untouched."""
+    """Loads only the slices a manual run request names (its types and days) and returns the
+    versions this appended to the history; other slices are left untouched."""
     runs = read_job_runs(spark, root).filter(
         (F.col("run_kind") == "manual") & (F.trim("resource_type") == WINDOW_RUN_TYPES)
         & (F.trim("start_date") == WINDOW_RUN_START))
     scope = grid.extraction_grid(runs).select("resource_type", "batch_date").distinct()
     landing = read_landing(spark, root).join(scope, ["resource_type", "batch_date"], "left_semi")
-    new = hist.new_history_versions(read_history(spark, root), bundles.landed_records(landing), as_of)
-    return new.select("resource_type", "resource_id", "version", "record_hash", "fhir_last_updated")
+    store = _history_store(spark, root)
+    store.load(bundles.landed_records(landing), as_of)
+    return store.appended().select("resource_type", "resource_id", "version", "record_hash", "fhir_last_updated")
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -88,7 +88,7 @@ def refresh(spark: SparkSession, landing: DataFrame, store: HistoryStore, work_d
         if t in chosen or not sinks.path_exists(spark, tables[name]):
             current_jobs[name] = (silver.silver_table(history, t), tables[name])
     counts.update(_write_tables(current_jobs))
-    cur = {t: spark.read.parquet(tables[f"silver_{t.lower()}"]) for t in FIELD_MAP}
+    cur = {t: open_table(spark, work_dir, "current", t) for t in FIELD_MAP}
     reports = {
         "patient_summary": gold.patient_summary(cur["Patient"], cur["Encounter"], cur["Observation"],
                                                 cur["Condition"]),
@@ -112,6 +112,32 @@ def _write_tables(jobs: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
     return {name: f.result() for name, f in futures.items()}
 
 
+#: Tables that a refresh writes, by layer and name.
+LAYERS = {"current": {t.lower(): f"silver_{t.lower()}" for t in FIELD_MAP},
+          "reports": {name: name for name in ("patient_summary", "encounter_detail", "condition_by_patient")}}
+
+
+def open_table(spark: SparkSession, work_dir: str, layer: str, name: str) -> DataFrame:
+    """A table that a refresh wrote under ``work_dir``.  Names ignore case; an unknown one is an error."""
+    table = LAYERS.get(layer.lower(), {}).get(name.lower())
+    if table is None:
+        raise ValueError(f"no table {name!r} in layer {layer!r}")
+    return spark.read.parquet(f"{work_dir}/{table}")
+
+
+PARTIAL_TYPES = ("Observation", "Condition")
+
+
+def partial_refresh(spark: SparkSession, root: str, types=PARTIAL_TYPES) -> DataFrame:
+    """Builds the current tables from the stored history, then loads and refreshes only some types.
+    Returns the patient summary over all four tables, of which the others stay as they were."""
+    work = new_work_dir(spark, "refresh")
+    store = HistoryStore(spark, f"{work}/history", [table_path(root, "resource_history")])
+    _write_tables({t: (silver.silver_table(store.read(), t), f"{work}/{LAYERS['current'][t.lower()]}") for t in FIELD_MAP})
+    refresh(spark, read_landing(spark, root), store, work, types=types)
+    return open_table(spark, work, "reports", "patient_summary")
+
+
 def refresh_from_folder(spark: SparkSession, root: str) -> RefreshResult:
     work = new_work_dir(spark, "refresh")
     store = HistoryStore(spark, f"{work}/history", [table_path(root, "resource_history")])
@@ -121,7 +147,7 @@ def refresh_from_folder(spark: SparkSession, root: str) -> RefreshResult:
 def medallion_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh of history, current tables and reports; returns the patient summary."""
     result = refresh_from_folder(spark, root)
-    return spark.read.parquet(result.tables["patient_summary"])
+    return open_table(spark, result.work_dir, "reports", "patient_summary")
 
 
 LAYER_TABLES = ("history_appended", "silver_patient", "silver_encounter", "silver_observation",
