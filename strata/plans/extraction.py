@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.config import STATUS_FAILED
-from strata.operators import audit, grid as slices
+from strata.operators import audit, grid as slices, landing as land
 from strata.sources import sinks
-from strata.sources.extract import Fetch, paged_extract, stamp_saved
+from strata.sources.extract import Fetch, paged_extract
 from strata.sources.tables import LANDING_COLUMNS, LANDING_SCHEMA
 
 
 class ExtractionFailed(RuntimeError):
-    """Raised after the audit rows are saved when any slice of the run failed."""
+    """Raised after the audit rows are saved when a slice of the run failed or a row is invalid."""
 
 
 def raw_extraction_run(spark: SparkSession, runs: DataFrame, base_url: str, fetch: Fetch, landing_store: str,
@@ -28,12 +28,12 @@ def raw_extraction_run(spark: SparkSession, runs: DataFrame, base_url: str, fetc
                        landed: DataFrame | None = None) -> DataFrame:
     """Fetch the slices the runs request (skipping slices already complete when ``landed``
     is given), land every page append-only, append the audit rows, and fail the run if any
-    slice failed - after the audit rows are saved.  Returns this run's landed rows."""
+    slice failed or a landed row breaks a rule - after the audit rows are saved.  Returns this run's landed rows."""
     requested = slices.extraction_grid(runs)
     if landed is not None:
         requested = slices.pending_slices(requested, landed).join(
             requested, ["run_id", "resource_type", "batch_date"], "inner")
-    pages = stamp_saved(paged_extract(requested, base_url, fetch, landing_root, parallelism=parallelism))
+    pages = paged_extract(requested, base_url, fetch, landing_root, parallelism=parallelism)
     marker = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     sinks.write_counted(pages.withColumn("extract_run", F.lit(marker)), landing_store, "append",
                         ("resource_type", "batch_date", "extract_run"))
@@ -44,4 +44,7 @@ def raw_extraction_run(spark: SparkSession, runs: DataFrame, base_url: str, fetc
     failed = this_run.filter(F.col("status") == STATUS_FAILED).count()
     if failed:
         raise ExtractionFailed(f"{failed} slice(s) failed; see the audit table at {audit_table}")
+    invalid = land.landing_row_validation(this_run).count()
+    if invalid:
+        raise ExtractionFailed(f"{invalid} landed row(s) break the landing contract")
     return this_run

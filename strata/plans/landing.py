@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from strata.operators import audit, bundles, grid, landing as land, records as rec
 from strata.operators.history import current_versions
+from strata.session import new_work_dir
+from strata.sources import sinks
 from strata.sources.tables import read_history, read_job_runs, read_landing
 
 RAW_WINDOW_TYPES = ("Observation", "Condition")
@@ -19,8 +21,11 @@ REQUEST_BASE_URL = "https://records.example.test/r4"
 
 
 def audit_log(spark: SparkSession, root: str) -> DataFrame:
-    """The nine-column audit log derived from the landing rows."""
-    return audit.audit_log(read_landing(spark, root))
+    """The nine-column audit log derived from the landing rows, appended to an audit table and
+    read back from it."""
+    table = new_work_dir(spark, "audit")
+    sinks.append_evolving(audit.audit_log(read_landing(spark, root)), table)
+    return sinks.read_evolving(spark, table).select(*audit.AUDIT_COLUMNS)
 
 
 def failed_calls(spark: SparkSession, root: str, resource_type: str | None = None) -> DataFrame:

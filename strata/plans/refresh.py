@@ -17,6 +17,7 @@ from strata.operators import audit, bundles, gold, history as hist, replay, silv
 from strata.session import new_work_dir
 from strata.sources import sinks
 from strata.sources.history_store import HistoryStore
+from strata.sources.page_files import attach_lineage, read_page_store
 from strata.sources.tables import (HISTORY_SCHEMA, LANDING_SCHEMA, read_history, read_job_runs, read_landing,
                                    table_path)
 
@@ -175,6 +176,16 @@ def history_replay_from_landing(spark: SparkSession, root: str) -> DataFrame:
     return hist.with_validity(combined, with_json=True).select(*hist.VERSION_COLUMNS)
 
 
+def load_page_files(spark: SparkSession, folder: str, calls: DataFrame, store: HistoryStore,
+                    as_of: str = LOAD_AS_OF) -> DataFrame:
+    """Loads pages kept as one file each into the history and returns the versions this added.
+    The files hold no URL or time; both come from the audit rows ``calls``, found by the file's path."""
+    pages = attach_lineage(read_page_store(spark, folder), calls, as_of, on=["source_file"])
+    store.load(bundles.landed_records(pages), as_of)
+    return store.appended().select("resource_type", "resource_id", "version", "record_hash", "fhir_last_updated",
+                                   "extraction_timestamp", "api_url_or_params", "_source_file")
+
+
 def load_without_quarantined(spark: SparkSession, landing: DataFrame, store: HistoryStore, quarantine_table: str,
                              as_of: str = LOAD_AS_OF) -> dict:
     """Write the pages and entries that cannot be loaded to their own table, then load the

@@ -119,7 +119,8 @@ def paged_extract(grid: DataFrame, base_url: str, fetch: Fetch, landing_root: st
     Slices are spread over ``parallelism`` tasks (by default one for each core), and each slice's
     pages are passed on when it is complete.
 
-    Returns landing rows (save time still null) with the declared landing schema."""
+    Returns landing rows with the declared landing schema; a page's save time is the moment its
+    slice was complete and handed on to be written."""
     slices = grid.select("resource_type", "batch_date",
                          request_url(base_url, F.col("resource_type"), F.col("batch_date"), page_size)
                          .alias("first_url")).distinct()
@@ -129,11 +130,9 @@ def paged_extract(grid: DataFrame, base_url: str, fetch: Fetch, landing_root: st
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for r in batch.itertuples(index=False):
-                yield pd.DataFrame(fetch_slice(r.resource_type, r.batch_date, r.first_url, fetch, landing_root), columns=columns)
+                rows = fetch_slice(r.resource_type, r.batch_date, r.first_url, fetch, landing_root)
+                saved = _now()
+                yield pd.DataFrame([row | {"save_timestamp": saved if row["status"] == STATUS_SUCCESS else None} for row in rows],
+                                   columns=columns)
 
     return slices.mapInPandas(run, LANDING_SCHEMA)
-
-
-def stamp_saved(pages: DataFrame) -> DataFrame:
-    """Set the save time of landed pages (failed slices keep a null save time)."""
-    return pages.withColumn("save_timestamp", F.when(F.col("status") == STATUS_SUCCESS, F.current_timestamp()))
