@@ -63,6 +63,17 @@ def test_record_dedup_emits_each_content_once(spark, sf01):
     assert normalise(spark_rows(out)) == normalise(spark_rows(want))
 
 
+def test_a_later_batch_can_hold_the_first_extraction(spark, sf01):
+    dedup = ingest.RecordDedup(spark, new_work_dir(spark, "dedup-order"))
+    pages = read_landing(spark, sf01)
+    late = F.col("extraction_timestamp") > pages.select(F.expr("percentile_approx(extraction_timestamp, 0.5)")).first()[0]
+    dedup(pages.filter(late), 0)
+    dedup(pages.filter(~late), 1)
+    want = bundles.landed_records(pages).groupBy(*hist.KEY, "record_hash").agg(
+        F.min("extraction_timestamp"), F.first("fhir_last_updated"))
+    assert normalise(spark_rows(dedup.contents())) == normalise(spark_rows(want))
+
+
 def test_current_observations_never_go_back(spark, sf01):
     work = new_work_dir(spark, "obs-test")
     _land_by_extraction_day(spark, sf01, f"{work}/landing")
