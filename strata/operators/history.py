@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions import is_json_object, source_time
+from strata.functions import is_json_object, parse_instant, source_time
 from strata.operators import bundles
 from strata.session import stored
 
@@ -254,6 +254,21 @@ def merge_metrics(versions: DataFrame, as_of) -> DataFrame:
         F.count_if(F.col("valid_to") == at).cast("bigint").alias("expired"))
 
 
+def compare_with_served(history: DataFrame, served: DataFrame) -> DataFrame:
+    """One row per key of the history's current versions or of the ``served`` records: ``same`` or
+    ``differs`` by content hash, ``missing`` from the history, or ``unseen`` among the served.
+
+    Of several served contents the one last updated counts, then the greatest hash."""
+    server = served.groupBy(*KEY).agg(F.max(F.struct(
+        parse_instant("fhir_last_updated").alias("at"), "record_hash", "fhir_last_updated")).alias("_s")).select(
+        *KEY, F.col("_s.record_hash").alias("server_hash"), F.col("_s.fhir_last_updated").alias("server_last_updated"), F.lit(True).alias("_served"))
+    stored_side = current_versions(history).select(*KEY, "version", F.col("record_hash").alias("history_hash"), F.lit(True).alias("_held"))
+    state = (F.when(F.col("_served").isNull(), "unseen").when(F.col("_held").isNull(), "missing")
+             .when(F.col("server_hash") == F.col("history_hash"), "same").otherwise("differs"))
+    return stored_side.join(server, KEY, "full").select(
+        *KEY, state.alias("state"), "version", "history_hash", "server_hash", "server_last_updated")
+
+
 def daily_change_counts(history: DataFrame) -> DataFrame:
     """Per type and load day: records first loaded, records given a new version, distinct keys."""
     h = history.filter(F.col("resource_id").isNotNull() & F.col("version").isNotNull()).select(

@@ -1,7 +1,8 @@
 """The extraction run: requested slices to landed pages and audit rows.
 
-Needs a reachable record server (or another ``fetch``), so it is a job for deployment,
-driven by the run requests in ``job_runs``.
+``raw_extraction_run`` asks a reachable record server (or another ``fetch``) for the run requests
+in ``job_runs``.  The jobs over a table folder take the servers' answers from its recording,
+``server_responses``, instead.
 """
 
 from __future__ import annotations
@@ -12,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.config import STATUS_FAILED
-from strata.operators import audit, grid as slices, landing as land
+from strata.config import STATUS_FAILED, STATUS_SUCCESS
+from strata.operators import audit, bundles, grid as slices, history, landing as land
+from strata.plans.history import LOAD_AS_OF
+from strata.session import new_work_dir
 from strata.sources import sinks
 from strata.sources.extract import Fetch, paged_extract
-from strata.sources.tables import LANDING_COLUMNS, LANDING_SCHEMA
+from strata.sources.history_store import HistoryStore
+from strata.sources.recorded import recorded_extract
+from strata.sources.tables import LANDING_COLUMNS, LANDING_SCHEMA, read_job_runs, read_landing, read_table, table_path
 
 
 class ExtractionFailed(RuntimeError):
@@ -33,14 +38,8 @@ def raw_extraction_run(spark: SparkSession, runs: DataFrame, base_url: str, fetc
     if landed is not None:
         requested = slices.pending_slices(requested, landed).join(
             requested, ["run_id", "resource_type", "batch_date"], "inner")
-    pages = paged_extract(requested, base_url, fetch, landing_root, parallelism=parallelism)
-    marker = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    sinks.write_counted(pages.withColumn("extract_run", F.lit(marker)), landing_store, "append",
-                        ("resource_type", "batch_date", "extract_run"))
-    stored = T.StructType(list(LANDING_SCHEMA.fields) + [T.StructField("extract_run", T.StringType())])
-    this_run = (spark.read.schema(stored).parquet(landing_store)
-                .filter(F.col("extract_run") == marker).select(*LANDING_COLUMNS))
-    sinks.append_evolving(audit.audit_log(this_run), audit_table)
+    this_run = land_and_audit(paged_extract(requested, base_url, fetch, landing_root, parallelism=parallelism),
+                              landing_store, audit_table)
     failed = this_run.filter(F.col("status") == STATUS_FAILED).count()
     if failed:
         raise ExtractionFailed(f"{failed} slice(s) failed; see the audit table at {audit_table}")
@@ -48,3 +47,43 @@ def raw_extraction_run(spark: SparkSession, runs: DataFrame, base_url: str, fetc
     if invalid:
         raise ExtractionFailed(f"{invalid} landed row(s) break the landing contract")
     return this_run
+
+
+def land_and_audit(pages: DataFrame, landing_store: str, audit_table: str) -> DataFrame:
+    """Appends pages to the landing store and their audit rows to the audit table, and returns
+    the landed rows, read back."""
+    marker = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    balanced = pages.hint("rebalance", "resource_type", "batch_date")
+    sinks.write_counted(balanced.withColumn("extract_run", F.lit(marker)), landing_store, "append",
+                        ("resource_type", "batch_date", "extract_run"))
+    stored = T.StructType(list(LANDING_SCHEMA.fields) + [T.StructField("extract_run", T.StringType())])
+    this_run = (pages.sparkSession.read.schema(stored).parquet(landing_store)
+                .filter(F.col("extract_run") == marker).select(*LANDING_COLUMNS))
+    sinks.append_evolving(audit.audit_log(this_run), audit_table)
+    return this_run
+
+
+def recorded_pages(spark: SparkSession, root: str, as_of: str = LOAD_AS_OF) -> DataFrame:
+    """Landing rows of every slice that any run requests, from the recorded answers."""
+    return recorded_extract(slices.extraction_grid(read_job_runs(spark, root)), read_table(spark, root, "server_responses"), as_of)
+
+
+def recorded_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Lands and audits the slices of all run requests, from the recorded answers, and returns per
+    run its slices, pages and failed slices.  A run with a failed slice is marked failed; the
+    others stand, so the job itself goes on."""
+    landed = land_and_audit(recorded_pages(spark, root), new_work_dir(spark, "landing"), new_work_dir(spark, "audit"))
+    per_slice = landed.groupBy("resource_type", "batch_date").agg(
+        F.count_if(F.col("status") == STATUS_SUCCESS).alias("pages"), F.count_if(F.col("status") == STATUS_FAILED).alias("failed_slices"))
+    runs = read_job_runs(spark, root)
+    totals = slices.extraction_grid(runs).join(per_slice, ["resource_type", "batch_date"], "left").groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("slices"), F.sum("pages").alias("pages"), F.sum("failed_slices").alias("failed_slices"))
+    return runs.select("run_id").join(totals, "run_id", "left").na.fill(0).withColumn("run_failed", F.col("failed_slices") > 0)
+
+
+def server_reconciliation(spark: SparkSession, root: str, as_of: str = LOAD_AS_OF) -> DataFrame:
+    """Every record of the loaded history or of the servers' whole slices, and whether both agree:
+    same, differs, missing (from the history) or unseen (on the servers)."""
+    store = HistoryStore(spark, new_work_dir(spark, "history"), [table_path(root, "resource_history")])
+    store.load(bundles.landed_records(read_landing(spark, root)), as_of)
+    return history.compare_with_served(store.read(), bundles.landed_records(recorded_pages(spark, root, as_of)))
