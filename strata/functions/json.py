@@ -30,10 +30,40 @@ def parse_json_text(text) -> Column:
     return F.when(F.octet_length(t) > MAX_JSON_BYTES, too_large.cast("string").try_cast("variant")).otherwise(whole)
 
 
+_NUMBER_KIND = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
+
+# What a number not yet in canonical form can look like in a variant's text: an exponent, a
+# fraction of zero, many zeros behind the point, or more digits than a double has.
+_UNUSUAL_NUMBER = r"[0-9]E-?[0-9]|\.0([,}\]]|$)|\.000000|[0-9.]{18}"
+
+
 def canonical_json(variant) -> Column:
-    """Compact JSON of a variant: keys sorted at every depth, array order kept, no
-    whitespace, integral numbers without a fraction and non-ASCII characters unescaped."""
-    return F.to_json(_col(variant))
+    """Compact JSON of a variant: keys sorted at every depth, array order kept, no whitespace,
+    non-ASCII characters unescaped, integral numbers without a fraction or exponent and others
+    in the shortest form that reads back as the same double (an exponent only below 1e-6)."""
+    text = F.to_json(_col(variant))
+    return F.when(text.rlike(_UNUSUAL_NUMBER), _with_plain_numbers(text)).otherwise(text)
+
+
+def _with_plain_numbers(text: Column) -> Column:
+    """Rewrites the numbers in JSON text.  With escaped backslashes and quotes set aside as control
+    characters, which JSON text never holds as such, every second part between quotes is a string."""
+    parts = F.split(F.replace(F.replace(text, F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02")), '"')
+
+    def outside_strings(part: Column) -> Column:
+        pieces = F.regexp_extract_all(part, F.lit("-?[0-9][0-9.E+-]*|[^0-9-]+"), F.lit(0))
+        return F.array_join(F.transform(pieces, lambda t: F.when(t.rlike("[0-9][.E]"), _plain_number(t)).otherwise(t)), "")
+    fixed = F.array_join(F.transform(parts, lambda part, i: F.when(i % 2 == 0, outside_strings(part)).otherwise(part)), '"')
+    return F.replace(F.replace(fixed, F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\"))
+
+
+def _plain_number(text: Column) -> Column:
+    value, size = text.cast("double"), F.abs(text.cast("double"))
+    shortest = value.cast("string")
+    written_out = F.when(size < 1, shortest.cast("decimal(38,30)").cast("string")).otherwise(shortest.cast("decimal(38,18)").cast("string"))
+    return (F.when(size == 0, "0").when(value == F.rint(value), F.format_string("%.0f", value))
+            .when(size < 1e-6, F.replace(F.lower(shortest), F.lit(".0e"), F.lit("e")))
+            .when(shortest.contains("E"), F.regexp_replace(written_out, "0+$", "")).otherwise(shortest))
 
 
 def content_hash(text) -> Column:
@@ -51,8 +81,7 @@ def json_number(variant, path: str) -> Column:
     """Numeric value at a path as a double, only when the JSON value is a number."""
     v = F.try_variant_get(_col(variant), path, "variant")
     kind = F.schema_of_variant(v)
-    is_number = kind.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$")
-    return F.when(is_number, F.try_variant_get(v, "$", "double"))
+    return F.when(kind.rlike(_NUMBER_KIND), F.try_variant_get(v, "$", "double"))
 
 
 def json_boolean(variant, path: str) -> Column:

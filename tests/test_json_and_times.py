@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from strata.functions import parse_instant, parse_json_text
+from strata.functions import canonical_json, parse_instant, parse_json_text
 from strata.operators import landing as land
 from strata.plans import landing
 from strata.session import new_work_dir
@@ -65,3 +65,15 @@ def test_a_landing_store_streams_with_its_types_and_days(spark):
     query.awaitTermination()
     rows = spark.read.parquet(f"{work}/out").select("resource_type", "batch_date", "page_number").collect()
     assert sorted(map(tuple, rows)) == [("Patient", DAY, 1), ("Patient", DAY, 2)]
+
+
+def test_numbers_have_one_canonical_form_outside_strings(spark):
+    forms = {"1e2": "100", "100.0": "100", "-0.0": "0", "1.5E+3": "1500", "1e30": "1" + "0" * 30, "1e-7": "1e-7", "0.0000001": "1e-7",
+             "1.20e-4": "0.00012", "0.00012": "0.00012", "7.10": "7.1", "12345678.9012e0": "12345678.9012", "-2.5e-9": "-2.5e-9",
+             "0.1000000000000000055511151231257827": "0.1", "12345678901234567890": "12345678901234567890", "72": "72"}
+    name = r'5.0, 1E2] \"1.0\" \\'  # made-up text that looks like numbers
+    texts = [f'{{"b":[{number}, {number}],"a":"{name}", "{name}" : {number}}}' for number in forms]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", canonical_json(parse_json_text("t")).alias("c"))
+    expected = [f'{{"{name}":{n},"a":"{name}","b":[{n},{n}]}}' for n in forms.values()]
+    assert [r.c for r in rows.orderBy("i").collect()] == expected
+    assert spark.range(1).select(canonical_json(F.try_parse_json(F.lit("1e2")))).first()[0] == "100"
