@@ -67,9 +67,12 @@ def _fold(batches):
         yield out.append_column("version", pa.array(versions, pa.int64()))
 
 
-def replayed_versions(history: DataFrame, records: DataFrame, runs: DataFrame) -> DataFrame:
-    """New versions from loading each scheduled run's records in run order on top of history."""
+def replayed_versions(history: DataFrame, records: DataFrame, runs: DataFrame, after=None) -> DataFrame:
+    """New versions from loading each scheduled run's records in run order on top of history;
+    with ``after`` (microseconds since 1970), of the runs started later only."""
     assigned = assign_to_runs(records.filter(F.col("resource_id").isNotNull()), runs)
+    if after is not None:
+        assigned = assigned.filter(F.unix_micros("run_started_at") > after)
     staged = assigned.groupBy(*hist.KEY, "run_started_at", "record_hash").agg(F.max(F.struct(
         "extraction_timestamp", "source_file", "page_number", "source_time", "fhir_last_updated",
         "api_url_or_params", "resource_json")).alias("_s"))

@@ -162,18 +162,36 @@ def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def replay_loads(history: DataFrame, records: DataFrame, runs: DataFrame, store: str) -> DataFrame:
+    """Loads each scheduled run's records in run order on top of ``history``, and returns it with
+    the versions that the loads appended to ``store``.
+
+    All loads are computed in one pass, on top of those the store holds already, and then appended
+    one by one, each by moving its finished folder.  So a replay that was interrupted goes on
+    after its last completed load when it is started again with the same store."""
+    spark = history.sparkSession
+
+    def loaded() -> DataFrame:
+        stored_rows = history.select(*hist.STORED_COLUMNS)
+        if not sinks.path_exists(spark, store):
+            return stored_rows
+        return stored_rows.unionByName(spark.read.schema(HISTORY_SCHEMA).parquet(store).select(*hist.STORED_COLUMNS))
+
+    last = None
+    if sinks.path_exists(spark, store):
+        last = spark.read.schema(HISTORY_SCHEMA).parquet(store).agg(F.max(F.unix_micros("valid_from"))).first()[0]
+    new = replay.replayed_versions(loaded(), records, runs, after=last)
+    finished = new_work_dir(spark, "replayed")
+    sinks.write_counted(new.withColumn("load_at", F.unix_micros("valid_from")), finished, "append", ("load_at",))
+    sinks.move_folders(spark, finished, store, "load_at=")
+    return loaded()
+
+
 def history_replay_from_landing(spark: SparkSession, root: str) -> DataFrame:
-    """History rebuilt by loading the landed pages run after run on top of the stored one.
-    The replayed versions are appended to a store of their own, partitioned by load."""
-    history = read_history(spark, root)
-    records = bundles.landed_records(read_landing(spark, root))
-    new = replay.replayed_versions(history, records, read_job_runs(spark, root))
-    store = new_work_dir(spark, "replay")
-    sinks.write_counted(new.withColumn("load_at", F.date_format("valid_from", "yyyyMMddHHmmss")), store,
-                        "append", ("load_at",))
-    appended = spark.read.schema(HISTORY_SCHEMA).parquet(store).select(*hist.STORED_COLUMNS)
-    combined = history.select(*hist.STORED_COLUMNS).unionByName(appended)
-    return hist.with_validity(combined, with_json=True).select(*hist.VERSION_COLUMNS)
+    """History rebuilt by loading the landed pages run after run on top of the stored one."""
+    history = replay_loads(read_history(spark, root), bundles.landed_records(read_landing(spark, root)),
+                           read_job_runs(spark, root), new_work_dir(spark, "replay"))
+    return hist.with_validity(history, with_json=True).select(*hist.VERSION_COLUMNS)
 
 
 def load_page_files(spark: SparkSession, folder: str, calls: DataFrame, store: HistoryStore,

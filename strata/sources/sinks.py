@@ -20,6 +20,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def move_folders(spark: SparkSession, source: str, target: str, prefix: str) -> None:
+    """Move the folders of ``source`` whose names start with ``prefix`` into ``target``, one by one
+    in the order of their names."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = jvm_path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(jvm_path(target))
+    for name in sorted(f.getPath().getName() for f in fs.listStatus(jvm_path(source))):
+        if name.startswith(prefix) and not fs.rename(jvm_path(f"{source}/{name}"), jvm_path(f"{target}/{name}")):
+            raise OSError(f"cannot move {source}/{name} to {target}")
+
+
 def write_observed(df: DataFrame, path: str, mode: str, partition_by=(), metrics=None) -> dict:
     """Write and return metrics observed during the write itself (no second pass): the row
     count under ``rows`` plus any named aggregate expressions given in ``metrics``."""

@@ -1,4 +1,5 @@
 import os
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from strata.plans import refresh
 from strata.session import new_work_dir
 from strata.sources import sinks
 from strata.sources.history_store import HistoryStore
-from strata.sources.tables import LANDING_COLUMNS, LANDING_SCHEMA, read_history, read_landing, table_path
+from strata.sources.tables import LANDING_COLUMNS, LANDING_SCHEMA, read_history, read_job_runs, read_landing, table_path
 from tests import brute
 from tests.oracle import normalise, spark_rows
 
@@ -144,3 +145,22 @@ def test_refresh_of_chosen_types_keeps_other_tables(spark, sf01):
     assert "silver_encounter" not in again.row_counts and again.row_counts["silver_patient"] > 0
     assert again.row_counts["history_appended"] == 0
     assert normalise(spark_rows(spark.read.parquet(again.tables["silver_encounter"]))) == enc_before
+
+
+def test_interrupted_replay_goes_on_after_its_last_completed_load(spark, sf001, monkeypatch):
+    inputs = (read_history(spark, sf001), bundles.landed_records(read_landing(spark, sf001)), read_job_runs(spark, sf001))
+    want = refresh.replay_loads(*inputs, new_work_dir(spark, "replay-once"))
+    store, move = new_work_dir(spark, "replay-twice"), sinks.move_folders
+
+    def move_first(spark, source, target, prefix):
+        names = sorted(f for f in os.listdir(urlparse(source).path) if f.startswith(prefix))
+        assert len(names) > 2
+        move(spark, source, target, names[0])
+        raise OSError("interrupted for the test")
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="interrupted"):
+        patched.setattr(sinks, "move_folders", move_first)
+        refresh.replay_loads(*inputs, store)
+    assert len([f for f in os.listdir(urlparse(store).path) if f.startswith("load_at=")]) == 1
+    got = refresh.replay_loads(*inputs, store)
+    assert normalise(spark_rows(got)) == normalise(spark_rows(want))
+    assert refresh.replay_loads(*inputs, store).count() == want.count()
