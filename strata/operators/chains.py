@@ -37,14 +37,9 @@ def rank_to_end(nodes: DataFrame, rounds: int) -> DataFrame:
     for _ in range(rounds):
         ahead = state.select(F.col("nid").alias("_n"), F.col("nxt").alias("_nxt"), F.col("dist").alias("_d"),
                              F.col("end").alias("_end"))
-        joined = state.join(ahead, state["nxt"] == ahead["_n"], "left")
-        moving = F.col("nxt").isNotNull()
-        state = joined.select(
-            "nid",
-            F.when(moving, F.col("_nxt")).alias("nxt"),
-            F.when(moving, F.col("dist") + F.coalesce(F.col("_d"), F.lit(0))).otherwise(F.col("dist")).alias("dist"),
-            F.when(moving, F.col("_end")).otherwise(F.col("end")).alias("end"),
-        ).checkpoint(eager=True)
+        moving = state.filter(F.col("nxt").isNotNull()).join(ahead, F.col("nxt") == F.col("_n"), "left").select(
+            "nid", F.col("_nxt").alias("nxt"), (F.col("dist") + F.coalesce("_d", F.lit(0))).alias("dist"), F.col("_end").alias("end"))
+        state = moving.unionByName(state.filter(F.col("nxt").isNull())).checkpoint(eager=True)  # ended walks stay as they are
     return state.select("nid", "dist", "end")
 
 
