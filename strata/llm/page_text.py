@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements whose content is not text of the page; all but the last hold no further tags.
 RAW = frozenset("script style textarea title template noscript iframe select svg".split())
 
-# Elements that frame a page and never hold its article's text.
+# Elements that frame a page, unless they hold most of its text.
 FRAMES = frozenset("nav header footer aside form button dialog menu head".split())
 
 # Words in class, id and role attributes that name the same, or adverts, notices and comments.
@@ -35,6 +36,10 @@ FRAME_WORDS = re.compile(r"""(?ix)(?<![a-z])(ad|ads|advert\w*|sponsor\w*|promo\w
 |cookies?|consent|gdpr|notices?|popup|modal|overlay|alert|disclaimer|comments?|commentlist|replies|reply|respond|disqus|reviews?
 |complementary|contentinfo|navigation|search|form|toolbar|skip|hidden|copyright|legal|tags?)(?![a-z])""")
 
+# Those of them that can hold more text than the article does.
+FIRM_WORDS = re.compile(r"""(?ix)(?<![a-z])(comments?|commentlist|replies|reply|respond|disqus|reviews?|cookies?|consent|gdpr
+|disclaimer|copyright|legal|ads?|advert\w*|sponsor\w*|promo\w*)(?![a-z])""")
+
 # An end tag that is left out before the start of these.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
@@ -46,23 +51,55 @@ _SPACE = re.compile(r"\s+")
 _PUNCTUATION = re.compile(r"[.,;:!?]")
 
 
+#: Share of a page's text at which an element no longer counts as a frame, by kind of mark: what is
+#: hidden always does, and comments or adverts may well be longer than the article.
+HIDDEN, FIRM, LOOSE = 2.0, 0.9, 0.5
+
+
+class Piece(NamedTuple):
+    """Text between two tags; the marked elements around its block, and those within the block."""
+
+    text: str
+    around: tuple[int, ...]
+    within: tuple[int, ...]
+    linked: bool
+
+
 @dataclass
 class Block:
-    """A run of text between block tags: its tag path, whether a frame holds it, its pieces."""
+    """A run of text between block tags: the tags and numbers of the elements around it."""
 
     path: tuple[str, ...]
-    framed: bool
     places: tuple[int, ...]
-    pieces: list[str] = field(default_factory=list)
+    pieces: list[Piece] = field(default_factory=list)
+    text: str = ""
     linked: int = 0
 
-    def text(self) -> str:
-        return _SPACE.sub(" ", "".join(self.pieces)).strip()
 
+class Element(NamedTuple):
+    tag: str
+    place: int
+    around: tuple[int, ...]
+    within: tuple[int, ...]
+
+
+def _mark(tag: str, rest: str, open_tags: list[Element]) -> float | None:
+    """Kind of frame that an element seems to be, if any."""
+    if rest and _HIDDEN.search(rest):
+        return HIDDEN
+    if tag in FRAMES and not (tag == "header" and any(t.tag in ("article", "main") for t in open_tags)):
+        return LOOSE if tag == "form" else FIRM
+    if not rest or tag in ("html", "body", "article", "main"):
+        return None
+    names = " ".join("".join(m) for m in _NAMES.findall(rest)).replace("_", "-")
+    if not FRAME_WORDS.search(names):
+        return None
+    return FIRM if FIRM_WORDS.search(names) else LOOSE
 
-def blocks_of(page: str) -> list[tuple[Block, str]]:
-    """The blocks with text, in page order."""
-    open_tags: list[tuple[str, bool, int]] = [("", False, 0)]
+
+def blocks_of(page: str) -> list[Block]:
+    """The blocks with text outside frames, in page order."""
+    open_tags, marks = [Element("", 0, (), ())], {}
     found, current, at, count = [], None, 0, 0
 
     def add(text: str) -> None:
@@ -70,12 +107,11 @@ def blocks_of(page: str) -> list[tuple[Block, str]]:
         if current is None:
             if not text.strip():
                 return
-            kept = [t for t in open_tags if t[0] in BLOCKS]
-            current = Block(tuple(t[0] for t in kept), open_tags[-1][1], tuple(t[2] for t in kept))
+            kept = [t for t in open_tags if t.tag in BLOCKS]
+            current = Block(tuple(t.tag for t in kept), tuple(t.place for t in kept))
             found.append(current)
-        current.pieces.append(html.unescape(text))
-        if any(t[0] == "a" for t in open_tags):
-            current.linked += len(text)
+        current.pieces.append(Piece(html.unescape(text), open_tags[-1].around, open_tags[-1].within,
+                                    any(t.tag == "a" for t in open_tags)))
 
     def close(depth: int) -> None:
         del open_tags[depth:]
@@ -92,9 +128,9 @@ def blocks_of(page: str) -> list[tuple[Block, str]]:
         if tag in BLOCKS:
             current = None
         if ending:
-            depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), 0)
+            depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i].tag == tag), 0)
             if depth:
-                if any(t[0] in BLOCKS for t in open_tags[depth:]):
+                if any(t.tag in BLOCKS for t in open_tags[depth:]):
                     current = None
                 close(depth)
             continue
@@ -105,17 +141,53 @@ def blocks_of(page: str) -> list[tuple[Block, str]]:
         if tag in VOID:
             continue
         if tag in BLOCKS:  # a paragraph ends where another block starts
-            depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] in BLOCKS), 0)
-            if depth and (open_tags[depth][0] == "p" or tag in CLOSED_BY.get(open_tags[depth][0], ())):
+            depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i].tag in BLOCKS), 0)
+            if depth and (open_tags[depth].tag == "p" or tag in CLOSED_BY.get(open_tags[depth].tag, ())):
                 close(depth)
-        names = " ".join("".join(m) for m in _NAMES.findall(rest)) if rest else ""
-        in_article = tag == "header" and any(t[0] in ("article", "main") for t in open_tags)
-        framed = open_tags[-1][1] or tag in FRAMES and not in_article or bool(rest and _HIDDEN.search(rest)) or (
-            tag not in ("html", "body", "article", "main") and bool(FRAME_WORDS.search(names.replace("_", "-"))))
         count += 1
-        open_tags.append((tag, framed, count))
+        mark, (_, _, around, within) = _mark(tag, rest, open_tags), open_tags[-1]
+        if mark:
+            marks[count] = mark
+        own = (count,) if mark else ()
+        open_tags.append(Element(tag, count, around + within + own, ()) if tag in BLOCKS else
+                         Element(tag, count, around, within + own))
     add(page[at:])
-    return [(b, text) for b in found if (text := b.text())]
+    frames = _frames(found, marks)
+    for block in found:
+        _fill(block, frames)
+    return [b for b in found if b.text]
+
+
+def _frames(blocks: list[Block], marks: dict[int, float]) -> dict[int, float]:
+    """The marked elements that do frame the page.  One that holds most of the text is the page's
+    own body; links don't count.  If hardly any text is outside loosely marked elements, they say nothing."""
+    pieces = [({*p.around, *p.within}, len(p.text.strip())) for b in blocks for p in b.pieces if not p.linked]
+    frames = {place: HIDDEN for place, mark in marks.items() if mark == HIDDEN}
+    for kind in (FIRM, LOOSE):
+        pieces = [(places, n) for places, n in pieces if not places & frames.keys()]
+        total, held = sum(n for _, n in pieces), defaultdict(int)
+        for places, n in pieces:
+            for place in places:
+                held[place] += n
+        chosen = {place: kind for place, mark in marks.items() if mark == kind and held[place] <= kind * total}
+        if kind == LOOSE and sum(n for places, n in pieces if not places & chosen.keys()) <= (1 - FIRM) * total:
+            break
+        frames |= chosen
+    return frames
+
+
+def _fill(block: Block, frames: dict[int, float]) -> None:
+    """Sets a block's text from its pieces outside frames.  A loosely marked tag within the block is a
+    label when it comes first; later it is a part of the sentence."""
+    kept: list[Piece] = []
+    for piece in block.pieces:
+        inner = [frames[x] for x in piece.within if x in frames]
+        if any(x in frames for x in piece.around) or inner and (
+                max(inner) > LOOSE or not any(p.text.strip() for p in kept)):
+            continue
+        kept.append(piece)
+    block.text = _SPACE.sub(" ", "".join(p.text for p in kept)).strip()
+    block.linked = sum(len(p.text) for p in kept if p.linked)
 
 
 def _smooth(values: np.ndarray) -> np.ndarray:
@@ -132,7 +204,7 @@ def main_text(page: str | None, spread: float = 0.5) -> str:
     block, link text left out.  Both are smoothed in page order and multiplied; paths above
     ``spread`` standard deviations are content.  The element that holds most of their text is
     the article, and gives all its blocks, short ones too, except those in frames."""
-    blocks = [(b, t) for b, t in blocks_of(page or "") if not b.framed]
+    blocks = [(b, b.text) for b in blocks_of(page or "")]
     if not blocks:
         return ""
     by_path: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
