@@ -40,6 +40,12 @@ FRAME_WORDS = re.compile(r"""(?ix)(?<![a-z])(ad|ads|advert\w*|sponsor\w*|promo\w
 FIRM_WORDS = re.compile(r"""(?ix)(?<![a-z])(comments?|commentlist|replies|reply|respond|disqus|reviews?|cookies?|consent|gdpr
 |disclaimer|copyright|legal|ads?|advert\w*|sponsor\w*|promo\w*)(?![a-z])""")
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+# Elements that are parts of an article and never all of it.
+PARTS = HEADINGS | frozenset("""address blockquote caption dd dl dt figcaption figure header hgroup li ol p pre summary table tbody
+tfoot th thead tr ul""".split())
+
 # An end tag that is left out before the start of these.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
@@ -202,35 +208,48 @@ def main_text(page: str | None, spread: float = 0.5) -> str:
 
     All blocks of one tag path share its ratios: text length per block, and punctuation per
     block, link text left out.  Both are smoothed in page order and multiplied; paths above
-    ``spread`` standard deviations are content.  The element that holds most of their text is
-    the article, and gives all its blocks, short ones too, except those in frames."""
-    blocks = [(b, b.text) for b in blocks_of(page or "")]
+    ``spread`` standard deviations are content.  The smallest element that holds all of it, with
+    its title, is the article, and gives all its blocks, short ones too, except those in frames."""
+    blocks = blocks_of(page or "")
     if not blocks:
         return ""
     by_path: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
-    for b, text in blocks:
+    for b in blocks:
         sums = by_path[b.path]
-        sums[0] += max(0, len(text) - b.linked)
-        sums[1] += len(_PUNCTUATION.findall(text)) if b.linked < len(text) / 2 else 0
+        sums[0] += max(0, len(b.text) - b.linked)
+        sums[1] += len(_PUNCTUATION.findall(b.text)) if b.linked < len(b.text) / 2 else 0
         sums[2] += 1
-    length, points = (np.array([by_path[b.path][i] / by_path[b.path][2] for b, _ in blocks]) for i in (0, 1))
+    length, points = (np.array([by_path[b.path][i] / by_path[b.path][2] for b in blocks]) for i in (0, 1))
     fused = _smooth(length) * (1 + _smooth(points))
-    content = fused >= min(spread * fused.std(), fused.max())
-    held: dict[int, float] = defaultdict(float)
-    for (b, text), chosen in zip(blocks, content):
-        for place in b.places if chosen else ():
-            held[place] += len(text)
-    if not held:
-        return "\n".join(text for _, text in blocks)
-    most = max(held.values())
-    article = max(place for place, size in held.items() if size >= 0.6 * most and _holds_blocks(place, blocks, most))
-    return "\n".join(text for b, text in blocks if article in b.places)
-
-
-def _holds_blocks(place: int, blocks: list[tuple[Block, str]], most: float) -> bool:
-    """Whether an element is a container and not itself a single block of text."""
-    return any(b.places and b.places[-1] != place and place in b.places for b, _ in blocks) or all(
-        place in b.places for b, _ in blocks)
+    least = min(spread * fused.std(), fused.max())
+    content = (fused >= least) & (length * (1 + points) >= least)  # not by its neighbours alone
+    article = _article(blocks, [b for b, chosen in zip(blocks, content) if chosen] or blocks)
+    return "\n".join(b.text for b in blocks if article is None or article in b.places)
+
+
+def _article(blocks: list[Block], content: list[Block]) -> int | None:
+    """The element that holds all content and its title; None for the whole page.
+
+    Lists, tables and single blocks are parts of an article.  An element named article or main
+    that holds the content is taken whole.  Elsewhere the element grows as long as that adds a
+    heading before the content, and more text than links."""
+    around = list(zip(content[0].path, content[0].places))
+    while around and not all(around[-1][1] in b.places for b in content):
+        around.pop()
+    while around and (around[-1][0] in PARTS or all(b.places[-1] == around[-1][1] for b in blocks if around[-1][1] in b.places)):
+        around.pop()
+    for name in ("article", "main"):
+        if named := [place for tag, place in around if tag == name]:
+            return named[-1]
+    article = around.pop()[1] if around else None
+    for place in [*(place for _, place in reversed(around)), None] if article else []:
+        inside = [article in b.places for b in blocks]
+        added = [(i, b) for i, b in enumerate(blocks) if not inside[i] and (place is None or place in b.places)]
+        if 2 * sum(b.linked for _, b in added) > sum(len(b.text) for _, b in added):
+            break
+        if any(i < inside.index(True) and HEADINGS & {*b.path} for i, b in added):
+            article = place
+    return article
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
