@@ -42,12 +42,13 @@ def words_in_repeats(words: Column, width: int = 3) -> Column:
 
 
 def line_facts(docs: DataFrame) -> DataFrame:
-    """One narrow row per document: statistics of its words and a hash and size for each line.
+    """One narrow row per document: statistics of its words and a hash, size and number for each line.
     The texts are read here only."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\r\x0b\x0c")) != "")
     even = F.regexp_replace(F.lower(text), r"[\x20\x09\x0B-\x0D]+", " ")
-    even_lines = F.filter(F.split(even, " ?\n ?"), lambda line: (line != "") & (line != " "))
+    even_lines = F.filter(F.transform(F.split(even, " ?\n ?"), lambda line, no: F.struct(line.alias("text"), no.alias("no"))),
+                          lambda line: (line["text"] != "") & (line["text"] != " "))
     return docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.col("source").alias("host"),
         let(words_of(text), lambda ws: F.struct(
@@ -57,7 +58,8 @@ def line_facts(docs: DataFrame) -> DataFrame:
         F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         let(lines, lambda ls: F.size(ls) - F.size(F.array_distinct(ls))).cast("long").alias("n_dup_lines"),
         F.transform(even_lines, lambda line: F.struct(
-            F.xxhash64(F.btrim(line)).alias("line"), F.size(F.split(F.btrim(line), " ")).alias("words"))).alias("lines"),
+            F.xxhash64(F.btrim(line["text"])).alias("line"), F.size(F.split(F.btrim(line["text"]), " ")).alias("words"),
+            line["no"].alias("no"))).alias("lines"),
     ).select("row", "doc_id", "host", "w.*", "n_symbols", "n_dup_lines", "lines")
 
 
@@ -69,7 +71,8 @@ def judge_documents(docs: DataFrame, min_documents: int = 10, min_share: float =
     document's source) when at least ``min_documents`` of the host's documents and more than
     ``min_share`` of them hold it.  A document is depleted when its frequent lines hold more
     than ``max_removed`` of its words.  base_failed marks fewer than 50 words, or more than half
-    of the words in repeated three-word windows; such a document is never kept.
+    of the words in repeated three-word windows; such a document is never kept.  frequent_lines are
+    the numbers (from 0) of the lines to leave out of the text, as :func:`clean_documents` does.
 
     A null text counts as empty, a null source is a host of its own, repeated rows are separate
     documents, and an empty table gives no rows."""
@@ -81,13 +84,26 @@ def judge_documents(docs: DataFrame, min_documents: int = 10, min_share: float =
         F.col("n") > min_share * F.col("documents")).select(F.col("c.host").alias("host"), "line")
     held = facts.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.*")
     removed = held.alias("a").join(frequent.alias("f"), F.expr("a.line = f.line AND a.host <=> f.host")) \
-        .groupBy("row").agg(F.count("*").alias("n_frequent_lines"), F.sum("words").alias("n_removed_words"))
+        .groupBy("row").agg(F.array_sort(F.collect_list("no")).alias("frequent_lines"), F.sum("words").alias("n_removed_words"))
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return facts.drop("lines").join(removed, "row", "left").fillna(0, ["n_frequent_lines", "n_removed_words"]).select(
+    return facts.drop("lines").join(removed, "row", "left").fillna(0, ["n_removed_words"]).withColumn(
+        "frequent_lines", F.coalesce("frequent_lines", F.array().cast("array<int>"))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"),
         (~base_failed & (F.col("n_removed_words") <= max_removed * F.col("n_words"))).alias("kept"),
-        "n_frequent_lines", "n_removed_words")
+        F.size("frequent_lines").cast("long").alias("n_frequent_lines"), "n_removed_words", "frequent_lines")
+
+
+def clean_documents(docs: DataFrame, min_documents: int = 10, min_share: float = 0.01,
+                    max_removed: float = 0.5) -> DataFrame:
+    """The documents that :func:`judge_documents` keeps, without their host's frequent lines, with the
+    columns of ``docs``."""
+    key = F.xxhash64("doc_id", "text", "source")
+    judged = judge_documents(docs.withColumn("doc_id", key), min_documents, min_share, max_removed)
+    kept = judged.filter("kept").groupBy(F.col("doc_id").alias("_key")).agg(F.first("frequent_lines").alias("_gone"))
+    left = F.filter(F.split("text", "\n"), lambda line, no: ~F.array_contains("_gone", no))
+    return docs.withColumn("_key", key).join(kept, "_key").withColumn(
+        "text", F.when(F.size("_gone") > 0, F.array_join(left, "\n")).otherwise(F.col("text"))).select(*docs.columns)
 
 
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:
