@@ -172,16 +172,16 @@ def near_duplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 2
     """doc_id, n_lines, n_removed, removed_lines (their numbers, from 0) and n_links for every document.
 
     Lines of at least ``min_chars`` characters link when ``max_edits`` edits or fewer turn one
-    into the other; linked lines, and equal ones, form a class.  A line is removed when one of its
-    class stands earlier: in a document with a smaller doc_id, or before in the same one.
-    n_links counts the links of the document's different lines.  Shorter lines are left alone.
+    into the other; linked lines, and equal ones of any length, form a class.  A line is removed when
+    one of its class stands earlier: in a document with a smaller doc_id, or before in the same one.
+    n_links counts the links of the document's different lines.  Blank lines are left alone.
 
     A null text has no lines; rows that share a doc_id are not earlier than each other, and a null
     doc_id counts as the greatest; an empty table gives no rows."""
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [(t.as_py() or "").split("\n") for t in batch.column(2)]
-            chosen = [[(i, line_hash(x)) for i, x in enumerate(lines) if len(x) >= min_chars] for lines in texts]
+            chosen = [[(i, line_hash(x)) for i, x in enumerate(lines) if x.strip()] for lines in texts]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(1), pa.array([len(x) if x != [""] else 0 for x in texts], pa.int64()),
                 pa.array([[{"no": i, "line": h} for i, h in x] for x in chosen],

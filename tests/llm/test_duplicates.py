@@ -178,6 +178,11 @@ def test_near_lines_match_all_pairs(documents):
     assert {r.doc_id: list(r.removed_lines) for r in rows} == expected
 
 
+def test_short_lines_that_repeat_are_removed(documents):
+    rows = near_duplicate_lines(documents([(1, "All rights reserved.\n\nOne"), (2, "Two\n\nAll rights reserved.\nTwo")])).collect()
+    assert {r.doc_id: list(r.removed_lines) for r in rows} == {1: [], 2: [2, 3]}
+
+
 OPERATORS = [lambda d: remove_repeated_passages(d, 3), lambda d: remove_repeated_strings(d, 10), near_duplicate_groups,
              near_duplicate_lines]
 
