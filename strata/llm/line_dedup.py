@@ -169,7 +169,8 @@ def line_links(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
 
 
 def near_duplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 24) -> DataFrame:
-    """doc_id, n_lines, n_removed, removed_lines (their numbers, from 0) and n_links for every document.
+    """doc_id, n_lines, n_removed, removed_lines (their numbers, from 0), n_links and classes for every
+    document.  classes has the number and class_id of each line; a class has one id in all documents.
 
     Lines of at least ``min_chars`` characters link when ``max_edits`` edits or fewer turn one
     into the other; linked lines, and equal ones of any length, form a class.  A line is removed when
@@ -181,14 +182,16 @@ def near_duplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 2
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [(t.as_py() or "").split("\n") for t in batch.column(2)]
-            chosen = [[(i, line_hash(x)) for i, x in enumerate(lines) if x.strip()] for lines in texts]
+            chosen = []
+            for lines in texts:
+                firsts = {x: i for i, x in reversed([*enumerate(lines)])}
+                chosen.append([{"no": i, "line": line_hash(x), "first": firsts[x] == i} for i, x in enumerate(lines) if x.strip()])
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(1), pa.array([len(x) if x != [""] else 0 for x in texts], pa.int64()),
-                pa.array([[{"no": i, "line": h} for i, h in x] for x in chosen],
-                         pa.list_(pa.struct([("no", pa.int32()), ("line", pa.int64())])))], ["row", "doc_id", "n_lines", "lines"])
+                pa.array(chosen, pa.list_(pa.struct([("no", pa.int32()), ("line", pa.int64()), ("first", pa.bool_())])))], ["row", "doc_id", "n_lines", "lines"])
 
     docs_lines = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
-        placed, "row long, doc_id long, n_lines long, lines array<struct<no:int,line:long>>"), "lines")
+        placed, "row long, doc_id long, n_lines long, lines array<struct<no:int,line:long,first:boolean>>"), "lines")
     links = line_links(docs, max_edits, min_chars)
     counts = links.select(F.explode(F.array("a", "b")).alias("line")).groupBy("line").agg(F.count("*").alias("links"))
     classes = connected_components(links).withColumnRenamed("node", "line").join(counts, "line")
@@ -199,14 +202,17 @@ def near_duplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 2
     by_class = firsts.groupBy("root").agg(F.min("first").alias("class_first"))
     firsts = firsts.join(by_class, "root").select("line", "root", "class_first", F.coalesce("links", F.lit(0)).alias("links"))
     judged = (held.join(firsts, "line").groupBy("row", "root")
-              .agg(F.min("no").alias("first_no"), F.collect_list("no").alias("nos"), F.sum("links").alias("links"),
-                   F.first(order > F.col("class_first")).alias("later"))
+              .agg(F.min("no").alias("first_no"), F.collect_list("no").alias("nos"),
+                   F.sum(F.when(F.col("first"), F.col("links")).otherwise(0)).alias("links"), F.first(order > F.col("class_first")).alias("later"))
               .groupBy("row").agg(F.flatten(F.collect_list(F.when(F.col("later"), F.col("nos")).otherwise(
-                  F.array_remove("nos", F.col("first_no"))))).alias("removed_lines"), F.sum("links").alias("n_links")))
+                  F.array_remove("nos", F.col("first_no"))))).alias("removed_lines"), F.sum("links").alias("n_links"),
+                   F.flatten(F.collect_list(F.transform("nos", lambda no: F.struct(
+                       no.alias("no"), F.col("root").alias("class_id"))))).alias("classes")))
     return docs_lines.drop("lines").join(judged, "row", "left").select(
         "doc_id", "n_lines", F.coalesce(F.size("removed_lines"), F.lit(0)).cast("long").alias("n_removed"),
         F.coalesce(F.array_sort("removed_lines"), F.array().cast("array<int>")).alias("removed_lines"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce(F.array_sort("classes"), F.array().cast("array<struct<no:int,class_id:long>>")).alias("classes"))
 
 
 def documents_without_near_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -183,6 +183,16 @@ def test_short_lines_that_repeat_are_removed(documents):
     assert {r.doc_id: list(r.removed_lines) for r in rows} == {1: [], 2: [2, 3]}
 
 
+def test_near_lines_share_a_class(documents):
+    line = "a line that is long enough to link, number "
+    rows = {r.doc_id: r for r in near_duplicate_lines(documents([
+        (1, f"{line}1\nother"), (2, f"{line}2\n{line}2\nmore")])).collect()}
+    classes = {i: {c.no: c.class_id for c in r.classes} for i, r in rows.items()}
+    assert classes[1][0] == classes[2][0] == classes[2][1]
+    assert len({classes[1][0], classes[1][1], classes[2][2]}) == 3
+    assert (rows[1].n_links, rows[2].n_links) == (1, 1)
+
+
 OPERATORS = [lambda d: remove_repeated_passages(d, 3), lambda d: remove_repeated_strings(d, 10), near_duplicate_groups,
              near_duplicate_lines]
 
