@@ -94,11 +94,9 @@ def document_runs(docs: DataFrame) -> DataFrame:
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            words = [words_of(t.as_py() or b"") for t in batch.column(2)]
-            ends = np.cumsum([0, *map(len, words)])
-            every = np.fromiter((hashes[w] for own in words for w in own), np.uint64, int(ends[-1]))
+            words = [np.fromiter(map(hashes.__getitem__, words_of(t.as_py() or b"")), np.uint64) for t in batch.column(2)]
             for width in (LONG, SHORT):
-                runs = [run_hashes(every[a:b], width).view(np.int64) for a, b in zip(ends, ends[1:])]
+                runs = [run_hashes(own, width).view(np.int64) for own in words]
                 offsets = np.cumsum([0, *map(len, runs)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.ListArray.from_arrays(
                     pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *runs])))], ["doc_id", "check", "runs"])
