@@ -139,10 +139,7 @@ def _current_for_merge(history: DataFrame, keys: DataFrame | None = None) -> Dat
     history = history.filter(F.col("version").isNotNull())
     if keys is not None:
         history = history.join(keys, KEY, "left_semi")
-    cur = current_versions(history)
-    return cur.select(*KEY, F.col("version").alias("_cur_version"), F.col("record_hash").alias("_cur_hash"),
-                      source_time("fhir_last_updated", "extraction_timestamp").alias("_cur_st"),
-                      F.col("extraction_timestamp").alias("_cur_ext"))
+    return current_versions(history).withColumn("source_time", source_time("fhir_last_updated", "extraction_timestamp"))
 
 
 def new_history_versions(history: DataFrame, records: DataFrame, as_of) -> DataFrame:
@@ -161,7 +158,14 @@ def new_history_versions(history: DataFrame, records: DataFrame, as_of) -> DataF
 
 def versions_of_staged(history: DataFrame, staged: DataFrame, as_of) -> DataFrame:
     """The same for a batch that is staged already."""
-    cur = _current_for_merge(history, staged.select(*KEY).distinct())
+    return versions_after(_current_for_merge(history, staged.select(*KEY).distinct()), staged, as_of)
+
+
+def versions_after(cur: DataFrame, staged: DataFrame, as_of) -> DataFrame:
+    """The same on top of the newest versions ``cur`` (key, version, record_hash, source_time and
+    extraction_timestamp), which may hold more records than the batch."""
+    cur = cur.select(*KEY, F.col("version").alias("_cur_version"), F.col("record_hash").alias("_cur_hash"),
+                     F.col("source_time").alias("_cur_st"), F.col("extraction_timestamp").alias("_cur_ext"))
     joined = staged.join(cur, KEY, "left")
     order = F.struct("source_time", "extraction_timestamp", "record_hash")
     after = F.col("_cur_version").isNull() | (order > F.struct("_cur_st", "_cur_ext", "_cur_hash"))

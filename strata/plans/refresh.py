@@ -80,7 +80,7 @@ def refresh(spark: SparkSession, landing: DataFrame, store: HistoryStore, work_d
     counts: dict[str, int] = {}
     tables: dict[str, str] = {}
     records = bundles.landed_records(landing.filter(F.col("resource_type").isin(chosen)))
-    counts["history_appended"] = store.append(hist.new_history_versions(store.read(), records, as_of))
+    counts["history_appended"] = store.load(records, as_of)["inserted"]
     history = store.read()
     current_jobs = {}
     for t in FIELD_MAP:

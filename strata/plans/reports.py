@@ -1,6 +1,7 @@
 """Report jobs over the stored history: current-record tables and patient reports.
 
 Each job takes a session and a table folder and returns a DataFrame; nothing is collected.
+Jobs that write their result replace the table at ``target``, or write a new one.
 The ``*_SQL`` constants state the same results in DuckDB SQL over the folder's tables and
 serve as independent checks of the Spark plans.
 """
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import gold, history as hist, silver
-from strata.session import work_root
+from strata.session import new_work_dir
 from strata.sources.sinks import overwrite_table
 from strata.sources.tables import read_history
 
@@ -21,29 +22,28 @@ def current_tables(history: DataFrame) -> dict[str, DataFrame]:
     return silver.silver_tables(history)
 
 
-def silver_patient(spark: SparkSession, root: str) -> DataFrame:
+def silver_patient(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Current patients: names, gender, birth date and active flag as text, with lineage."""
-    return written(silver.silver_table(read_history(spark, root), "Patient"), "silver_patient")
+    return written(silver.silver_table(read_history(spark, root), "Patient"), target or new_work_dir(spark, "silver_patient"))
 
 
-def silver_encounter(spark: SparkSession, root: str) -> DataFrame:
+def silver_encounter(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Current encounters: status, class, patient reference and period as text, with lineage."""
-    return written(silver.silver_table(read_history(spark, root), "Encounter"), "silver_encounter")
+    return written(silver.silver_table(read_history(spark, root), "Encounter"), target or new_work_dir(spark, "silver_encounter"))
 
 
-def silver_observation(spark: SparkSession, root: str) -> DataFrame:
+def silver_observation(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Current observations: status, code, references, quantity and time as text, with lineage."""
-    return written(silver.silver_table(read_history(spark, root), "Observation"), "silver_observation")
+    return written(silver.silver_table(read_history(spark, root), "Observation"), target or new_work_dir(spark, "silver_observation"))
 
 
-def silver_condition(spark: SparkSession, root: str) -> DataFrame:
+def silver_condition(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Current conditions: clinical status, code, patient reference and dates as text, with lineage."""
-    return written(silver.silver_table(read_history(spark, root), "Condition"), "silver_condition")
+    return written(silver.silver_table(read_history(spark, root), "Condition"), target or new_work_dir(spark, "silver_condition"))
 
 
-def written(table: DataFrame, name: str) -> DataFrame:
-    """Replaces a derived table in the shared work folder and reads it back."""
-    path = f"{work_root(table.sparkSession)}/tables/{name}"
+def written(table: DataFrame, path: str) -> DataFrame:
+    """Replaces the rows and schema of the table at ``path`` and reads it back."""
     overwrite_table(table, path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
@@ -61,22 +61,22 @@ def summary_from_history(history: DataFrame, with_latest_observation: bool = Fal
         counts)
 
 
-def patient_summary(spark: SparkSession, root: str) -> DataFrame:
+def patient_summary(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """One row per current patient with demographics and counts of the current encounters,
     observations and conditions whose subject is exactly ``Patient/<id>``."""
-    return written(summary_from_history(read_history(spark, root)), "patient_summary")
+    return written(summary_from_history(read_history(spark, root)), target or new_work_dir(spark, "patient_summary"))
 
 
-def encounter_detail(spark: SparkSession, root: str) -> DataFrame:
+def encounter_detail(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """One row per current encounter with the referenced patient's names and gender."""
     t = current_tables(read_history(spark, root))
-    return written(gold.encounter_detail(t["Encounter"], t["Patient"]), "encounter_detail")
+    return written(gold.encounter_detail(t["Encounter"], t["Patient"]), target or new_work_dir(spark, "encounter_detail"))
 
 
-def condition_by_patient(spark: SparkSession, root: str) -> DataFrame:
+def condition_by_patient(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """One row per current condition with the referenced patient's names."""
     t = current_tables(read_history(spark, root))
-    return written(gold.condition_by_patient(t["Condition"], t["Patient"]), "condition_by_patient")
+    return written(gold.condition_by_patient(t["Condition"], t["Patient"]), target or new_work_dir(spark, "condition_by_patient"))
 
 
 def patient_summary_extended(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.operators import history as hist
+from strata.session import stored
+from strata.sources.current_store import CurrentVersions
 from strata.sources.sinks import path_exists, write_observed
 from strata.sources.tables import HISTORY_SCHEMA
 
@@ -33,6 +35,7 @@ class HistoryStore:
     spark: SparkSession
     append_path: str
     base_paths: list[str] = field(default_factory=list)
+    current: CurrentVersions | None = None
 
     def read(self, types: list[str] | None = None) -> DataFrame:
         """All versions, or those of the given types (exact text)."""
@@ -67,7 +70,19 @@ class HistoryStore:
         Returns the versions inserted and the versions the load superseded, both observed
         while the new versions are written.  Every new version but a key's last supersedes
         the one before it, and so does the first of a key that had a current version; a
-        key new to the history starts at version 1.  So superseded = inserted - new keys."""
-        new = hist.new_history_versions(self.read(), records, as_of)
+        key new to the history starts at version 1.  So superseded = inserted - new keys.
+
+        With ``current``, the batch meets the stored newest versions instead of the history."""
+        if self.current is None:
+            new = hist.new_history_versions(self.read(), records, as_of)
+        else:
+            self._enter_current()
+            new = hist.versions_after(self.current.read(), stored(hist.stage_batch(records), "staged"), as_of)
         m = self._append(new, {"new_keys": F.count_if(F.col("version") == 1)})
+        if self.current is not None:
+            self._enter_current()
         return {"inserted": m["rows"], "superseded": m["rows"] - m["new_keys"]}
+
+    def _enter_current(self) -> None:
+        appended = self.appended() if path_exists(self.spark, self.append_path) else None
+        self.current.catch_up(appended, self.read())

@@ -20,6 +20,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder, in order; none if it does not exist."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def move_folders(spark: SparkSession, source: str, target: str, prefix: str) -> None:
     """Move the folders of ``source`` whose names start with ``prefix`` into ``target``, one by one
     in the order of their names."""
