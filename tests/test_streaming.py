@@ -1,6 +1,7 @@
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import bundles, history as hist
@@ -109,13 +110,24 @@ def test_restart_after_new_files_neither_loses_nor_repeats(spark, sf01):
     assert normalise(spark_rows(monitor)) == normalise(spark_rows(ingest.audit_monitor(read_landing(spark, sf01))))
 
 
-def test_replayed_micro_batch_rewrites_its_own_output(spark, sf01):
-    work = new_work_dir(spark, "replay-batch")
-    writer = ingest.HistoryIngest(spark, read_history(spark, sf01), f"{work}/history")
-    batch = read_landing(spark, sf01)
-    writer(batch, 0)
-    first = writer.history().count()
-    writer(batch, 0)
-    assert writer.history().count() == first
-    writer(batch, 1)
-    assert writer.history().count() == first
+def test_a_broken_off_micro_batch_is_repeated(spark, sf01, monkeypatch):
+    work = new_work_dir(spark, "broken-off")
+    _land_by_extraction_day(spark, sf01, f"{work}/landing")
+    write = ingest._write_batch
+
+    def fail_after_writing(df, path, batch_id):
+        write(df, path, batch_id)
+        if batch_id == 2:
+            raise OSError("made up for the test")
+
+    def run():
+        return ingest.stream_history_ingest(spark, stream_landing(spark, f"{work}/landing", files_per_trigger=4),
+                                            read_history(spark, sf01), f"{work}/history", f"{work}/cp").select(*KEYS, "valid_from")
+    monkeypatch.setattr(ingest, "_write_batch", fail_after_writing)
+    with pytest.raises(Exception, match="made up"):
+        run()
+    loaded_before = {r[0] for r in spark.read.parquet(f"{work}/history").select("valid_from").distinct().collect()}
+    monkeypatch.undo()
+    out = run()
+    assert normalise(spark_rows(out.select(*KEYS))) == normalise(spark_rows(history.bronze_history_load(spark, sf01).select(*KEYS)))
+    assert loaded_before <= {r[0] for r in out.select("valid_from").distinct().collect()}
