@@ -14,6 +14,11 @@ def _col(c) -> Column:
 MAX_JSON_BYTES = 128 * 1024 * 1024 - 1024
 
 
+def too_large(text) -> Column:
+    """Whether a text has more bytes than a variant takes."""
+    return F.octet_length(_col(text)) > MAX_JSON_BYTES
+
+
 def parse_json_text(text) -> Column:
     """Parse JSON text to a variant; malformed text and duplicate keys give null.
 
@@ -25,9 +30,9 @@ def parse_json_text(text) -> Column:
     whole = F.transform(listed, lambda v: F.when(
         (F.try_variant_get(v, "$[1]", "string") == "end") & F.try_variant_get(v, "$[2]", "variant").isNull(),
         F.try_variant_get(v, "$[0]", "variant")))[0]
-    too_large = F.raise_error(F.concat(F.lit("JSON text is too large to parse: "), F.octet_length(t).cast("string"),
+    failure = F.raise_error(F.concat(F.lit("JSON text is too large to parse: "), F.octet_length(t).cast("string"),
                                        F.lit(" bytes, starting with "), F.left(t, F.lit(200))))
-    return F.when(F.octet_length(t) > MAX_JSON_BYTES, too_large.cast("string").try_cast("variant")).otherwise(whole)
+    return F.when(too_large(t), failure.cast("string").try_cast("variant")).otherwise(whole)
 
 
 _NUMBER_KIND = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"

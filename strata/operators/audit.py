@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.config import STATUS_FAILED, STATUS_SUCCESS
-from strata.functions import call_url, content_hash, iso_timestamp, parse_json_text, truncate_error
-from strata.operators.bundles import entry_count
+from strata.functions import call_url, content_hash, iso_timestamp, truncate_error
+from strata.operators.bundles import entry_count, parse_pages
 
 IDENTITY = ["resource_type", "batch_date", "page_number", "api_url_or_params", "extraction_timestamp",
             "save_timestamp", "status", "error_message", "source_file"]
@@ -35,15 +35,10 @@ def distinct_landing(landing: DataFrame, ignore=(), carry=()) -> DataFrame:
     return hashed.groupBy(*keys).agg(*aggs)
 
 
-def record_count_col() -> F.Column:
-    """Entries in a successful page's body; 0 for failures and unparseable bodies."""
-    return F.when(F.col("status") == STATUS_SUCCESS, entry_count(parse_json_text("body"))).otherwise(F.lit(0))
-
-
 def audit_log(landing: DataFrame) -> DataFrame:
     """Nine-column audit log: one row per distinct landing row, with the entry count and the
     error text cut to 1,000 characters."""
-    counted = landing.withColumn("record_count", record_count_col().cast("int"))
+    counted = parse_pages(landing).withColumn("record_count", F.when(F.col("status") == STATUS_SUCCESS, entry_count()).otherwise(F.lit(0)))
     distinct = distinct_landing(counted, carry=("record_count",))
     return distinct.select(
         "resource_type", "batch_date", "page_number", "api_url_or_params", "extraction_timestamp",

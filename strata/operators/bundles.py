@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.config import STATUS_SUCCESS
 from strata.functions import (canonical_json, content_hash, is_json_object, json_array,
-                              json_field, json_sub, parse_json_text, source_time)
+                              json_field, json_sub, parse_json_text, source_time, too_large)
 
 PAGE_LINEAGE = ["resource_type", "batch_date", "page_number", "extraction_timestamp",
                 "api_url_or_params", "source_file"]
@@ -25,13 +25,23 @@ def successful_pages(landing: DataFrame) -> DataFrame:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``_doc``, the parsed body as a variant (null for a body that is not valid JSON)."""
-    return pages.withColumn("_doc", parse_json_text("body"))
+    """Add ``_doc``, the parsed body as a variant (null for a body that is not valid JSON), and
+    ``_entries``, its top-level ``entry`` array (null when absent).
 
+    A page too large for one variant is split where it is read: its entries are scanned as texts and
+    parsed one by one, and ``_doc`` holds its links only."""
+    whole = F.from_json("body", "entry array<string>, link array<string>, _corrupt_record string")
+    readable = whole["_corrupt_record"].isNull() & F.right("body", F.lit(100)).rlike(r"\}\s*$")
+    links = F.concat(F.lit('{"link":['), F.array_join(F.coalesce(whole["link"], F.array().cast("array<string>")), ","), F.lit("]}"))
+    large = too_large("body")
+    parsed = pages.withColumn("_doc", F.when(large, F.when(readable, F.try_parse_json(links))).otherwise(parse_json_text("body")))
+    return parsed.withColumn("_entries", F.when(large, F.when(readable, F.transform(whole["entry"], F.try_parse_json)))
+                             .otherwise(json_array("_doc", "$.entry")))
 
-def entry_count(doc="_doc"):
-    """Length of a page's top-level ``entry`` array; 0 when absent, empty or not parseable."""
-    return F.coalesce(F.array_size(json_array(doc, "$.entry")), F.lit(0)).cast("int")
+
+def entry_count():
+    """Length of a parsed page's top-level ``entry`` array; 0 when absent, empty or not parseable."""
+    return F.coalesce(F.array_size("_entries"), F.lit(0)).cast("int")
 
 
 def next_link(doc="_doc"):
@@ -68,7 +78,7 @@ def flatten_bundle(pages: DataFrame, keep=PAGE_LINEAGE) -> DataFrame:
 
 def flatten_parsed(parsed: DataFrame, keep=PAGE_LINEAGE) -> DataFrame:
     """The same for pages that :func:`parse_pages` has parsed."""
-    exploded = parsed.select(*keep, F.posexplode_outer(json_array("_doc", "$.entry")).alias("entry_pos", "_entry"))
+    exploded = parsed.select(*keep, F.posexplode_outer("_entries").alias("entry_pos", "_entry"))
     return exploded.select(*keep, "entry_pos", present(json_sub("_entry", "$.resource")).alias("_resource"))
 
 
@@ -96,7 +106,7 @@ def landed_records(landing: DataFrame, keep=PAGE_LINEAGE) -> DataFrame:
     ids kept), keyed by the page's requested type and the id, with canonical JSON, content
     hash, source time (last-updated instant, else extraction time) and page lineage."""
     pages = parse_pages(successful_pages(landing))
-    entries = pages.select(*keep, F.posexplode(json_array("_doc", "$.entry")).alias("entry_pos", "_entry"))
+    entries = pages.select(*keep, F.posexplode("_entries").alias("entry_pos", "_entry"))
     resources = entries.select(*keep, "entry_pos", present(json_sub("_entry", "$.resource")).alias("_resource"))
     records = resource_envelope(resources.filter(json_field("_resource", "$.id").isNotNull()))
     return records.withColumn("source_time", source_time("fhir_last_updated", "extraction_timestamp"))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.config import RESOURCE_TYPES, STATUS_FAILED, STATUS_SUCCESS
-from strata.functions import content_hash, is_json_object, landing_path_parts, parse_json_text, utc_date
+from strata.functions import content_hash, is_json_object, landing_path_parts, utc_date
 from strata.operators.audit import IDENTITY
-from strata.operators.bundles import entry_count, has_next_link, next_link
+from strata.operators.bundles import entry_count, has_next_link, next_link, parse_pages
 
 
 def _date(value):
@@ -45,7 +45,7 @@ def page_fetch_stats(landing: DataFrame) -> DataFrame:
     entry count and its next link.  Stats are computed where the page is read; only they
     are shuffled to merge copies of the same fetch."""
     ok_pages = landing.filter(F.col("status") == STATUS_SUCCESS)
-    parsed = ok_pages.withColumn("_doc", parse_json_text("body"))
+    parsed = parse_pages(ok_pages)
     ok = is_json_object("_doc", "body")
     stats = parsed.select(
         "api_url_or_params", "extraction_timestamp", "resource_type", "batch_date", "page_number",
@@ -87,12 +87,11 @@ def slice_completeness(landing: DataFrame) -> DataFrame:
     """Per fetch of a slice: distinct pages, highest page, gaps, entries over distinct pages,
     and whether it is complete (page 1 present, no gaps, and every copy of the last page
     parses and has no next link)."""
-    rows = _fetches(landing).withColumn("_doc", parse_json_text("body"))
+    rows = parse_pages(_fetches(landing))
     ok = is_json_object("_doc", "body")
-    doc = F.col("_doc")
     per_row = rows.select(*FETCH_KEY, "page_number",
-                          F.when(ok, entry_count(doc)).otherwise(F.lit(0)).alias("_n"),
-                          (ok & ~has_next_link(doc)).alias("_final"))
+                          F.when(ok, entry_count()).otherwise(F.lit(0)).alias("_n"),
+                          (ok & ~has_next_link()).alias("_final"))
     per_page = per_row.groupBy(*FETCH_KEY, "page_number").agg(
         F.max("_n").alias("_n"), F.bool_and("_final").alias("_final"))
     per_fetch = per_page.groupBy(*FETCH_KEY).agg(
@@ -138,11 +137,8 @@ def quarantine_bad_entries(landing: DataFrame) -> DataFrame:
     Entries are read where the page is; copies of a page (equal but for the save time) are
     merged afterwards on small columns plus the body hash, so no body is shuffled."""
     keys = [c for c in IDENTITY if c != "save_timestamp"] + ["_body_hash"]
-    parsed = (landing.filter(F.col("status") == STATUS_SUCCESS)
-              .withColumn("_body_hash", content_hash("body"))
-              .withColumn("_doc", parse_json_text("body")))
-    flat = parsed.select(*keys, is_json_object("_doc", "body").alias("_ok"), F.posexplode_outer(
-        F.try_variant_get("_doc", "$.entry", "array<variant>")).alias("entry_pos", "_e"))
+    parsed = parse_pages(landing.filter(F.col("status") == STATUS_SUCCESS).withColumn("_body_hash", content_hash("body")))
+    flat = parsed.select(*keys, is_json_object("_doc", "body").alias("_ok"), F.posexplode_outer("_entries").alias("entry_pos", "_e"))
     res = F.try_variant_get("_e", "$.resource", "variant")
     reasons = F.filter(F.array(
         F.when(~F.col("_ok"), F.lit("unparseable_page")),
@@ -162,8 +158,7 @@ def page_chain_walk(landing: DataFrame) -> DataFrame:
     pages reached and not reached, and flag walks that end in a cycle or at a link naming
     no landed page.  Copies of a page (equal but for the save time) are one page."""
     from strata.operators.chains import walk_chains
-    rows = _fetches(landing).withColumn("_body_hash", content_hash("body")).withColumn(
-        "_doc", parse_json_text("body"))
+    rows = parse_pages(_fetches(landing).withColumn("_body_hash", content_hash("body")))
     ok = is_json_object("_doc", "body")
     rows = rows.select(*FETCH_KEY, "page_number", "extraction_timestamp", "api_url_or_params", "_body_hash",
                        ok.alias("_ok"), F.when(ok, next_link("_doc")).alias("_next"))

@@ -178,7 +178,7 @@ def search_mode_mix(spark: SparkSession, root: str) -> DataFrame:
     server messages that ride along in a type's pages."""
     pages = bundles.successful_pages(read_landing(spark, root))
     parsed = bundles.parse_pages(pages).select(
-        "resource_type", F.explode(F.try_variant_get("_doc", "$.entry", "array<variant>")).alias("_e"))
+        "resource_type", F.explode("_entries").alias("_e"))
     mix = parsed.select(
         "resource_type",
         F.try_variant_get("_e", "$.resource.resourceType", "string").alias("declared_type"),
