@@ -47,13 +47,15 @@ def zero_fill(count) -> Column:
     return F.coalesce(_col(count), F.lit(0))
 
 
-def request_url(base: str, resource_type, day, page_size: int = PAGE_SIZE) -> Column:
-    """First search request of a (type, day) slice, asking for records updated that day."""
+def request_url(base: str | Column, resource_type, day, page_size: int = PAGE_SIZE, last_day=None) -> Column:
+    """First search request of a (type, day) slice, asking for records updated that day, or up to the
+    end of ``last_day``."""
     d = _col(day)
+    end = F.date_add(d if last_day is None else _col(last_day), 1)
     return F.format_string(
         f"%s/%s?_count=%d&{INCREMENTAL_PARAM}=ge%s&{INCREMENTAL_PARAM}=lt%s&_sort={INCREMENTAL_PARAM}",
-        F.lit(base.rstrip("/")), _col(resource_type), F.lit(page_size),
-        F.date_format(d, "yyyy-MM-dd"), F.date_format(F.date_add(d, 1), "yyyy-MM-dd"))
+        F.lit(base.rstrip("/")) if isinstance(base, str) else base, _col(resource_type), F.lit(page_size),
+        F.date_format(d, "yyyy-MM-dd"), F.date_format(end, "yyyy-MM-dd"))
 
 
 def landing_path(root: str, resource_type, day, page) -> Column:

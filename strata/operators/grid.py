@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.config import LOOKBACK_DAYS, RESOURCE_TYPES, STATUS_SUCCESS
@@ -69,6 +69,33 @@ def request_plan(grid: DataFrame, base_url: str, landing_root: str = "/landing")
                        .alias("landing_path"))
 
 
+def by_server(calls: DataFrame, url: str, servers: DataFrame) -> DataFrame:
+    """The calls with the ``base_url`` of the server that their ``url`` starts with.
+
+    A call looks its server up by every part of the URL that ends before a '/' or '?', so that the join
+    is on equal values however many servers there are."""
+    whole = F.col(url)
+    ends = F.filter(F.sequence(F.lit(1), F.length(whole)), lambda i: F.substring(whole, i, F.lit(1)).isin("/", "?"))
+    beginnings = F.array_distinct(F.transform(ends, lambda i: F.substring(whole, F.lit(1), i - 1)))
+    return calls.withColumn("base_url", F.explode(beginnings)).join(servers.select("base_url").distinct(), "base_url")
+
+
+def catch_up_requests(grid: DataFrame, landing: DataFrame, servers: DataFrame) -> DataFrame:
+    """The fewest requests for what is still missing: per server (``base_url``) and type, days without a
+    successful fetch after their end, neighbouring ones as one range."""
+    calls = landing.filter((F.col("status") == STATUS_SUCCESS) & (F.col("extraction_timestamp") >= F.date_add("batch_date", 1).cast("timestamp")))
+    called = by_server(calls.select("resource_type", "batch_date", "api_url_or_params").distinct(), "api_url_or_params", servers)
+    types_and_days = grid.groupBy("resource_type").agg(F.collect_set("batch_date").alias("days"))  # as many as the calendar has
+    slices = servers.select("base_url").distinct().withColumn("resource_type", F.explode(F.array(*[F.lit(t) for t in RESOURCE_TYPES]))).join(
+        types_and_days, "resource_type").select("base_url", "resource_type", F.explode("days").alias("batch_date"))
+    pending = slices.join(called, ["base_url", "resource_type", "batch_date"], "left_anti")
+    in_order = Window.partitionBy("base_url", "resource_type").orderBy("batch_date")
+    ranges = pending.withColumn("island", F.date_sub("batch_date", F.row_number().over(in_order))).groupBy("base_url", "resource_type", "island").agg(
+        F.min("batch_date").alias("first_day"), F.max("batch_date").alias("last_day"), F.count("*").alias("days"))
+    return ranges.select("base_url", "resource_type", "first_day", "last_day", "days",
+                         request_url(F.col("base_url"), "resource_type", "first_day", last_day="last_day").alias("request_url"))
+
+
 def pending_slices(grid: DataFrame, landing: DataFrame) -> DataFrame:
     """Slices a run still had to fetch: no successful fetch made after the slice's day had
     ended and before the run started.  Landing rows are first reduced to the earliest such

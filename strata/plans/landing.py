@@ -12,7 +12,7 @@ from strata.operators import audit, bundles, grid, landing as land, records as r
 from strata.operators.history import current_versions
 from strata.session import new_work_dir
 from strata.sources import sinks
-from strata.sources.tables import read_history, read_job_runs, read_landing
+from strata.sources.tables import read_history, read_job_runs, read_landing, read_table
 
 RAW_WINDOW_TYPES = ("Observation", "Condition")
 RAW_WINDOW_START = "2024-02-10"
@@ -172,6 +172,17 @@ def approx_top_subjects(spark: SparkSession, root: str) -> DataFrame:
     return rec.heavy_subjects(landed_records(spark, root), 0.01)
 
 
+def history_correction(spark: SparkSession, root: str) -> DataFrame:
+    """The stored history with all landed records in their true places by source time."""
+    return rec.corrected_history(read_history(spark, root), landed_records(spark, root))
+
+
+def catch_up_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The fewest requests that fetch every requested day still missing from a server."""
+    servers = read_table(spark, root, "server_responses").select("base_url")
+    return grid.catch_up_requests(grid.extraction_grid(read_job_runs(spark, root)), read_landing(spark, root), servers)
+
+
 def search_mode_mix(spark: SparkSession, root: str) -> DataFrame:
     """Per requested type, declared entry type and search mode ('match', 'include',
     'outcome'): how many entries the successful pages held.  Shows included records and

@@ -58,22 +58,27 @@ def follow_links(starts: DataFrame, links: DataFrame, by: list[str]) -> DataFram
 
 
 def requested_slices(grid: DataFrame, responses: DataFrame) -> DataFrame:
-    """The (type, day) slices of ``grid`` for every recorded server, with their first URL."""
+    """The (type, day) slices of ``grid`` for every recorded server."""
     first, last = grid.agg(F.min("batch_date"), F.max("batch_date")).first()
     days = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
     calendar = responses.select("base_url").distinct().withColumn("batch_date", F.explode(days)).withColumn(
         "resource_type", F.explode(F.array(*[F.lit(t) for t in RESOURCE_TYPES])))
     wanted = calendar.join(grid, ["resource_type", "batch_date"], "left_semi")
-    return wanted.select(*SLICE, F.concat(F.rtrim("base_url", F.lit("/")), request_url("", "resource_type", "batch_date")).alias("url"))
+    return wanted.select(*SLICE)
 
 
 def recorded_extract(grid: DataFrame, responses: DataFrame, as_of, landing_root: str = "/landing") -> DataFrame:
-    """Landing rows of every slice of ``grid`` on every recorded server, as called at ``as_of``:
-    all pages of a slice, or one failure row for the page that failed, that nobody recorded, or
-    whose link leads back."""
+    """Landing rows of every slice of ``grid`` on every recorded server, as called at ``as_of``."""
+    return extract_slices(requested_slices(grid, responses), responses, as_of, landing_root)
+
+
+def extract_slices(wanted: DataFrame, responses: DataFrame, as_of, landing_root: str = "/landing") -> DataFrame:
+    """Landing rows of the wanted slices (server, type and day), as called at ``as_of``: all pages of a
+    slice, or one failure row for the page that failed, that nobody recorded, or whose link leads back."""
+    starts = wanted.select(*SLICE, request_url(F.rtrim("base_url", F.lit("/")), "resource_type", "batch_date").alias("url"))
     settled = stored(settled_answers(responses), "settled-answers")
     links = settled.filter("answer.next_url IS NOT NULL").select(F.col("request_url").alias("url"), "answer.next_url")
-    reached = follow_links(requested_slices(grid, responses), links, SLICE)
+    reached = follow_links(starts, links, SLICE)
     visited = reached.join(settled.withColumnRenamed("request_url", "url"), "url", "left")
     slices = stored(visited.groupBy(*SLICE).agg(
         F.bool_or(F.col("answer").isNotNull() & F.col("answer.next_url").isNull()).alias("whole"),
