@@ -40,6 +40,10 @@ FRAME_WORDS = re.compile(r"""(?ix)(?<![a-z])(ad|ads|advert\w*|sponsor\w*|promo\w
 FIRM_WORDS = re.compile(r"""(?ix)(?<![a-z])(comments?|commentlist|replies|reply|respond|disqus|reviews?|cookies?|consent|gdpr
 |disclaimer|copyright|legal|ads?|advert\w*|sponsor\w*|promo\w*)(?![a-z])""")
 
+# What marks the head of an article as well as that of a page, and the words that tell the page's.
+HEAD_WORDS = re.compile(r"(?i)(?<![a-z])header(?![a-z])")
+PAGE_WORDS = re.compile(r"(?i)(?<![a-z])(site|page|global|top|main|masthead|logo)(?![a-z])")
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements that are parts of an article and never all of it.
@@ -103,9 +107,17 @@ def _mark(tag: str, rest: str, open_tags: list[Element]) -> float | None:
     return FIRM if FIRM_WORDS.search(names) else LOOSE
 
 
-def blocks_of(page: str) -> list[Block]:
-    """The blocks with text outside frames, in page order."""
-    open_tags, marks = [Element("", 0, (), ())], {}
+def _may_head_article(tag: str, rest: str) -> bool:
+    """Whether a marked element may be the head of an article: only its being a header marks it."""
+    names = " ".join("".join(m) for m in _NAMES.findall(rest or "")).replace("_", "-")
+    return ((tag == "header" or bool(HEAD_WORDS.search(names))) and (tag == "header" or tag not in FRAMES)
+            and not FRAME_WORDS.search(HEAD_WORDS.sub("", names)) and not PAGE_WORDS.search(names))
+
+
+def blocks_of(page: str) -> tuple[list[Block], dict[int, float], set[int]]:
+    """All blocks in page order, their texts without frames; the frames; and the frames that are headers
+    and may belong to an article."""
+    open_tags, marks, headers = [Element("", 0, (), ())], {}, set()
     found, current, at, count = [], None, 0, 0
 
     def add(text: str) -> None:
@@ -154,6 +166,8 @@ def blocks_of(page: str) -> list[Block]:
         mark, (_, _, around, within) = _mark(tag, rest, open_tags), open_tags[-1]
         if mark:
             marks[count] = mark
+            if mark < HIDDEN and _may_head_article(tag, rest):
+                headers.add(count)
         own = (count,) if mark else ()
         open_tags.append(Element(tag, count, around + within + own, ()) if tag in BLOCKS else
                          Element(tag, count, around, within + own))
@@ -161,7 +175,7 @@ def blocks_of(page: str) -> list[Block]:
     frames = _frames(found, marks)
     for block in found:
         _fill(block, frames)
-    return [b for b in found if b.text]
+    return found, frames, headers
 
 
 def _frames(blocks: list[Block], marks: dict[int, float]) -> dict[int, float]:
@@ -209,8 +223,10 @@ def main_text(page: str | None, spread: float = 0.5) -> str:
     All blocks of one tag path share its ratios: text length per block, and punctuation per
     block, link text left out.  Both are smoothed in page order and multiplied; paths above
     ``spread`` standard deviations are content.  The smallest element that holds all of it, with
-    its title, is the article, and gives all its blocks, short ones too, except those in frames."""
-    blocks = blocks_of(page or "")
+    its title, is the article, and gives all its blocks, short ones too, except those in frames.
+    A header within the article is its own."""
+    every, frames, headers = blocks_of(page or "")
+    blocks = [b for b in every if b.text]
     if not blocks:
         return ""
     by_path: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
@@ -224,7 +240,14 @@ def main_text(page: str | None, spread: float = 0.5) -> str:
     least = min(spread * fused.std(), fused.max())
     content = (fused >= least) & (length * (1 + points) >= least)  # not by its neighbours alone
     article = _article(blocks, [b for b, chosen in zip(blocks, content) if chosen] or blocks)
-    return "\n".join(b.text for b in blocks if article is None or article in b.places)
+    if article is None:
+        return "\n".join(b.text for b in blocks)
+    inside, others = [b for b in every if article in b.places], {x: kind for x, kind in frames.items() if x not in headers}
+    if inside[0].path[inside[0].places.index(article)] not in ("html", "body"):
+        for block in inside:
+            if not block.text:
+                _fill(block, others)
+    return "\n".join(b.text for b in inside if b.text)
 
 
 def _article(blocks: list[Block], content: list[Block]) -> int | None:
