@@ -26,6 +26,14 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it, in any case of its letters."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def buckets(df: DataFrame) -> int:
     """Number of hash buckets for a packed shuffle: a few to each shuffle partition, so that
     buckets even out and one bucket's rows fit in a task."""

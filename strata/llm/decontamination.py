@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.common import free_name
 from strata.sources.tables import read_table
 
 #: Items indexed together.  Bounds what is sent to every task; further items make further passes.
@@ -144,9 +145,9 @@ def _find(docs: DataFrame, items: list[tuple[int, str]], threshold: float, overl
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with the columns of ``docs``."""
-    held = find_benchmark_items(docs.withColumn("doc_id", F.xxhash64("doc_id", "text")), items)
-    return (docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-            .join(held.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(*docs.columns))
+    key, row_hash = free_name(docs, "row_hash"), F.xxhash64("doc_id", "text")
+    held = find_benchmark_items(docs.select(row_hash.alias("doc_id"), "text"), items)
+    return docs.withColumn(key, row_hash).join(held.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(*docs.columns)
 
 
 def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:

@@ -7,9 +7,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.llm.common import free_name
 from strata.session import stored
 from strata.sources.tables import read_table
 
@@ -22,6 +23,10 @@ INDEPENDENCE = 0.2
 #: Bytes scored at once.
 SCORED_AT_ONCE = 1 << 20
 
+#: Trigrams from which on a text is long enough to be none of the languages, and how far below the
+#: least likely labelled text (in its mean log likelihood per trigram) it then lies.
+JUDGED_TRIGRAMS, MARGIN = 60, 0.5
+
 _MARKUP = re.compile(rb"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
 
 
@@ -35,42 +40,59 @@ _EVEN = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 
 
 class TextModel:
-    """Naive Bayes over byte trigrams: one column of log likelihoods per language."""
+    """Naive Bayes over byte trigrams: one column of log likelihoods per language, and the least mean of
+    them at which a text still counts as one of these languages."""
 
-    def __init__(self, languages: list[str], samples: dict[str, list[bytes]]) -> None:
+    def __init__(self, languages: list[str], samples: dict[str, list[bytes]], held_out: list[bytes] = ()) -> None:
         self.languages = languages
         counts = np.stack([sum((np.bincount(trigrams(t), minlength=TRIGRAMS) for t in samples[x]), np.zeros(TRIGRAMS))
                            for x in languages], axis=1) + 0.1
         self.table = np.log(counts / counts.sum(axis=0)).astype(np.float32)
+        means = [total.max() / n for total, n in map(self._likelihoods, held_out) if n >= JUDGED_TRIGRAMS]
+        self.least = min(means, default=-np.inf) - MARGIN
 
-    def scores(self, text: bytes) -> list[float]:
-        """Log likelihood per language, the best at 0; all 0 for a text without letters."""
+    def _likelihoods(self, text: bytes) -> tuple[np.ndarray, int]:
+        """Log likelihood per language, and the number of trigrams."""
         total = np.zeros(len(self.languages))
-        if any(b != 32 for b in text[:64].translate(_EVEN)) or text.translate(_EVEN).strip():
-            for at in range(0, len(text), SCORED_AT_ONCE):
-                total += self.table[trigrams(text[at:at + SCORED_AT_ONCE])].sum(axis=0, dtype=np.float64)
+        for at in range(0, len(text), SCORED_AT_ONCE):
+            total += self.table[trigrams(text[at:at + SCORED_AT_ONCE])].sum(axis=0, dtype=np.float64)
+        return total, len(text)
+
+    def scores(self, text: bytes) -> list[float] | None:
+        """Log likelihood per language, the best at 0; all 0 for a text without letters, and None for a
+        text in none of the languages."""
+        if not text.translate(_EVEN).strip():
+            return [0.0] * len(self.languages)
+        total, n = self._likelihoods(text)
+        if n >= JUDGED_TRIGRAMS and total.max() / n < self.least:
+            return None
         return ((total - total.max()) * INDEPENDENCE).tolist()
 
 
-def fit_text_model(labelled: DataFrame, sample_rows: int = 2000, max_languages: int = 32) -> TextModel:
-    """Fits the model on ``sample_rows`` rows with a language, those whose ids have the least hashes.
-    ``labelled`` has doc_id, text and lang; the ``max_languages`` most frequent in the sample count.
-    The hashes are ranked first, so only the sample's own texts reach the driver."""
+def fit_text_model(labelled: DataFrame, sample_rows: int = 500, sample_chars: int = 4000) -> TextModel:
+    """Fits the model on up to ``sample_rows`` different rows of every language found, those whose ids have
+    the least hashes, by their first ``sample_chars`` characters.  A fifth of them is held out to
+    find how unlikely a text of these languages can be.
+
+    ``labelled`` has doc_id, text and lang; if no row has a language, all texts are of the undetermined one
+    (``und``).  Only the sample's own texts reach the driver."""
     usable = labelled.filter("lang IS NOT NULL AND doc_id IS NOT NULL").withColumn("h", F.xxhash64("doc_id"))
-    last = usable.select("h").orderBy("h").limit(sample_rows).agg(F.max("h")).first()[0]
-    sample = [] if last is None else usable.filter(F.col("h") <= last).select(
-        "lang", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")).limit(sample_rows).collect()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
+    last = usable.select("lang", "h").withColumn("place", place).filter(F.col("place") <= sample_rows).groupBy("lang").agg(F.max("h").alias("last"))
+    text = F.left(F.coalesce("text", F.lit("")), F.lit(sample_chars)).cast("binary")
+    sample = usable.join(last, "lang").filter("h <= last").groupBy("lang", "h").agg(F.max(text).alias("text")).orderBy("lang", "h").collect()
     texts: dict[str, list[bytes]] = {}
     for row in sample:
         texts.setdefault(row.lang, []).append(bytes(row.text))
-    chosen = sorted(sorted(texts, key=lambda x: (-len(texts[x]), x))[:max_languages])
-    return TextModel(chosen, texts)
+    texts = texts or {"und": []}
+    held_out = [t for own in texts.values() for t in own[4::5]]
+    return TextModel(sorted(texts), {x: [t for i, t in enumerate(own) if i % 5 != 4] for x, own in texts.items()}, held_out)
 
 
 def text_scores(rows: DataFrame, model: TextModel) -> DataFrame:
     """The rows with ``text`` (markup left out) replaced by its scores, one per language."""
     at = rows.columns.index("text")
-    shared = rows.sparkSession.sparkContext.broadcast(model)  # TRIGRAMS x max_languages floats
+    shared = rows.sparkSession.sparkContext.broadcast(model)  # TRIGRAMS floats a language
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,13 +117,14 @@ def identify_languages(rows: DataFrame, model: TextModel, trust: float = 0.9, st
     A prior is the mean of the text probabilities on the host, smoothed towards that of its
     address suffix as if by ``strength`` further rows, which is smoothed towards the mean of all.
 
+    A text in none of the model's languages has a null language and probability 0, whatever is declared.
     A null or letterless text leaves the decision to the other evidence; null hosts and suffixes
     are groups of their own; repeated rows are judged each; an empty table gives no rows."""
     n = len(model.languages)
     scored = stored(text_scores(rows, model), "language-scores")
     soft = scored.select("host", "suffix", _shares(F.col("scores")).alias("p"))
-    totals = [F.sum(F.col("p")[i]).alias(f"p{i}") for i in range(n)]
-    hosts = soft.groupBy("suffix", "host").agg(F.count("*").alias("rows"), *totals)
+    totals = [F.coalesce(F.sum(F.col("p")[i]), F.lit(0.0)).alias(f"p{i}") for i in range(n)]
+    hosts = soft.groupBy("suffix", "host").agg(F.count("p").alias("rows"), *totals)
     sums = [F.sum(f"p{i}").alias(f"p{i}") for i in range(n)]
     suffixes = hosts.groupBy("suffix").agg(F.sum("rows").alias("rows"), *sums)
     overall = suffixes.agg(F.sum("rows").alias("rows"), *sums).select(
@@ -124,11 +147,14 @@ def identify_languages(rows: DataFrame, model: TextModel, trust: float = 0.9, st
             known, F.when(declared == x, F.log(F.lit(trust))).otherwise(F.log(F.lit((1 - trust) / max(1, n - 1))))).otherwise(0.0)
         for i, x in enumerate(model.languages)])
     joined = scored.join(priors, F.col("host").eqNullSafe(F.col("_host")) & F.col("suffix").eqNullSafe(F.col("_suffix")))
-    judged = joined.withColumn("_p", _shares(logs)).withColumn("probability", F.array_max("_p"))
+    judged = joined.withColumn("_p", _shares(logs)).withColumn("probability", F.coalesce(F.array_max("_p"), F.lit(0.0)))
     names = F.array(*[F.lit(x) for x in model.languages])
     best = F.array_position("_p", F.col("probability")).cast("int")
-    return judged.select(*[c for c in scored.columns if c != "scores"], F.element_at(names, best).alias("language"),
-                         "probability", F.element_at(_shares(F.col("scores")), best).alias("text_probability"))
+
+    def chosen(values: Column) -> Column:
+        return F.when(F.col("probability") > 0, F.element_at(values, best))
+    return judged.select(*[c for c in scored.columns if c != "scores"], chosen(names).alias("language"),
+                         "probability", F.coalesce(chosen(_shares(F.col("scores"))), F.lit(0.0)).alias("text_probability"))
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
@@ -149,13 +175,13 @@ def document_evidence(docs: DataFrame, *more: str) -> DataFrame:
 def keep_identified(docs: DataFrame, model: TextModel, min_probability: float = 0.5) -> DataFrame:
     """The documents with text in a language of the model, with the columns of ``docs``.
 
-    Rejected are texts without a letter and those whose best language stays below
+    Rejected are texts without a letter, those in none of its languages, and those whose best language stays below
     ``min_probability``."""
-    key = F.xxhash64("doc_id", "text", "lang", "source")
-    judged = identify_languages(document_evidence(docs.withColumn("_key", key), "_key"), model)
-    rejected = judged.filter(F.col("probability") < min_probability).select("_key").distinct()
-    return (docs.filter(F.col("text").rlike(r"\p{L}")).withColumn("_key", key)
-            .join(rejected, "_key", "left_anti").select(*docs.columns))
+    key = free_name(docs, "row_hash")
+    rows = docs.withColumn(key, F.xxhash64("doc_id", "text", "lang", "source"))
+    judged = identify_languages(document_evidence(rows, key), model)
+    rejected = judged.filter(F.col("probability") < min_probability).select(key).distinct()
+    return rows.filter(F.col("text").rlike(r"\p{L}")).join(rejected, key, "left_anti").select(*docs.columns)
 
 
 def identified_texts(spark: SparkSession, root: str) -> DataFrame:

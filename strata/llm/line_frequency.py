@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import let
+from strata.llm.common import free_name, let
 from strata.session import stored
 from strata.sources.tables import read_table
 
@@ -98,12 +98,12 @@ def clean_documents(docs: DataFrame, min_documents: int = 10, min_share: float =
                     max_removed: float = 0.5) -> DataFrame:
     """The documents that :func:`judge_documents` keeps, without their host's frequent lines, with the
     columns of ``docs``."""
-    key = F.xxhash64("doc_id", "text", "source")
-    judged = judge_documents(docs.withColumn("doc_id", key), min_documents, min_share, max_removed)
-    kept = judged.filter("kept").groupBy(F.col("doc_id").alias("_key")).agg(F.first("frequent_lines").alias("_gone"))
-    left = F.filter(F.split("text", "\n"), lambda line, no: ~F.array_contains("_gone", no))
-    return docs.withColumn("_key", key).join(kept, "_key").withColumn(
-        "text", F.when(F.size("_gone") > 0, F.array_join(left, "\n")).otherwise(F.col("text"))).select(*docs.columns)
+    key, gone, row_hash = free_name(docs, "row_hash"), free_name(docs, "gone"), F.xxhash64("doc_id", "text", "source")
+    judged = judge_documents(docs.withColumn("doc_id", row_hash), min_documents, min_share, max_removed)
+    kept = judged.filter("kept").groupBy(F.col("doc_id").alias(key)).agg(F.first("frequent_lines").alias(gone))
+    left = F.filter(F.split("text", "\n"), lambda line, no: ~F.array_contains(gone, no))
+    return docs.withColumn(key, row_hash).join(kept, key).withColumn(
+        "text", F.when(F.size(gone) > 0, F.array_join(left, "\n")).otherwise(F.col("text"))).select(*docs.columns)
 
 
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:

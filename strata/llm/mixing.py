@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.common import WORD
+from strata.llm.common import WORD, free_name
 from strata.session import stored
 from strata.sources.tables import read_table
 
@@ -83,11 +83,12 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_r
                   seed: int = 17) -> DataFrame:
     """The mixed documents themselves, in the order of their virtual time, with the columns of
     ``docs``.  A document taken n times gives n rows; one without words gives none."""
+    key, times, time = (free_name(docs, name) for name in ("row_hash", "times", "time"))
     plan = (mixing_plan(docs, weights, max_repeats, seed).filter("size > 0 AND size(times) > 0")
-            .groupBy(F.col("key").alias("_key")).agg(F.first("times").alias("_times")))
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text", F.lit(seed)))
-    taken = keyed.join(plan, "_key").withColumn("_time", F.explode("_times"))
-    return taken.repartitionByRange("_time", "_key").sortWithinPartitions("_time", "_key").select(*docs.columns)
+            .groupBy(F.col("key").alias(key)).agg(F.first("times").alias(times)))
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text", F.lit(seed)))
+    taken = keyed.join(plan, key).withColumn(time, F.explode(times))
+    return taken.repartitionByRange(time, key).sortWithinPartitions(time, key).select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
