@@ -25,6 +25,9 @@ BLOCK = 8
 #: BM25 saturation and length weight.
 K1, B = 1.2, 0.75
 
+#: Words in a shingle; an item of fewer is one shingle.
+SHINGLE = 5
+
 _WORD = re.compile(r"\w+")
 _LAST_SENTENCE = re.compile(r"[.?!]\s+(?=[^.?!]*\w[^.?!]*[.?!]*\s*$)")
 
@@ -33,7 +36,7 @@ def words_of(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-def shingles(words: list[str], width: int = 5) -> set[tuple[str, ...]]:
+def shingles(words: list[str], width: int = SHINGLE) -> set[tuple[str, ...]]:
     """Runs of ``width`` words; a shorter text is one run."""
     return {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
@@ -47,6 +50,7 @@ class ItemIndex:
         words = [words_of(text) for _, text in items]
         self.item_ids = [item_id for item_id, _ in items]
         self.longest = max(map(len, words))
+        self.widths = [min(SHINGLE, len(w)) for w in words]
         self.shingles = [shingles(w) for w in words]
         cut = [_LAST_SENTENCE.search(text) for _, text in items]
         asked = [len(words_of(text[:m.end()])) if m else len(w) * 3 // 4 for (_, text), w, m in zip(items, words, cut)]
@@ -92,7 +96,7 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, threshold: float = 0
     Every document is read in passages of twice the longest item, half overlapping, so an item
     lies whole in one.  Each passage queries the index; a hit counts when the passage holds at
     least ``overlap`` of the item's five-word shingles, of its question's words and of its
-    answer's.  The answer is an item's last sentence, or its last quarter if it has only one.
+    answer's.  Shorter items count as one shingle.  The answer is an item's last sentence, or its last quarter if it has only one.
 
     Letters' case and punctuation don't matter.  Null and empty texts and items match nothing;
     rows that repeat a doc_id give one row; with no items or documents there are no rows."""
@@ -130,10 +134,13 @@ def _find(docs: DataFrame, items: list[tuple[int, str]], threshold: float, overl
                     if not hits:
                         continue
                     passage = words[at:at + 2 * step]
-                    held, runs = set(passage), shingles(passage)
+                    held, runs = set(passage), {}
                     for item, score in hits:
                         parts = [_overlap(p, held) for p in index.parts[item]]
-                        of_runs = _overlap(index.shingles[item], runs)
+                        width = index.widths[item]
+                        if width not in runs:
+                            runs[width] = shingles(passage, width)
+                        of_runs = _overlap(index.shingles[item], runs[width])
                         if min(*parts, of_runs) >= overlap:
                             rows.append((doc_id, index.item_ids[item], score, *parts, of_runs))
             columns = list(zip(*rows)) or [()] * 6

@@ -47,6 +47,27 @@ def test_repeated_passages_match_a_plain_scan(documents):
     assert all(r.n_removed == sum(s.end - s.start for s in r.removed) for r in rows)
 
 
+def test_strings_of_the_usual_length_match_a_plain_scan(documents):
+    rng = random.Random(11)
+    letters = "abcdefghijklmnopqrstuvwxyz é"
+
+    def new(n):
+        return "".join(rng.choices(letters, k=n))
+    shared, longer = new(365), new(1500)
+    texts = [new(300) + longer + new(200), longer[200:900] + new(50) + longer[700:], new(500) + shared, shared + new(500),
+             "abc" * 900, new(100) + "abc" * 150, "a" * 401, "a" * 399, new(2_200_000) + longer[:500] + new(30) + "a" * 500, new(399), ""]
+    whole, seen = [t.encode() for t in texts], {}
+    for t in whole:
+        for k in range(len(t) - 399):
+            h = hash(t[k:k + 400])
+            seen[h] = h in seen
+    rows = {r.doc_id: r for r in remove_repeated_strings(documents([*enumerate(texts)])).collect()}
+    for i, t in enumerate(whole):
+        gone = covered(len(t), [k for k in range(len(t) - 399) if seen[hash(t[k:k + 400])]], 400)
+        assert bytes(rows[i].kept) == bytes(b for k, b in enumerate(t) if k not in gone), i
+    assert rows[0].n_removed >= 1500 and rows[2].n_removed == 0 and rows[8].n_removed >= 1000
+
+
 def test_repeated_strings_match_a_plain_scan(documents):
     texts = [" ".join(t).encode() for t in random_texts(60, 30, ["ab", "cé", "d", "abc"], 2)]
     counts = {}
