@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.config import FIELD_MAP, PAGE_SIZE
-from strata.functions import json_field, json_number, parse_json_text, source_time, utc_date
+from strata.functions import canonical_json, json_field, json_number, parse_json_text, source_time, utc_date
 from strata.operators import bundles, gold, grid, history as hist, paging, quality, silver
 from strata.session import new_work_dir
 from strata.sources.history_store import HistoryStore
@@ -72,7 +72,7 @@ def patient_attribute_changes(spark: SparkSession, root: str) -> DataFrame:
         (F.col("resource_type") == "Patient") & F.col("resource_json").isNotNull()), with_json=True)
     doc = parse_json_text("resource_json")
     parts = F.map_filter(F.try_variant_get(doc, "$", "map<string,variant>"), lambda k, v: k != "meta")
-    body = F.array_sort(F.transform(F.map_keys(parts), lambda k: F.struct(k.alias("k"), F.to_json(parts[k]).alias("v"))))
+    body = F.array_sort(F.transform(F.map_keys(parts), lambda k: F.struct(k.alias("k"), canonical_json(parts[k]).alias("v"))))
     fields = dict(FIELD_MAP["Patient"])
     rows = h.select("resource_id", "version",
                     *[json_field(doc, fields[f]).alias(f) for f in PATIENT_FIELDS], body.alias("_body"))

@@ -48,9 +48,23 @@ def call_urls(spark: SparkSession, root: str) -> DataFrame:
     return audit.call_urls(read_landing(spark, root))
 
 
-def ingestion_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Per scheduled extraction run: pages, types, days and failed slices."""
-    return audit.ingestion_summary(read_landing(spark, root), read_job_runs(spark, root))
+class CheckFailed(RuntimeError):
+    """Raised when a job was asked to fail on what it found."""
+
+
+def ingestion_summary(spark: SparkSession, root: str, audit_table: str | None = None, fail: bool = False) -> DataFrame:
+    """Per scheduled extraction run: pages, types, days and failed slices.
+
+    Given an ``audit_table``, the audit rows are appended to it first.  With ``fail``, failed slices then
+    raise an error that names their number."""
+    landed = read_landing(spark, root)
+    if audit_table:
+        sinks.append_evolving(audit.audit_log(landed), audit_table)
+    summary = audit.ingestion_summary(landed, read_job_runs(spark, root))
+    failed = fail and summary.agg(F.sum("failed_slices")).first()[0]
+    if failed:
+        raise CheckFailed(f"{failed} slice(s) failed")
+    return summary
 
 
 def page_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -102,9 +116,13 @@ def read_raw_window(spark: SparkSession, root: str, types=RAW_WINDOW_TYPES, star
     return land.read_raw_window(read_landing(spark, root), types, start, end)
 
 
-def landing_row_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Landing rows that break the landing contract, with the rules they break."""
-    return land.landing_row_validation(read_landing(spark, root))
+def landing_row_validation(spark: SparkSession, root: str, fail: bool = False) -> DataFrame:
+    """Landing rows that break the landing contract, with the rules they break.  With ``fail``, any such
+    row raises an error."""
+    invalid = land.landing_row_validation(read_landing(spark, root))
+    if fail and (count := invalid.count()):
+        raise CheckFailed(f"{count} landed row(s) break the landing contract")
+    return invalid
 
 
 def quarantine_bad_entries(spark: SparkSession, root: str) -> DataFrame:

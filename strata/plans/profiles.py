@@ -84,11 +84,11 @@ def _kind(value: object) -> str:
 def fields_of(record: dict) -> Counter:
     """How often each (path, kind of value) occurs in a record.  A path joins the keys with '.'
     and has '[]' for a step into an array."""
-    found, open_values = Counter(), [("", record)]
+    found, open_values = Counter(), [(None, record)]
     while open_values:
         path, value = open_values.pop()
         if isinstance(value, dict):
-            inner = [(f"{path}.{key}" if path else key, v) for key, v in value.items()]
+            inner = [(key if path is None else f"{path}.{key}", v) for key, v in value.items()]
         else:
             inner = [(f"{path}[]", v) for v in value]
         for at, v in inner:

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from strata.plans import landing
+from strata.session import new_work_dir
 from tests import brute, brute_landing as model
 from tests.oracle import normalise, spark_rows
 
@@ -36,3 +37,17 @@ def rows(folder):
 @pytest.mark.parametrize("name,job,rule", CASES, ids=[c[0] for c in CASES])
 def test_landing_job_matches_model(spark, folder, rows, name, job, rule):
     assert normalise(spark_rows(job(spark, folder))) == normalise(rule(rows))
+
+
+def test_jobs_fail_on_what_they_find_when_asked_to(spark, sf01):
+    table = new_work_dir(spark, "audit")
+    failed = landing.ingestion_summary(spark, sf01).agg({"failed_slices": "sum"}).first()[0]
+    with pytest.raises(landing.CheckFailed, match=f"^{failed} slice"):
+        landing.ingestion_summary(spark, sf01, table, fail=True)
+    assert spark.read.parquet(table).count() == landing.audit_log(spark, sf01).count()
+    broken = landing.landing_row_validation(spark, sf01).count()
+    if broken:
+        with pytest.raises(landing.CheckFailed, match=f"^{broken} landed"):
+            landing.landing_row_validation(spark, sf01, fail=True)
+    else:
+        assert landing.landing_row_validation(spark, sf01, fail=True).count() == 0

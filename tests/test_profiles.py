@@ -57,3 +57,16 @@ def test_field_profile_counts_paths_and_kinds(spark, folder):
     assert rows == {("id", "string"): (2, 2, 1.0), ("active", "boolean"): (1, 1, 0.5), ("name", "array"): (1, 1, 0.5),
                     ("name[]", "object"): (1, 2, 0.5), ("name[].given", "array"): (1, 1, 0.5),
                     ("name[].given", "null"): (1, 1, 0.5), ("name[].given[]", "string"): (1, 2, 0.5)}
+
+
+def test_an_empty_key_is_a_step_of_its_own():
+    assert profiles.fields_of({"": {"x": 1, "": None}, "a": {"": [2]}}) == {
+        ("", "object"): 1, (".x", "number"): 1, (".", "null"): 1, ("a", "object"): 1, ("a.", "array"): 1, ("a.[]", "number"): 1}
+
+
+def test_another_spelling_of_a_number_is_no_change(spark, tmp_path):
+    from strata.plans import history
+    first, *_ = _row("Patient", "p", 1, size=72, meta={"versionId": "1"}), None
+    second = (first[0].replace("72", "7.2e1").replace('"1"', '"2"'), *_row("Patient", "p", 2)[1:])
+    spark.createDataFrame([first, second], HISTORY_SCHEMA).write.parquet(table_path(str(tmp_path), "resource_history"))
+    assert [(r.version, r.meta_only) for r in history.patient_attribute_changes(spark, str(tmp_path)).collect()] == [(2, True)]
