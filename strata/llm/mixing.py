@@ -12,6 +12,9 @@ from strata.sources.tables import read_table
 #: Slices of a source's shuffled order; running totals are taken within a slice and added up.
 SLICES = 4096
 
+#: Virtual time from which on copies are not told apart by stretches; the budget is used up at about 1.
+LATEST = 64.0
+
 
 def source_targets(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: int = 3) -> DataFrame:
     """One row per source: its size in words, and the words that the mix should take from it.
@@ -48,10 +51,10 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_rep
     """How often the mix takes each document, and when.
 
     A source's documents stand in a shuffled order fixed by the seed, repeated up to
-    ``max_repeats`` times.  A copy's virtual time is the source's words up to the middle of that
-    copy, divided by the source's target.  All clocks read 1 when the budget (the size of all
-    documents) is used up, so the mix keeps the copies up to time 1: each source then comes
-    within half a document of its target.  Time orders the copies of all sources fairly.
+    ``max_repeats`` times.  A copy's virtual finish time is the source's words up to its end, divided by
+    the source's target.  In the order of finish times over all sources, copies are taken until the
+    budget (the size of all documents) is used up: the last one if half of it or more fits.  As all
+    clocks then read about 1, each source comes within about a document of its target.
 
     Returns doc_id, key, source, size, source_size, target, taken (words, repeats counted) and
     times (one per copy taken).  A null text has size 0; a null source is a source of its own;
@@ -70,19 +73,36 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_rep
     within = Window.partitionBy("source", "slice").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     placed = sized.withColumn("upto", F.sum("size").over(within)).alias("d").join(
         offsets.alias("o"), F.expr("d.source <=> o.source AND d.slice = o.slice"))
-    middle = F.col("before") + F.col("upto") - F.col("size") / 2
-    time = lambda repeat: (middle + repeat * F.col("source_size")) / F.col("target")
-    copies = F.filter(F.array(*[time(r) for r in range(max_repeats)]), lambda t: t <= 1.0)
-    return placed.select(
-        "doc_id", "key", "d.source", "size", "source_size", "target",
-        F.coalesce(copies, F.array().cast("array<double>")).alias("times"),
-    ).withColumn("taken", F.size("times") * F.col("size"))
+    finish = [(F.col("before") + F.col("upto") + repeat * F.col("source_size")) / F.nullif("target", F.lit(0.0)) for repeat in range(max_repeats)]
+    placed = stored(placed.select("doc_id", "key", "d.source", "size", "source_size", "target", F.array(*finish).alias("times")), "mix-times")
+    copies = F.filter("times", lambda t: F.struct(t.alias("time"), F.col("key"), F.col("doc_id")) <= F.col("last"))
+    return placed.crossJoin(F.broadcast(_last_taken(placed))).withColumn("times", F.coalesce(copies, F.array().cast("array<double>"))).withColumn(
+        "taken", F.size("times") * F.col("size")).drop("last")
+
+
+def _last_taken(placed: DataFrame) -> DataFrame:
+    """One row with the place (time, key, doc_id) of the last copy that fits in the budget.
+
+    Words are first summed over short stretches of time.  Only the stretch in which the budget runs out
+    is then gone through copy by copy."""
+    place = F.struct("time", "key", "doc_id")
+    copies = placed.filter("size > 0").select("size", F.explode("times").alias("time"), "key", "doc_id").withColumn(
+        "stretch", F.floor(F.least("time", F.lit(LATEST)) * SLICES))
+    budget = placed.select(F.sum("size")).scalar()
+    upto = Window.orderBy("stretch")
+    stretches = copies.groupBy("stretch").agg(F.sum("size").alias("words")).withColumn("upto", F.sum("words").over(upto))
+    full = stretches.filter(F.col("upto") >= budget).agg(F.min_by(F.struct("stretch", (F.col("upto") - F.col("words")).alias("before")), "stretch").alias("f"))
+    in_order = Window.orderBy("time", "key", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    ending = copies.join(F.broadcast(full.select("f.*")), "stretch").withColumn("middle", F.col("before") + F.sum("size").over(in_order) - F.col("size") / 2)
+    earlier = copies.join(F.broadcast(full.select("f.stretch")).withColumnRenamed("stretch", "full"), F.col("stretch") < F.col("full"))
+    return earlier.select(place.alias("p")).unionByName(ending.filter(F.col("middle") <= budget).select(place.alias("p"))).agg(F.max("p").alias("last"))
 
 
 def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: int = 3,
                   seed: int = 17) -> DataFrame:
     """The mixed documents themselves, in the order of their virtual time, with the columns of
-    ``docs``.  A document taken n times gives n rows; one without words gives none."""
+    ``docs``.  A document taken n times gives n rows; one without words gives none.  Rows that repeat
+    a doc_id and text are each taken as often as the first of them."""
     key, times, time = (free_name(docs, name) for name in ("row_hash", "times", "time"))
     plan = (mixing_plan(docs, weights, max_repeats, seed).filter("size > 0 AND size(times) > 0")
             .groupBy(F.col("key").alias(key)).agg(F.first("times").alias(times)))
