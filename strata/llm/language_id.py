@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.common import free_name
@@ -70,17 +70,16 @@ class TextModel:
 
 
 def fit_text_model(labelled: DataFrame, sample_rows: int = 500, sample_chars: int = 4000) -> TextModel:
-    """Fits the model on up to ``sample_rows`` different rows of every language found, those whose ids have
-    the least hashes, by their first ``sample_chars`` characters.  A fifth of them is held out to
+    """Fits the model on about ``sample_rows`` different rows of every language found, or all if it has
+    fewer, by their first ``sample_chars`` characters.  The hash of a row's id decides.  A fifth of them is held out to
     find how unlikely a text of these languages can be.
 
     ``labelled`` has doc_id, text and lang; if no row has a language, all texts are of the undetermined one
     (``und``).  Only the sample's own texts reach the driver."""
     usable = labelled.filter("lang IS NOT NULL AND doc_id IS NOT NULL").withColumn("h", F.xxhash64("doc_id"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
-    last = usable.select("lang", "h").withColumn("place", place).filter(F.col("place") <= sample_rows).groupBy("lang").agg(F.max("h").alias("last"))
+    shares = F.broadcast(usable.groupBy("lang").agg((sample_rows / F.count("*")).alias("share")))  # one row a language
     text = F.left(F.coalesce("text", F.lit("")), F.lit(sample_chars)).cast("binary")
-    sample = usable.join(last, "lang").filter("h <= last").groupBy("lang", "h").agg(F.max(text).alias("text")).orderBy("lang", "h").collect()
+    sample = usable.join(shares, "lang").filter(F.col("h") / 2.0**64 + 0.5 <= F.col("share")).groupBy("lang", "h").agg(F.max(text).alias("text")).orderBy("lang", "h").collect()
     texts: dict[str, list[bytes]] = {}
     for row in sample:
         texts.setdefault(row.lang, []).append(bytes(row.text))
