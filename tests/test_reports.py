@@ -45,3 +45,16 @@ def test_hot_reference_split_gives_same_detail_rows(spark, sf01):
     assert normalise(spark_rows(split)) == normalise(spark_rows(plain))
     cond = gold.condition_by_patient(t["Condition"], t["Patient"], hot_share=0.01)
     assert normalise(spark_rows(cond)) == normalise(spark_rows(gold.condition_by_patient(t["Condition"], t["Patient"])))
+
+
+def test_results_of_two_folders_stay_apart(spark, sf001, sf01):
+    first = reports.silver_patient(spark, sf01)
+    other = reports.silver_patient(spark, sf001)
+    assert_matches(first, reports.SILVER_PATIENT_SQL, sf01)
+    assert_matches(other, reports.SILVER_PATIENT_SQL, sf001)
+
+
+def test_a_named_target_is_replaced(spark, sf001, sf01, tmp_path):
+    reports.silver_patient(spark, sf01, str(tmp_path / "patients"))
+    reports.silver_patient(spark, sf001, str(tmp_path / "patients"))
+    assert_matches(spark.read.parquet(str(tmp_path / "patients")), reports.SILVER_PATIENT_SQL, sf001)
