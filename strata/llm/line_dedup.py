@@ -19,6 +19,9 @@ from strata.sources.tables import read_table
 #: Different lines hashed together in a task; bounds its memory.
 BLOCK_LINES = 50_000
 
+#: Lines whose parities are computed together.
+PARITY_LINES = 256
+
 #: Pairs of entries compared at once.
 COMPARED_AT_ONCE = 4_000_000
 
@@ -58,18 +61,33 @@ def probes(length: int, max_edits: int) -> list[tuple[int, int, int, int]]:
     return found
 
 
-def line_keys(line: str, places: list[tuple[int, int, int, int]]) -> list[int]:
-    """Hash of each looked-up part with the length and segment that it must match."""
-    digest = xxhash.xxh3_64_intdigest
-    return [digest(line[start:start + size], length << 8 | i) for length, i, start, size in places]
+def allowed_edits(length: int, max_edits: int, chars_per_edit: int) -> int:
+    """Edits by which a line may differ from one of ``length`` characters, the longer of the two."""
+    return min(max_edits, length // chars_per_edit)
+
+
+def places_of(length: int, max_edits: int, chars_per_edit: int) -> list[tuple[int, int, int]]:
+    """(seed, start, end) of all parts of a line to hash: those that it looks up, and its own segments
+    for each number of edits that a longer line may allow.  The seed tells length, edits and segment."""
+    own = allowed_edits(length, max_edits, chars_per_edit)
+    found = {(own, *probe) for probe in probes(length, own)} if own else set()
+    for longer in range(max_edits + 1):
+        edits = allowed_edits(length + longer, max_edits, chars_per_edit)
+        if edits >= max(longer, 1):
+            found |= {(edits, length, i, start, size) for i, (start, size) in enumerate(segments(length, edits + 1))}
+    return [(indexed << 16 | edits << 8 | i, start, start + size) for edits, indexed, i, start, size in sorted(found)]
 
 
-def parities(line: str) -> tuple[int, int]:
-    """Parity of how often each class of characters, and of neighbouring pairs, occurs.  An edit
-    changes at most two of the first kind and four of the second."""
-    points = np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.uint64)
-    pairs = mixed(points[:-1] * np.uint64(1 << 21) + points[1:]) & np.uint64(63)
-    return tuple(int(np.bitwise_xor.reduce(np.uint64(1) << x)) for x in (mixed(points) & np.uint64(63), pairs))
+def parities(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For each line (none empty), the parity of how often each class of characters, and of
+    neighbouring pairs, occurs.  An edit changes at most two of the first kind and four of the second."""
+    points = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4").astype(np.uint64)
+    ends = np.cumsum([len(x) for x in lines])
+    starts = np.concatenate([[0], ends[:-1]])
+    one = np.uint64(1) << (mixed(points) & np.uint64(63))
+    two = np.uint64(1) << (mixed(points * np.uint64(1 << 21) + np.append(points[1:], np.uint64(0))) & np.uint64(63))
+    two[ends - 1] = 0
+    return np.bitwise_xor.reduceat(one, starts), np.bitwise_xor.reduceat(two, starts)
 
 
 def within_edits(a: str, b: str, limit: int) -> bool:
@@ -94,7 +112,7 @@ def within_edits(a: str, b: str, limit: int) -> bool:
     return bool(reach[limit] >> len(a) & 1)
 
 
-def candidate_pairs(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def candidate_pairs(docs: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
     """(a, b): hashes of different lines that share a segment and differ in few parities."""
     n_buckets = buckets(docs)
 
@@ -102,21 +120,22 @@ def candidate_pairs(docs: DataFrame, max_edits: int, min_chars: int) -> DataFram
         lines, places = set(), {}
 
         def block() -> pa.RecordBatch:
-            key, line, one, two = [], [], [], []
-            for text in lines:
+            texts, key, sizes = list(lines), [], []
+            for text in texts:
                 if len(text) not in places:
-                    places[len(text)] = probes(len(text), max_edits)
-                own = set(line_keys(text, places[len(text)]))
+                    places[len(text)] = places_of(len(text), max_edits, chars_per_edit)
+                own = {xxhash.xxh3_64_intdigest(text[start:end], seed) for seed, start, end in places[len(text)]}
                 key += own
-                for values, value in zip((line, one, two), (xxhash.xxh3_64_intdigest(text), *parities(text))):
-                    values += [value] * len(own)
-            columns = [np.array(x, np.uint64) for x in (key, line, one, two)]
+                sizes.append(len(own))
+            line = np.array([xxhash.xxh3_64_intdigest(x) for x in texts], np.uint64)
+            one, two = (np.concatenate(x) for x in zip(*(parities(texts[i:i + PARITY_LINES]) for i in range(0, len(texts), PARITY_LINES))))
+            columns = [np.array(key, np.uint64), *(np.repeat(x, sizes) for x in (line, one, two))]
             bucket = (columns[0] % np.uint64(n_buckets)).astype(np.int64)
             return batch_of([(at, pack(*(x[part] for x in columns))) for at, part in groups(bucket, np.arange(len(bucket)))], _SENT)
 
         for batch in batches:
             for text in batch.column(0):
-                lines.update(x for x in (text.as_py() or "").split("\n") if len(x) >= min_chars)
+                lines.update(x for x in (text.as_py() or "").split("\n") if x.strip())
                 if len(lines) >= BLOCK_LINES:
                     yield block()
                     lines, places = set(), {}
@@ -145,21 +164,22 @@ def candidate_pairs(docs: DataFrame, max_edits: int, min_chars: int) -> DataFram
             .groupBy("bucket").applyInArrow(compare, "a long, b long").distinct())
 
 
-def line_links(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """(a, b): hashes of different lines within ``max_edits`` edits of each other."""
-    pairs = stored(candidate_pairs(docs, max_edits, min_chars), "line-pairs")
+def line_links(docs: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
+    """(a, b): hashes of different lines within the allowed edits of each other."""
+    pairs = stored(candidate_pairs(docs, max_edits, chars_per_edit), "line-pairs")
     wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {x for text in batch.column(0) for x in (text.as_py() or "").split("\n") if len(x) >= min_chars}
+            found = {x for text in batch.column(0) for x in (text.as_py() or "").split("\n") if x.strip()}
             yield pa.RecordBatch.from_arrays([pa.array([line_hash(x) for x in found], pa.int64()),
                                               pa.array(list(found), pa.string())], ["line", "text"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-            yield batch.filter(pa.array([within_edits(x, y, max_edits) for x, y in zip(a, b)], pa.bool_())).select(["a", "b"])
+            near = [within_edits(x, y, allowed_edits(max(len(x), len(y)), max_edits, chars_per_edit)) for x, y in zip(a, b)]
+            yield batch.filter(pa.array(near, pa.bool_())).select(["a", "b"])
 
     texts = docs.select("text").mapInArrow(lines, "line long, text string").join(wanted, "line", "left_semi")
     texts = stored(texts.groupBy("line").agg(F.first("text").alias("text")), "line-texts")
@@ -168,12 +188,13 @@ def line_links(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long"), "line-links")
 
 
-def near_duplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 24) -> DataFrame:
+def near_duplicate_lines(docs: DataFrame, max_edits: int = 2, chars_per_edit: int = 5) -> DataFrame:
     """doc_id, n_lines, n_removed, removed_lines (their numbers, from 0), n_links and classes for every
     document.  classes has the number and class_id of each line; a class has one id in all documents.
 
-    Lines of at least ``min_chars`` characters link when ``max_edits`` edits or fewer turn one
-    into the other; linked lines, and equal ones of any length, form a class.  A line is removed when
+    Lines link when ``max_edits`` edits or fewer turn one into the other, and no more than one for every
+    ``chars_per_edit`` characters of the longer line; so the shortest lines link only when equal.
+    Linked lines and equal ones form a class.  A line is removed when
     one of its class stands earlier: in a document with a smaller doc_id, or before in the same one.
     n_links counts the links of the document's different lines.  Blank lines are left alone.
 
@@ -192,7 +213,7 @@ def near_duplicate_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 2
 
     docs_lines = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
         placed, "row long, doc_id long, n_lines long, lines array<struct<no:int,line:long,first:boolean>>"), "lines")
-    links = line_links(docs, max_edits, min_chars)
+    links = line_links(docs, max_edits, chars_per_edit)
     counts = links.select(F.explode(F.array("a", "b")).alias("line")).groupBy("line").agg(F.count("*").alias("links"))
     classes = connected_components(links).withColumnRenamed("node", "line").join(counts, "line")
     held = docs_lines.select("row", "doc_id", F.explode("lines").alias("l")).select("row", "doc_id", "l.*")

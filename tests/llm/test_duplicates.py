@@ -179,13 +179,13 @@ def test_edit_check_and_probes():
 
 def test_near_lines_match_all_pairs(documents):
     rng = random.Random(6)
-    bases = ["".join(rng.choice("abcdefgh ") for _ in range(30)) for _ in range(12)]
-    texts = ["\n".join(edited(rng, rng.choice(bases), rng.randint(0, 3)) for _ in range(4)) for _ in range(40)]
-    lines = sorted({x for t in texts for x in t.split("\n") if len(x) >= 24})
+    bases = ["".join(rng.choice("abcdefgh ") for _ in range(length)) for length in (3, 4, 5, 6, 8, 9, 10, 11, 15, 23, *[30] * 8)]
+    texts = ["\n".join(edited(rng, rng.choice(bases), rng.randint(0, 3)) for _ in range(4)) for _ in range(60)]
+    lines = sorted({x for t in texts for x in t.split("\n") if x.strip()})
     group = {x: x for x in lines}
     for a in lines:
         for b in lines:
-            if a < b and plain_distance(a, b) <= 2 and group[a] != group[b]:
+            if a < b and plain_distance(a, b) <= min(2, max(len(a), len(b)) // 5) and group[a] != group[b]:
                 old, new = group[b], group[a]
                 group = {x: new if g == old else g for x, g in group.items()}
     seen, expected = set(), {}
@@ -204,6 +204,11 @@ def test_short_lines_that_repeat_are_removed(documents):
     assert {r.doc_id: list(r.removed_lines) for r in rows} == {1: [], 2: [2, 3]}
 
 
+def test_short_lines_link_by_fewer_edits(documents):
+    rows = near_duplicate_lines(documents([(1, "Page 12 of 90\nPage 7\nyes"), (2, "Page 13 of 91\nPage 8\nyet"), (3, "Pace 9")])).collect()
+    assert {r.doc_id: list(r.removed_lines) for r in rows} == {1: [], 2: [0, 1], 3: []}
+
+
 def test_near_lines_share_a_class(documents):
     line = "a line that is long enough to link, number "
     rows = {r.doc_id: r for r in near_duplicate_lines(documents([
