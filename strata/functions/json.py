@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,17 +49,18 @@ def canonical_json(variant) -> Column:
     non-ASCII characters unescaped, integral numbers without a fraction or exponent and others
     in the shortest form that reads back as the same double (an exponent only below 1e-6)."""
     text = F.to_json(_col(variant))
-    return F.when(text.rlike(_UNUSUAL_NUMBER), _with_plain_numbers(text)).otherwise(text)
+    return F.when(text.rlike(_UNUSUAL_NUMBER), _with_numbers(
+        text, lambda t: F.when(t.rlike("[0-9][.E]"), _plain_number(t)).otherwise(t))).otherwise(text)
 
 
-def _with_plain_numbers(text: Column) -> Column:
-    """Rewrites the numbers in JSON text.  With escaped backslashes and quotes set aside as control
+def _with_numbers(text: Column, written: Callable[[Column], Column]) -> Column:
+    """JSON text with each piece between strings that may be a number as ``written`` gives it.  With escaped backslashes and quotes set aside as control
     characters, which JSON text never holds as such, every second part between quotes is a string."""
     parts = F.split(F.replace(F.replace(text, F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02")), '"')
 
     def outside_strings(part: Column) -> Column:
-        pieces = F.regexp_extract_all(part, F.lit("-?[0-9][0-9.E+-]*|[^0-9-]+"), F.lit(0))
-        return F.array_join(F.transform(pieces, lambda t: F.when(t.rlike("[0-9][.E]"), _plain_number(t)).otherwise(t)), "")
+        pieces = F.regexp_extract_all(part, F.lit("-?[0-9][0-9.eE+-]*|[^0-9-]+"), F.lit(0))
+        return F.array_join(F.transform(pieces, written), "")
     fixed = F.array_join(F.transform(parts, lambda part, i: F.when(i % 2 == 0, outside_strings(part)).otherwise(part)), '"')
     return F.replace(F.replace(fixed, F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\"))
 
@@ -82,6 +85,21 @@ def json_field(variant, path: str) -> Column:
     return F.try_variant_get(_col(variant), path, "string")
 
 
+# Numbers that a variant may write differently from the text it was parsed from.
+_REWRITTEN_NUMBER = r"[0-9][eE]|\.[0-9]*0([^0-9]|$)|-0|[0-9.]{18}"
+
+
+def json_literal(variant, text, path: str) -> Column:
+    """As :func:`json_field`, with a number exactly as ``text`` writes it, such as ``72.0`` or ``1e2``.
+    A variant keeps only the value of a number, so one that may have been written differently is
+    read from the text again, with its numbers in quotes."""
+    doc, t = _col(variant), _col(text)
+    quoted = _with_numbers(t, lambda piece: F.when(piece.rlike("^-?[0-9]"), F.concat(F.lit('"'), piece, F.lit('"'))).otherwise(piece))
+    number = F.schema_of_variant(F.try_variant_get(doc, path, "variant")).rlike(_NUMBER_KIND)
+    return F.when(number & t.rlike(_REWRITTEN_NUMBER), F.try_variant_get(F.try_parse_json(quoted), path, "string")).otherwise(
+        json_field(doc, path))
+
+
 def json_number(variant, path: str) -> Column:
     """Numeric value at a path as a double, only when the JSON value is a number."""
     v = F.try_variant_get(_col(variant), path, "variant")

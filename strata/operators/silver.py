@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.config import FIELD_MAP, SILVER_TRAILER, TYPED_FIELDS
-from strata.functions import json_boolean, json_field, json_number, parse_date, parse_instant, parse_json_text
+from strata.functions import json_boolean, json_field, json_literal, json_number, parse_date, parse_instant, parse_json_text
 from strata.operators.history import current_versions
 
 
@@ -32,7 +32,7 @@ def project_fields(records: DataFrame, fields: Iterable[tuple[str, str]]) -> Dat
     """``resource_id``, each mapped field as text in map order, then the lineage columns."""
     return records.select(
         "resource_id",
-        *[json_field("_doc", path).alias(name) for name, path in fields],
+        *[json_literal("_doc", "resource_json", path).alias(name) for name, path in fields],
         *SILVER_TRAILER,
     )
 
@@ -63,5 +63,5 @@ def typed_table(history: DataFrame, resource_type: str, field_map=FIELD_MAP,
         elif kind == "boolean":
             cols.append(json_boolean("_doc", path).alias(name))
         else:
-            cols.append(json_field("_doc", path).alias(name))
+            cols.append(json_literal("_doc", "resource_json", path).alias(name))
     return current_records(history, resource_type).select(*cols)

@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from strata.functions import canonical_json, parse_instant, parse_json_text
+from strata.functions import canonical_json, json_literal, parse_instant, parse_json_text
 from strata.operators import landing as land
 from strata.plans import landing
 from strata.session import new_work_dir
@@ -77,3 +77,14 @@ def test_numbers_have_one_canonical_form_outside_strings(spark):
     expected = [f'{{"{name}":{n},"a":"{name}","b":[{n},{n}]}}' for n in forms.values()]
     assert [r.c for r in rows.orderBy("i").collect()] == expected
     assert spark.range(1).select(canonical_json(F.try_parse_json(F.lit("1e2")))).first()[0] == "100"
+
+
+def test_fields_keep_the_literal_of_a_number(spark):
+    numbers = ["72.0", "7.10", "1e2", "-0", "1.5E+3", "12345678901234567890.10", "72", "0.5", "true"]
+    text = r'5.0, 1E2] \"1.0\" \\'  # made-up text that looks like numbers
+    rows = spark.createDataFrame([(i, f'{{"{text}": 1.0, "a": [{{"b" : {n} }}, {n}], "t":"{text}"}}') for i, n in enumerate(numbers)], "i int, t string")
+    doc = parse_json_text("t")
+    found = rows.orderBy("i").select(*[json_literal(doc, "t", p).alias(c) for c, p in (
+        ("b", "$.a[0].b"), ("item", "$.a[1]"), ("text", "$.t"), ("none", "$.x.y"))]).collect()
+    assert [(r.b, r.item) for r in found] == [(n, n) for n in numbers]
+    assert {(r.text, r.none) for r in found} == {(json.loads(f'"{text}"'), None)}
