@@ -67,6 +67,17 @@ def land_and_audit(pages: DataFrame, landing_store: str, audit_table: str) -> Da
 
 def recorded_pages(spark: SparkSession, root: str, as_of: str = LOAD_AS_OF) -> DataFrame:
     """Landing rows of every slice that any run requests, from the recorded answers."""
+    return requested_pages(spark, root, as_of).select(*LANDING_COLUMNS)
+
+
+def served_pages(spark: SparkSession, root: str, as_of: str = LOAD_AS_OF) -> DataFrame:
+    """Each server's pages of every slice that any run requests, from the recorded answers.  A slice that
+    can't be had whole is one row, with the page that failed and why."""
+    return requested_pages(spark, root, as_of).select(
+        "base_url", "resource_type", "batch_date", "page_number", "api_url_or_params", "status", "error_message", "body")
+
+
+def requested_pages(spark: SparkSession, root: str, as_of: str) -> DataFrame:
     return recorded_extract(slices.extraction_grid(read_job_runs(spark, root)), read_table(spark, root, "server_responses"), as_of)
 
 
@@ -120,7 +131,7 @@ def catch_up_load(spark: SparkSession, root: str, as_of: str = LOAD_AS_OF, work:
     wanted = days_since_last_load(store.read(), responses)
     if earlier:
         wanted = wanted.unionByName(failed_on_record(sinks.read_landing_store(spark, f"{work}/landing", LANDING_SCHEMA), responses)).distinct()
-    landed = land_and_audit(extract_slices(stored(wanted, "wanted"), responses, as_of), f"{work}/landing", f"{work}/audit")
+    landed = land_and_audit(extract_slices(stored(wanted, "wanted"), responses, as_of).select(*LANDING_COLUMNS), f"{work}/landing", f"{work}/audit")
     content = [*history.KEY, "version"]
     known = stored(store.appended().select(*content), "known") if sinks.path_exists(spark, f"{work}/history") else None
     refresh(spark, landed, store, work, as_of)

@@ -57,6 +57,14 @@ def test_recorded_slices_come_whole_or_fail_like_live_ones(spark):
         assert [(r["page_number"], r["status"], r["api_url_or_params"]) for r in live] == got[d]
 
 
+def test_only_objects_are_pages_and_the_greatest_of_several_answers_counts(spark):
+    url, one, two = _first("2024-01-01"), _page("a", "further"), _page("b")
+    answers = [(url, BASE, 1, 200, "[1]"), (url, BASE, 2, 200, one), (url, BASE, 2, 200, two), (url, BASE, 2, 500, "{}"), (url, BASE, 3, 200, _page("c"))]
+    grid = spark.createDataFrame([("Patient", dt.date(2024, 1, 1))], "resource_type string, batch_date date")
+    rows = recorded_extract(grid, spark.createDataFrame(answers, ANSWER), "2024-02-01T00:00:00Z").collect()
+    assert [(r.base_url, r.page_number, r.status, r.body) for r in rows] == [(BASE, 1, "SUCCESS", two)]
+
+
 def test_no_requests_or_no_answers_give_no_rows(spark):
     grid = spark.createDataFrame([("Patient", dt.date(2024, 1, 1))], "resource_type string, batch_date date")
     recording = spark.createDataFrame([(_first("2024-01-01"), BASE, 1, 200, _page("a"))], ANSWER)
