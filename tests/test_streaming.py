@@ -1,5 +1,7 @@
+import json
 import os
 import time
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +10,8 @@ from strata.operators import bundles, history as hist
 from strata.plans import history, streams
 from strata.session import new_work_dir
 from strata.sources.streams import stream_landing
-from strata.sources.tables import read_history, read_landing
-from strata.streaming import ingest
+from strata.sources.tables import HISTORY_SCHEMA, LANDING_SCHEMA, read_history, read_landing
+from strata.streaming import ingest, versions
 from tests.oracle import normalise, spark_rows
 
 KEYS = ["resource_type", "resource_id", "version", "record_hash", "fhir_last_updated"]
@@ -131,3 +133,43 @@ def test_a_broken_off_micro_batch_is_repeated(spark, sf01, monkeypatch):
     out = run()
     assert normalise(spark_rows(out.select(*KEYS))) == normalise(spark_rows(history.bronze_history_load(spark, sf01).select(*KEYS)))
     assert loaded_before <= {r[0] for r in out.select("valid_from").distinct().collect()}
+
+
+def _page(kind, day, records):
+    body = json.dumps({"resourceType": "Bundle", "entry": [{"resource": {"id": name, "value": value}} for name, value in records]})
+    at = day and datetime(2024, 1, day, tzinfo=timezone.utc)
+    return kind, None, 1, "url", at, at, "SUCCESS", None, body, f"file-{day}"
+
+
+def test_records_share_entries_of_the_state(spark, monkeypatch):
+    """Records are made up for the test; one page has no extraction time."""
+    monkeypatch.setattr(versions, "GROUPS", 3)
+    work = new_work_dir(spark, "shared-state")
+    names = [f"r{i}" for i in range(40)]
+    first = [_page("A", 2, [(n, 1) for n in names]), _page("B", None, [(n, 1) for n in names[:5]])]
+    second = [_page("A", 3, [(n, i % 2) for i, n in enumerate(names)]), _page("B", 4, [(n, 2) for n in names[:9]]),
+              _page("A", 1, [(n, 7) for n in names]), _page("A", 5, [])]
+    history = spark.createDataFrame([], HISTORY_SCHEMA)
+    stored = hist.new_history_versions(history, bundles.landed_records(
+        spark.createDataFrame([_page("A", 1, [(n, 0) for n in names[:20]])], LANDING_SCHEMA)), datetime(2024, 1, 1))
+    want, states = stored.localCheckpoint(), []
+    for i, pages in enumerate((first, second)):
+        rows = spark.createDataFrame(pages, LANDING_SCHEMA)
+        rows.coalesce(1).write.parquet(f"{work}/landing/part-{i}")
+        with ingest.keyed_state(spark):
+            query = (versions.new_versions(stream_landing(spark, f"{work}/landing"), stored).writeStream
+                     .foreachBatch(lambda df, batch_id: df.write.mode("overwrite").parquet(f"{work}/out/b-{batch_id}"))
+                     .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+        query.awaitTermination()
+        states += [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress]
+        want = want.unionByName(hist.new_history_versions(want, bundles.landed_records(rows), datetime(2024, 2, 1 + i))).localCheckpoint()
+    added = spark.read.option("recursiveFileLookup", "true").parquet(f"{work}/out")
+    columns = [*KEYS, "extraction_timestamp", "resource_json"]
+    assert normalise(spark_rows(stored.unionByName(added).select(*columns))) == normalise(spark_rows(want.select(*columns)))
+    assert max(states) == 3
+
+
+def test_pages_are_parsed_once(spark):
+    """Spark adds no filter that parses the pages a second time."""
+    plan = bundles.landed_records(spark.createDataFrame([_page("A", 1, [])], LANDING_SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "parseJson" in line]
